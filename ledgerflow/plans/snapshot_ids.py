@@ -1,0 +1,21 @@
+"""Ids of new metric snapshots.
+
+A new snapshot's id is derived from its natural key: the top bit is set so it never
+meets the small sequential ids of earlier history, and the rest is a 62-bit hash of
+client, code, period end and version. The same key always gets the same id, so a replayed
+run adds nothing new, and no counter has to be read from the stored table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HIGH_BIT = 1 << 62
+
+
+def derived_id() -> Column:
+    key = F.to_json(F.struct(F.col("client_id").alias("c"), F.col("metric_code").alias("m"),
+                             F.col("period_end").cast("string").alias("p"), F.col("version").alias("v")))
+    low = F.xxhash64(key).bitwiseAND(F.lit(_HIGH_BIT - 1))
+    return low.bitwiseOR(F.lit(_HIGH_BIT))
