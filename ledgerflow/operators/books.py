@@ -31,7 +31,8 @@ def parsed_vouchers(voucher_rows: DataFrame) -> DataFrame:
 
 def normalize_amounts(voucher_rows: DataFrame) -> DataFrame:
     """Voucher amount text in paise, with malformed text flagged as rejected."""
-    return with_paise(voucher_rows.select("client_id", "id", "amount"), "amount", "amount_paise", "rejected")
+    rows = with_paise(voucher_rows.select("client_id", "id", "amount"), "amount", "amount_paise", "rejected")
+    return rows.select("client_id", "id", "amount", "amount_paise", "rejected")
 
 
 def amount_rejects(voucher_rows: DataFrame, ledger_rows: DataFrame) -> DataFrame:

@@ -268,5 +268,7 @@ def append_alerts(stored: DataFrame, with_alert_rows: DataFrame, params: RunPara
     """The next alerts table: stored rows unchanged plus this run's alerts not stored yet."""
     incoming = new_alert_rows(with_alert_rows, params)
     fresh = incoming.join(stored.select("alert_id"), "alert_id", "left_anti")
-    current = stored.withColumn("suggested_action", F.lit(None).cast("string"))
+    current = stored
+    if "suggested_action" not in stored.columns:
+        current = stored.withColumn("suggested_action", F.lit(None).cast("string"))
     return current.unionByName(fresh)

@@ -139,11 +139,11 @@ def _template(kind: int, lang: str) -> Column:
     return expr
 
 
-def render_insights(metrics: DataFrame, params: RunParams) -> DataFrame:
+def render_insights(metrics: DataFrame, params: RunParams, language: str = "en") -> DataFrame:
     """Title, body and figures of every graded metric; a missing figure drops the row."""
     rows = metrics.select("client_id", F.inline(graded(metrics)))
     shown = formatted(F.col("figure"), F.col("unit"))
-    title, body = _template(0, params.language), _template(1, params.language)
+    title, body = _template(0, language), _template(1, language)
     data = F.to_json(F.struct(F.col("value").alias("value"), F.col("figure_name").alias("figure"),
                               F.col("figure").alias("figure_value"), shown.alias("formatted")),
                      {"ignoreNullFields": "false"})

@@ -94,7 +94,7 @@ def with_offers(metrics: DataFrame, params: RunParams) -> DataFrame:
         return p.withField("total_weight", total).withField("score", score) \
             .withField("confidence", confidence).withField("amount_paise", amount)
 
-    return metrics.withColumn("offers", F.transform(evaluated, scored))
+    return metrics.withColumns({"offers": F.transform(evaluated, scored), "metric_evidence": _metric_evidence()})
 
 
 def loan_eligibility(offers: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def loan_eligibility(offers: DataFrame) -> DataFrame:
 
 
 def _scored_rows(offers: DataFrame) -> DataFrame:
-    rows = offers.select("client_id", F.explode("offers").alias("p")).select("client_id", "p.*")
+    rows = offers.select("client_id", "metric_evidence", F.explode("offers").alias("p")).select(
+        "client_id", "metric_evidence", "p.*")
     return rows.where((F.col("total_weight") > 0) & (F.col("score") >= Decimal("0.5")))
 
 
@@ -145,7 +146,7 @@ def _evidence() -> Column:
     eligibility = F.transform(F.col("rules"), lambda r: F.struct(
         F.lit("eligibility").alias("source_type"), r["rule_code"].alias("source_id"),
         r["detail"].alias("description"), _json_value(r["passed"]).alias("value")))
-    return F.concat(computation, eligibility, _metric_evidence()).cast(EVIDENCE_TYPE)
+    return F.concat(computation, eligibility, F.col("metric_evidence")).cast(EVIDENCE_TYPE)
 
 
 def loan_evidence_chain(offers: DataFrame) -> DataFrame:

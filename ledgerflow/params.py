@@ -25,7 +25,6 @@ class RunParams:
     as_of: dt.date | None = None
     run_id: str | None = None
     force: bool = False
-    language: str = "en"
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import books as B
+from ledgerflow.operators import detectors as D
+from ledgerflow.operators import loans as L
 from ledgerflow.operators import metrics as M
 from ledgerflow.operators import settings as S
 from ledgerflow.params import RunParams
@@ -129,3 +131,23 @@ class Portfolio:
     @cached_property
     def compute_metrics(self) -> DataFrame:
         return M.compute_metrics(self.healthy_metrics, self.params)
+
+    # alerts and loans
+    @cached_property
+    def alerted(self) -> DataFrame:
+        """Healthy metric rows with this run's alerts after cooldown and their count."""
+        return D.with_alerts(self.healthy_metrics, self.books.alerts, self.params)
+
+    @cached_property
+    def offers(self) -> DataFrame:
+        """Alerted rows with every loan product evaluated, scored and sized."""
+        return L.with_offers(self.alerted, self.params)
+
+    @cached_property
+    def failures(self) -> DataFrame:
+        """Every profile client with the stage at which its refresh fails, null when it does not."""
+        layer = (F.when(~F.col("known"), F.lit(0))
+                 .when(F.col("failed_layer").isNotNull(), F.col("failed_layer")))
+        known = self.wide.select("client_id", "failed_layer")
+        return (self.resolved.select("client_id", "known").join(known, "client_id", "left")
+                .select("client_id", layer.cast("int").alias("failed_layer")))

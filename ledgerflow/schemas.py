@@ -85,3 +85,18 @@ ENTITY_TABLES = (
     ("account_group", "account_groups"),
     ("stock_item", "stock_items"),
 )
+
+# Result tables the refresh keeps besides the stored tables of the books.
+STATE_SCHEMAS = {
+    "classified_ledgers": _schema(
+        "client_id string, ledger_id long, ledger_guid string, name string, source_parent string,"
+        " source_type_name string, standard_category string, is_bank_account boolean, is_cash_account boolean,"
+        " opening_balance_paise long, closing_balance_paise long, updated_at timestamp"),
+    "parties": _schema(
+        "client_id string, canonical_name string, party_type string, first_seen_date date, last_seen_date date"),
+    "pipeline_runs": PIPELINE_RUNS,
+    "alerts": _schema(
+        "alert_id string, client_id string, detector_code string, severity string, title string,"
+        " description string, evidence_json string, status string, snoozed_until timestamp,"
+        " created_at timestamp, resolved_at timestamp, pipeline_run_id string, suggested_action string"),
+}
