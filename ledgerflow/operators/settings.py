@@ -48,8 +48,8 @@ def _entry_maker(pos: int, category: str):
     return entry
 
 
-def _category_map(vertical: Column, overrides: Column) -> Column:
-    """Map from lower-cased group name to standard category; a later category wins a shared name."""
+def _category_entries(vertical: Column, overrides: Column) -> Column:
+    """(lower-cased name, category position, category) for every name the client maps."""
     pieces = []
     for pos, (category, names) in enumerate(policy.BASE_CATEGORY_GROUPS):
         inherited = _str_array(names)
@@ -60,33 +60,42 @@ def _category_map(vertical: Column, overrides: Column) -> Column:
         chosen = F.filter(_with_override(inherited, override),
                           lambda n: n.isNotNull() & (n != policy.INHERIT))
         pieces.append(F.transform(chosen, _entry_maker(pos, category)))
-    entries = F.concat(*pieces)
-    winners = F.filter(entries, lambda e: ~F.exists(entries, lambda o: (o["k"] == e["k"]) & (o["pos"] > e["pos"])))
-    pairs = F.array_distinct(F.transform(winners, lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value"))))
-    return F.map_from_entries(pairs)
+    return F.concat(*pieces)
+
+
+def _last_category_wins(entries: Column) -> Column:
+    """Map from name to category where a name listed under several categories takes the last one.
+
+    ``entries`` must be sorted by name then position, so the winner of a name is its last entry.
+    """
+    n = F.size(entries)
+    winners = F.filter(entries, lambda e, i: (i == n - 1) | (F.get(entries, i + 1)["k"] != e["k"]))
+    return F.map_from_entries(F.transform(winners, lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value"))))
 
 
 def resolve_settings(profiles: DataFrame) -> DataFrame:
     """One row per profile with the resolved lists and the ledger category map.
 
     ``known`` is true only for an exact, case-sensitive known vertical; other clients keep
-    a row so that they can be reported as failed, but all their lists are null.
+    a row so that they can be reported as failed, but all their lists are null. Each step
+    is its own projection so that no large expression is repeated inside another.
     """
     overrides = F.when(F.expr("try_parse_json(config_overrides)").isNotNull(),
                        F.from_json("config_overrides", OVERRIDES_SCHEMA))
     vertical = F.col("vertical")
     known = vertical.isNotNull() & vertical.isin(*policy.KNOWN_VERTICALS)
-    return (profiles
-            .where(F.col("client_id").isNotNull())
-            .select("client_id", "vertical", overrides.alias("_ov"))
-            .select(
-                "client_id", "vertical", known.alias("known"),
-                F.when(known, _with_override(_vertical_metrics(vertical),
-                                             F.col("_ov.metrics.enabled"))).alias("metrics_enabled"),
-                F.when(known, _with_override(_str_array(policy.DETECTORS),
-                                             F.col("_ov.detectors.enabled"))).alias("detectors_enabled"),
-                F.when(known, _category_map(vertical, F.col("_ov"))).alias("category_map"),
-            ))
+    staged = (profiles
+              .where(F.col("client_id").isNotNull())
+              .select("client_id", "vertical", known.alias("known"), overrides.alias("_ov"))
+              .withColumn("_entries", F.array_sort(_category_entries(vertical, F.col("_ov")))))
+    return staged.select(
+        "client_id", "vertical", "known",
+        F.when(F.col("known"), _with_override(_vertical_metrics(vertical),
+                                              F.col("_ov.metrics.enabled"))).alias("metrics_enabled"),
+        F.when(F.col("known"), _with_override(_str_array(policy.DETECTORS),
+                                              F.col("_ov.detectors.enabled"))).alias("detectors_enabled"),
+        F.when(F.col("known"), _last_category_wins(F.col("_entries"))).alias("category_map"),
+    )
 
 
 def client_settings(profiles: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ledgerflow.operators import loans as L
 from ledgerflow.operators import metrics as M
 from ledgerflow.operators import settings as S
 from ledgerflow.params import RunParams
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.tables import Books
 from ledgerflow.sources.tenancy import attach_clients, client_tenants
 
@@ -38,7 +39,10 @@ class Portfolio:
     # settings
     @cached_property
     def resolved(self) -> DataFrame:
-        return S.resolve_settings(self.books.client_profiles)
+        """Resolved settings of every profile, checkpointed: one row per client, read by every
+        later stage, so cutting its lineage keeps each plan small."""
+        ensure_checkpoint_dir(self.spark)
+        return S.resolve_settings(self.books.client_profiles).checkpoint()
 
     @cached_property
     def settings(self) -> DataFrame:

@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, ANSI arithmetic, adaptive execution with
-# skew splitting and partition coalescing, and no web UI.
+# skew splitting and partition coalescing, and no web UI. Python call-site capture is
+# off because the jobs build large expressions and it costs a JVM round trip per call.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
