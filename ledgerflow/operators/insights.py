@@ -33,8 +33,12 @@ def money_text(paise: Column) -> Column:
 
 
 def plain_rupees(paise: Column) -> Column:
-    """Paise as plain rupees with two decimals, for exports."""
-    return F.format_string("%.2f", paise.cast("decimal(38,0)") / F.lit(100).cast("decimal(38,0)"))
+    """Paise as plain rupees with two decimals, exactly, for exports (-5000000 reads -50000.00)."""
+    size = F.abs(paise.cast("decimal(20,0)"))
+    whole = F.floor(size / F.lit(100)).cast("string")
+    cents = F.lpad(F.pmod(size, F.lit(100)).cast("int").cast("string"), 2, "0")
+    sign = F.when(paise < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(paise.isNotNull(), F.concat(sign, whole, F.lit("."), cents))
 
 
 def formatted(value: Column, unit: Column) -> Column:
