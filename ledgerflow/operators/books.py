@@ -18,10 +18,26 @@ SUPPLIER_TYPES = ("Purchase", "Payment", "Credit Note")
 
 
 def client_bridge(tenants: DataFrame, settings: DataFrame) -> DataFrame:
-    """Tenants per client with the client's known flag and ledger category map."""
-    per_client = settings.select("client_id", "known", "category_map")
+    """Tenants per client with the client's known flag (false for clients without a profile)."""
+    per_client = settings.select("client_id", "known")
     return (tenants.join(per_client, "client_id", "left")
-            .select("client_id", "tenant_id", F.coalesce("known", F.lit(False)).alias("known"), "category_map"))
+            .select("client_id", "tenant_id", F.coalesce("known", F.lit(False)).alias("known")))
+
+
+# Most clients whose category maps are broadcast to a ledger join. A map holds a few dozen
+# group names (one to two kB), so this keeps the broadcast near 30 MB.
+BROADCAST_MAP_CLIENTS = 20_000
+
+
+def with_category_maps(ledger_rows: DataFrame, settings: DataFrame, clients: int) -> DataFrame:
+    """Ledger rows of known clients with their client's ledger category map.
+
+    The maps are one row per client; they are broadcast when the measured client count
+    ``clients`` is at most ``BROADCAST_MAP_CLIENTS``, and otherwise joined by client.
+    """
+    maps = settings.where(F.col("known")).select("client_id", "category_map")
+    side = F.broadcast(maps) if clients <= BROADCAST_MAP_CLIENTS else maps
+    return ledger_rows.where(F.col("known")).join(side, "client_id", "inner")
 
 
 def parsed_vouchers(voucher_rows: DataFrame) -> DataFrame:
@@ -63,6 +79,9 @@ def mart_vouchers(parsed: DataFrame) -> DataFrame:
 def classify_ledgers(ledger_rows: DataFrame) -> DataFrame:
     """Standard category, bank and cash flags and paise balances of every ledger row.
 
+    ``ledger_rows`` are attached rows of known clients carrying ``category_map``
+    (``with_category_maps``).
+
     The category is the first that applies: the lower-cased ledger type in the client's
     category map, the lower-cased parent group there, a name containing "cash" but not
     "discount", a name containing "bank", else ``other``. Only one level of the group tree
@@ -76,7 +95,7 @@ def classify_ledgers(ledger_rows: DataFrame) -> DataFrame:
         F.when(name.contains("bank"), F.lit("bank")),
         F.lit("other"),
     )
-    rows = with_paise(ledger_rows.where(F.col("known")), "opening_balance", "opening_balance_paise", "_open_bad")
+    rows = with_paise(ledger_rows, "opening_balance", "opening_balance_paise", "_open_bad")
     rows = with_paise(rows, "closing_balance", "closing_balance_paise", "_close_bad")
     return (rows
             .select("client_id", F.col("id").alias("ledger_id"), "ledger_guid", "name",

@@ -54,11 +54,22 @@ class Portfolio:
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return B.client_bridge(self.tenants, self.resolved)
+        """Client, tenant and known flag; checkpointed, since every book table is joined to it."""
+        return B.client_bridge(self.tenants, self.resolved).checkpoint()
+
+    @cached_property
+    def client_rows(self) -> int:
+        """Measured number of profile clients."""
+        return self.resolved.count()
+
+    @cached_property
+    def bridge_rows(self) -> int:
+        """Measured size of the bridge, which decides whether it is broadcast."""
+        return self.bridge.count()
 
     # attached books
     def attached(self, table: str) -> DataFrame:
-        return attach_clients(self.books.table(table), self.bridge)
+        return attach_clients(self.books.table(table), self.bridge, self.bridge_rows)
 
     @cached_property
     def voucher_rows(self) -> DataFrame:
@@ -74,7 +85,7 @@ class Portfolio:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return B.classify_ledgers(self.ledger_rows)
+        return B.classify_ledgers(B.with_category_maps(self.ledger_rows, self.resolved, self.client_rows))
 
     @cached_property
     def mart_vouchers(self) -> DataFrame:

@@ -434,6 +434,203 @@ WHERE list_contains(t.metrics_enabled, '{code}')""")
 RECEIVABLES_AGING = _aging("receivables.aging_buckets", "Sales")
 PAYABLES_AGING = _aging("payables.aging_buckets", "Purchase")
 
+_METRIC_CTES = f"""
+sales_months AS (
+  SELECT client_id, strftime(voucher_date, '%Y-%m') AS month, sum(amount_paise)::BIGINT AS total_paise,
+    count(*) AS voucher_count
+  FROM mart_vouchers WHERE voucher_type = 'Sales' AND voucher_date IS NOT NULL
+  GROUP BY client_id, strftime(voucher_date, '%Y-%m')
+),
+trend AS (
+  SELECT t.client_id,
+    coalesce(sum(m.total_paise), 0)::BIGINT AS total_paise,
+    coalesce(list(struct_pack(month := m.month, total_paise := m.total_paise, voucher_count := m.voucher_count)
+                  ORDER BY m.month) FILTER (WHERE m.month IS NOT NULL), []) AS months
+  FROM terms t LEFT JOIN sales_months m ON m.client_id = t.client_id
+    AND m.month BETWEEN strftime({AS_OF} - INTERVAL 180 DAY, '%Y-%m') AND strftime({AS_OF}, '%Y-%m')
+  GROUP BY t.client_id
+),
+growth_rows AS (
+  SELECT client_id, month, total_paise AS current_paise,
+    lag(total_paise) OVER (PARTITION BY client_id ORDER BY month) AS previous_paise,
+    row_number() OVER (PARTITION BY client_id ORDER BY month) AS k
+  FROM sales_months
+),
+growth AS (
+  SELECT t.client_id,
+    coalesce(list(struct_pack(
+        month := g.month,
+        growth_pct := CASE WHEN g.previous_paise > 0 THEN
+          round_even((g.current_paise - g.previous_paise)::DOUBLE * 100 / g.previous_paise::DOUBLE * 100, 0) / 100
+        END,
+        current_paise := g.current_paise, previous_paise := g.previous_paise) ORDER BY g.month)
+      FILTER (WHERE g.k > 1), []) AS growth_series
+  FROM terms t LEFT JOIN growth_rows g ON g.client_id = t.client_id
+  GROUP BY t.client_id
+),
+party_share AS (
+  SELECT client_id, kind, party, total_paise, voucher_count,
+    sum(total_paise) OVER (PARTITION BY client_id, kind) AS all_paise,
+    row_number() OVER (PARTITION BY client_id, kind ORDER BY total_paise DESC, party) AS r
+  FROM (
+    SELECT client_id, voucher_type AS kind, party, sum(amount_paise)::BIGINT AS total_paise, count(*) AS voucher_count
+    FROM mart_vouchers WHERE voucher_type IN ('Sales', 'Purchase') AND party <> ''
+    GROUP BY client_id, voucher_type, party)
+),
+concentration AS (
+  SELECT t.client_id, k.kind,
+    coalesce(max(p.all_paise), 0)::BIGINT AS total_paise,
+    coalesce(list(struct_pack(party := p.party, total_paise := p.total_paise,
+                  percentage := round_even(p.total_paise::DOUBLE * 100 / p.all_paise::DOUBLE * 100, 0) / 100,
+                  voucher_count := p.voucher_count) ORDER BY p.r)
+             FILTER (WHERE p.r <= 10 AND p.all_paise > 0), []) AS top_parties,
+    sum(CASE WHEN p.r <= 3 AND p.all_paise > 0 THEN
+        round_even(p.total_paise::DOUBLE * 100 / p.all_paise::DOUBLE * 100, 0) END) AS top3_hundredths
+  FROM terms t CROSS JOIN (VALUES ('Sales'), ('Purchase')) k(kind)
+  LEFT JOIN party_share p ON p.client_id = t.client_id AND p.kind = k.kind
+  GROUP BY t.client_id, k.kind
+),
+aging AS (
+  SELECT t.client_id, k.kind,
+    coalesce(sum(CASE WHEN {AS_OF} - v.voucher_date <= 30 THEN v.amount_paise END), 0)::BIGINT AS b0_30,
+    coalesce(sum(CASE WHEN {AS_OF} - v.voucher_date BETWEEN 31 AND 60 THEN v.amount_paise END), 0)::BIGINT AS b31_60,
+    coalesce(sum(CASE WHEN {AS_OF} - v.voucher_date BETWEEN 61 AND 90 THEN v.amount_paise END), 0)::BIGINT AS b61_90,
+    coalesce(sum(CASE WHEN {AS_OF} - v.voucher_date BETWEEN 91 AND 180 THEN v.amount_paise END), 0)::BIGINT
+      AS b91_180,
+    coalesce(sum(CASE WHEN {AS_OF} - v.voucher_date > 180 THEN v.amount_paise END), 0)::BIGINT AS b180_plus,
+    coalesce(sum(v.amount_paise), 0)::BIGINT AS total
+  FROM terms t CROSS JOIN (VALUES ('Sales'), ('Purchase')) k(kind)
+  LEFT JOIN mart_vouchers v ON v.client_id = t.client_id AND v.voucher_type = k.kind AND v.voucher_date IS NOT NULL
+  GROUP BY t.client_id, k.kind
+),
+cycle AS (
+  SELECT client_id,
+    CASE WHEN sales > 0 THEN ar::DOUBLE * 180 / sales::DOUBLE END AS dso,
+    CASE WHEN purchases > 0 THEN ap::DOUBLE * 180 / purchases::DOUBLE END AS dpo,
+    CASE WHEN purchases > 0 THEN stock::DOUBLE * 180 / purchases::DOUBLE ELSE 0 END AS dio
+  FROM terms
+),
+cycle_value AS (
+  SELECT client_id, dso, dio, dpo, CASE WHEN dso IS NOT NULL AND dpo IS NOT NULL THEN dso + dio - dpo END AS ccc
+  FROM cycle
+),
+burn AS (
+  SELECT client_id, outflows::DOUBLE / pay_months AS rate, cash
+  FROM terms WHERE pay_months > 0
+)"""
+
+
+def _metrics(select: str) -> str:
+    return f"WITH {COMMON},{_METRIC_CTES}\n{select}\n"
+
+
+def _r2(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+def _concentration(code: str, kind: str) -> str:
+    return _metrics(f"""
+SELECT c.client_id,
+  CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 ELSE 0.0 END AS value,
+  CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 END AS top_3_pct,
+  c.total_paise, c.top_parties
+FROM concentration c JOIN terms t ON t.client_id = c.client_id
+WHERE c.kind = '{kind}' AND list_contains(t.metrics_enabled, '{code}')""")
+
+
+RECEIVABLES_CONCENTRATION = _concentration("receivables.concentration", "Sales")
+PAYABLES_CONCENTRATION = _concentration("payables.concentration", "Purchase")
+
+MONTHLY_REVENUE_TREND = _metrics("""
+SELECT r.client_id, r.total_paise::DOUBLE AS value, r.total_paise, r.months
+FROM trend r JOIN terms t ON t.client_id = r.client_id
+WHERE list_contains(t.metrics_enabled, 'revenue.monthly_trend')""")
+
+MOM_REVENUE_GROWTH = _metrics("""
+SELECT g.client_id, CASE WHEN len(g.growth_series) > 0 THEN g.growth_series[-1].growth_pct END AS value,
+  g.growth_series
+FROM growth g JOIN terms t ON t.client_id = g.client_id
+WHERE list_contains(t.metrics_enabled, 'revenue.mom_growth')""")
+
+CASH_CONVERSION_CYCLE = _metrics(f"""
+SELECT c.client_id, {_r2("c.ccc")} AS value,
+  CASE WHEN c.dso <> 0 THEN {_r2("c.dso")} END AS dso,
+  CASE WHEN c.dio <> 0 THEN {_r2("c.dio")} END AS dio,
+  CASE WHEN c.dpo <> 0 THEN {_r2("c.dpo")} END AS dpo,
+  CASE WHEN c.ccc <> 0 THEN {_r2("c.ccc")} END AS ccc
+FROM cycle_value c JOIN terms t ON t.client_id = c.client_id
+WHERE list_contains(t.metrics_enabled, 'ccc.cash_conversion_cycle')""")
+
+
+def _detector(code: str, metric_codes: tuple[str, ...], select: str) -> str:
+    enabled = " AND ".join(f"list_contains(t.metrics_enabled, '{m}')" for m in metric_codes)
+    return _metrics(select.replace("{ENABLED}", f"list_contains(t.detectors_enabled, '{code}') AND {enabled}"))
+
+
+LIQUIDITY_SHORTFALL = _detector("liquidity_shortfall", ("cash_flow.burn_rate",), """
+SELECT client_id, severity, runway_days, cash_on_hand_paise, monthly_burn_paise FROM (
+  SELECT t.client_id, b.cash::DOUBLE / (b.rate / 30) AS runway_days, b.cash AS cash_on_hand_paise,
+    trunc(b.rate)::BIGINT AS monthly_burn_paise,
+    CASE WHEN b.rate > 0 AND b.cash::DOUBLE / (b.rate / 30) <= 15 THEN 'critical'
+         WHEN b.rate > 0 AND b.cash::DOUBLE / (b.rate / 30) <= 30 THEN 'warning' END AS severity
+  FROM terms t JOIN burn b ON b.client_id = t.client_id
+  WHERE {ENABLED}) WHERE severity IS NOT NULL""")
+
+CONCENTRATION_RISK = _detector("concentration_risk", ("receivables.concentration",), """
+SELECT client_id, severity, top_3_pct, top_party, top_party_pct FROM (
+  SELECT t.client_id,
+    coalesce(CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 END, 0.0) AS top_3_pct,
+    c.top_parties[1].party AS top_party, c.top_parties[1].percentage AS top_party_pct,
+    CASE WHEN coalesce(CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 END, 0.0) >= 80 THEN 'critical'
+         WHEN coalesce(CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 END, 0.0) >= 60 THEN 'warning'
+    END AS severity
+  FROM terms t JOIN concentration c ON c.client_id = t.client_id AND c.kind = 'Sales'
+  WHERE {ENABLED}) WHERE severity IS NOT NULL""")
+
+AGING_DETERIORATION = _detector("aging_deterioration", ("receivables.aging_buckets",), """
+SELECT client_id, severity, overdue_paise, total_paise, overdue_pct FROM (
+  SELECT t.client_id, a.b91_180 + a.b180_plus AS overdue_paise, a.total AS total_paise,
+    (a.b91_180 + a.b180_plus)::DOUBLE * 100 / a.total::DOUBLE AS overdue_pct,
+    CASE WHEN (a.b91_180 + a.b180_plus)::DOUBLE * 100 / a.total::DOUBLE >= 30 THEN 'critical'
+         WHEN (a.b91_180 + a.b180_plus)::DOUBLE * 100 / a.total::DOUBLE >= 15 THEN 'warning' END AS severity
+  FROM terms t JOIN aging a ON a.client_id = t.client_id AND a.kind = 'Sales'
+  WHERE {ENABLED} AND a.total <> 0) WHERE severity IS NOT NULL""")
+
+PAYABLE_CLIFF = _detector("payable_cliff", ("payables.aging_buckets", "cash_flow.burn_rate"), """
+SELECT client_id, severity, due_soon_paise, cash_paise, coverage FROM (
+  SELECT t.client_id, a.b0_30 AS due_soon_paise, b.cash AS cash_paise, b.cash::DOUBLE / a.b0_30::DOUBLE AS coverage,
+    CASE WHEN b.cash::DOUBLE / a.b0_30::DOUBLE <= 0.5 THEN 'critical'
+         WHEN b.cash::DOUBLE / a.b0_30::DOUBLE <= 1.0 THEN 'warning' END AS severity
+  FROM terms t JOIN aging a ON a.client_id = t.client_id AND a.kind = 'Purchase'
+  JOIN burn b ON b.client_id = t.client_id
+  WHERE {ENABLED} AND a.b0_30 <> 0 AND b.cash <> 0) WHERE severity IS NOT NULL""")
+
+SALES_DECLINE = _detector("sales_decline", ("revenue.mom_growth",), """
+SELECT client_id, severity, mean_growth_pct, negative_months FROM (
+  SELECT t.client_id,
+    list_avg(list_filter(list_transform(g.growth_series[-6:], lambda e: e.growth_pct), lambda x: x IS NOT NULL))
+      AS mean_growth_pct,
+    len(list_filter(g.growth_series[-6:], lambda e: e.growth_pct < 0))::INTEGER AS negative_months,
+    len(list_filter(g.growth_series[-6:], lambda e: e.growth_pct IS NOT NULL)) AS known_months
+  FROM terms t JOIN growth g ON g.client_id = t.client_id
+  WHERE {ENABLED} AND len(g.growth_series) >= 6)
+CROSS JOIN LATERAL (SELECT CASE WHEN known_months = 0 THEN NULL WHEN mean_growth_pct <= -20 THEN 'critical'
+                                WHEN mean_growth_pct <= -10 THEN 'warning' END AS severity)
+WHERE severity IS NOT NULL""")
+
+CCC_STRETCH = _detector("ccc_stretch", ("ccc.cash_conversion_cycle",), f"""
+SELECT client_id, severity, ccc, dso, dio, dpo, driver FROM (
+  SELECT t.client_id,
+    CASE WHEN c.ccc <> 0 THEN {_r2("c.ccc")} END AS ccc,
+    CASE WHEN c.dso <> 0 THEN {_r2("c.dso")} END AS dso,
+    CASE WHEN c.dio <> 0 THEN {_r2("c.dio")} END AS dio,
+    CASE WHEN c.dpo <> 0 THEN {_r2("c.dpo")} END AS dpo
+  FROM terms t JOIN cycle_value c ON c.client_id = t.client_id
+  WHERE {{ENABLED}})
+CROSS JOIN LATERAL (SELECT CASE WHEN ccc >= 90 THEN 'critical' WHEN ccc >= 60 THEN 'warning' END AS severity,
+                           CASE WHEN coalesce(dso, 0) >= coalesce(dio, 0) THEN 'dso' ELSE 'dio' END AS driver)
+WHERE severity IS NOT NULL""")
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total

@@ -24,14 +24,23 @@ def client_tenants(profiles: DataFrame, sync_records: DataFrame) -> DataFrame:
             .select("client_id", F.coalesce("tenant_id", "client_id").alias("tenant_id")))
 
 
-def attach_clients(rows: DataFrame, bridge: DataFrame) -> DataFrame:
+# Largest bridge, in rows, that is broadcast to every task of a join with the books. A
+# bridge row is a client id, a tenant id and a flag (about 100 bytes), so this keeps the
+# broadcast near 25 MB; a larger bridge is joined by shuffling both sides on the tenant.
+BROADCAST_BRIDGE_ROWS = 250_000
+
+
+def attach_clients(rows: DataFrame, bridge: DataFrame, bridge_rows: int | None = None) -> DataFrame:
     """Rows of a source table with the owning client in front.
 
-    ``bridge`` holds ``client_id`` and ``tenant_id`` and may carry more per-client columns.
-    Rows of tenants nobody owns are dropped; a shared tenant's rows go to each owner. The
-    bridge grows with clients, not with books, so adaptive execution broadcasts it when its
-    measured size allows and otherwise splits a hot tenant's partition.
+    ``bridge`` holds ``client_id`` and ``tenant_id`` and may carry a few more per-client
+    columns. Rows of tenants nobody owns are dropped; a shared tenant's rows go to each
+    owner. When the bridge's measured row count ``bridge_rows`` is at most
+    ``BROADCAST_BRIDGE_ROWS`` it is broadcast, so the books are joined where they are read
+    and never shuffled; otherwise both sides are shuffled on the tenant and adaptive
+    execution splits the partition of a tenant that holds a large share of the rows.
     """
-    joined = rows.join(bridge, "tenant_id", "inner")
+    side = F.broadcast(bridge) if bridge_rows is not None and bridge_rows <= BROADCAST_BRIDGE_ROWS else bridge
+    joined = rows.join(side, "tenant_id", "inner")
     front = ["client_id"] + [c for c in bridge.columns if c not in ("client_id", "tenant_id")]
     return joined.select(*front, *rows.columns)

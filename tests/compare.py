@@ -37,7 +37,7 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     return value
