@@ -218,7 +218,7 @@ balance_terms AS (
   FROM mart_ledgers GROUP BY client_id
 ),
 terms AS (
-  SELECT h.client_id, h.metrics_enabled, h.detectors_enabled,
+  SELECT h.client_id, h.vertical, h.metrics_enabled, h.detectors_enabled,
     coalesce(p.sales, 0) AS sales, coalesce(p.purchases, 0) AS purchases,
     coalesce(p.inflows, 0) AS inflows, coalesce(p.outflows, 0) AS outflows,
     coalesce(p.pay_months, 0) AS pay_months,
@@ -562,9 +562,14 @@ FROM cycle_value c JOIN terms t ON t.client_id = c.client_id
 WHERE list_contains(t.metrics_enabled, 'ccc.cash_conversion_cycle')""")
 
 
+_DETECTOR_BODIES: dict[str, str] = {}
+
+
 def _detector(code: str, metric_codes: tuple[str, ...], select: str) -> str:
     enabled = " AND ".join(f"list_contains(t.metrics_enabled, '{m}')" for m in metric_codes)
-    return _metrics(select.replace("{ENABLED}", f"list_contains(t.detectors_enabled, '{code}') AND {enabled}"))
+    body = select.replace("{ENABLED}", f"list_contains(t.detectors_enabled, '{code}') AND {enabled}")
+    _DETECTOR_BODIES[code] = body
+    return _metrics(body)
 
 
 LIQUIDITY_SHORTFALL = _detector("liquidity_shortfall", ("cash_flow.burn_rate",), """
@@ -631,6 +636,166 @@ CROSS JOIN LATERAL (SELECT CASE WHEN ccc >= 90 THEN 'critical' WHEN ccc >= 60 TH
                            CASE WHEN coalesce(dso, 0) >= coalesce(dio, 0) THEN 'dso' ELSE 'dio' END AS driver)
 WHERE severity IS NOT NULL""")
 
+_COOLDOWN_DAYS = {"liquidity_shortfall": 7, "concentration_risk": 14, "aging_deterioration": 14,
+                  "payable_cliff": 7, "sales_decline": 14, "ccc_stretch": 14}
+
+
+def _cooldown_ctes() -> str:
+    candidates = "\n  UNION ALL ".join(
+        f"SELECT client_id, '{code}' AS detector_code, severity, {_COOLDOWN_DAYS[code]} AS cooldown_days "
+        f"FROM ({body})" for code, body in _DETECTOR_BODIES.items())
+    return f"""
+candidates AS (
+  {candidates}
+),
+survivors AS (
+  SELECT c.client_id, c.detector_code, c.severity FROM candidates c
+  WHERE c.cooldown_days <= 0 OR NOT EXISTS (
+    SELECT 1 FROM alerts a
+    WHERE a.client_id = c.client_id AND a.detector_code = c.detector_code
+      AND a.pipeline_run_id IS DISTINCT FROM '{RUN_ID}'
+      AND a.created_at >= {NOW} - to_days(c.cooldown_days))
+),
+alert_counts AS (
+  SELECT t.client_id, count(s.detector_code) AS alert_count
+  FROM terms t LEFT JOIN survivors s ON s.client_id = t.client_id GROUP BY t.client_id
+)"""
+
+
+APPLY_COOLDOWN = f"WITH {COMMON},{_METRIC_CTES},{_cooldown_ctes()}\nSELECT * FROM survivors\n"
+
+_GRADED = f"""
+graded AS (
+  SELECT t.client_id, 'cash_flow.net_operating' AS metric_code, 'cash_flow' AS category,
+    CASE WHEN t.inflows - t.outflows < 0 THEN 'critical' ELSE 'info' END AS severity
+  FROM terms t WHERE list_contains(t.metrics_enabled, 'cash_flow.net_operating')
+  UNION ALL
+  SELECT t.client_id, 'cash_flow.burn_rate', 'cash_flow',
+    CASE WHEN b.cash::DOUBLE / (b.rate / 30) < 30 THEN 'critical'
+         WHEN b.cash::DOUBLE / (b.rate / 30) < 60 THEN 'warning' ELSE 'info' END
+  FROM terms t JOIN burn b ON b.client_id = t.client_id
+  WHERE list_contains(t.metrics_enabled, 'cash_flow.burn_rate') AND b.rate > 0
+  UNION ALL
+  SELECT client_id, 'payables.dpo', 'payables',
+    CASE WHEN ap::DOUBLE * 180 / purchases::DOUBLE > 60 THEN 'warning' ELSE 'info' END
+  FROM terms WHERE list_contains(metrics_enabled, 'payables.dpo') AND purchases > 0
+  UNION ALL
+  SELECT c.client_id, CASE c.kind WHEN 'Sales' THEN 'receivables.concentration' ELSE 'payables.concentration' END,
+    CASE c.kind WHEN 'Sales' THEN 'receivables' ELSE 'payables' END,
+    CASE WHEN c.top3_hundredths / 100 >= 60 THEN 'critical' WHEN c.top3_hundredths / 100 >= 40 THEN 'warning' END
+  FROM concentration c JOIN terms t ON t.client_id = c.client_id
+  WHERE c.total_paise > 0 AND list_contains(t.metrics_enabled,
+    CASE c.kind WHEN 'Sales' THEN 'receivables.concentration' ELSE 'payables.concentration' END)
+  UNION ALL
+  SELECT client_id, 'receivables.dso', 'receivables',
+    CASE WHEN ar::DOUBLE * 180 / sales::DOUBLE > 90 THEN 'critical'
+         WHEN ar::DOUBLE * 180 / sales::DOUBLE > 60 THEN 'warning' ELSE 'info' END
+  FROM terms WHERE list_contains(metrics_enabled, 'receivables.dso') AND sales > 0
+  UNION ALL
+  SELECT client_id, 'working_capital.current_ratio', 'working_capital',
+    CASE WHEN round_even(ca::DOUBLE / cl::DOUBLE * 10000, 0) / 10000 < 1.0 THEN 'critical'
+         WHEN round_even(ca::DOUBLE / cl::DOUBLE * 10000, 0) / 10000 < 1.2 THEN 'warning' ELSE 'info' END
+  FROM terms WHERE list_contains(metrics_enabled, 'working_capital.current_ratio') AND cl > 0
+  UNION ALL
+  SELECT c.client_id, 'ccc.cash_conversion_cycle', 'working_capital',
+    CASE WHEN {_r2("c.ccc")} > 90 THEN 'critical' WHEN {_r2("c.ccc")} > 60 THEN 'warning' ELSE 'info' END
+  FROM cycle_value c JOIN terms t ON t.client_id = c.client_id
+  WHERE list_contains(t.metrics_enabled, 'ccc.cash_conversion_cycle') AND c.ccc IS NOT NULL
+)"""
+
+GRADE_METRICS = f"WITH {COMMON},{_METRIC_CTES},{_GRADED}\nSELECT * FROM graded WHERE severity IS NOT NULL\n"
+
+_PRODUCT_RULES = """
+products(product, position, rule_code, weight, limit_value, basis, min_amount_paise, max_amount_paise, vertical_only) AS (
+  VALUES
+    ('cash_credit', 1, 'min_revenue_6m', 0.30, 50000000.0, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 2, 'positive_nwc', 0.20, NULL, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 3, 'dso_reasonable', 0.20, 90.0, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 4, 'no_critical_alerts', 0.30, NULL, 'nwc', 10000000, 5000000000, NULL),
+    ('invoice_discounting', 1, 'min_receivables', 0.40, 20000000.0, 'receivables', 5000000, 2000000000, NULL),
+    ('invoice_discounting', 2, 'debtor_quality', 0.30, 30.0, 'receivables', 5000000, 2000000000, NULL),
+    ('invoice_discounting', 3, 'no_critical_alerts', 0.30, NULL, 'receivables', 5000000, 2000000000, NULL),
+    ('purchase_finance', 1, 'min_revenue_6m', 0.30, 100000000.0, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 2, 'positive_nwc', 0.20, NULL, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 3, 'healthy_inventory_turnover', 0.20, 2.0, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 4, 'no_critical_alerts', 0.30, NULL, NULL, 20000000, 3000000000, 'manufacturing')
+),
+eligibility AS (
+  SELECT t.client_id, p.product, p.position, p.rule_code, p.weight::DECIMAL(4, 2) AS weight, p.basis,
+    p.min_amount_paise, p.max_amount_paise,
+    coalesce(CASE p.rule_code
+      WHEN 'min_revenue_6m' THEN CASE WHEN list_contains(t.metrics_enabled, 'revenue.monthly_trend')
+                                      THEN r.total_paise >= p.limit_value END
+      WHEN 'positive_nwc' THEN CASE WHEN list_contains(t.metrics_enabled, 'working_capital.net_working_capital')
+                                    THEN t.ca - t.cl > 0 END
+      WHEN 'dso_reasonable' THEN CASE WHEN list_contains(t.metrics_enabled, 'receivables.dso') AND t.sales > 0
+                                      THEN t.ar::DOUBLE * 180 / t.sales::DOUBLE <= p.limit_value END
+      WHEN 'no_critical_alerts' THEN n.alert_count = 0
+      WHEN 'min_receivables' THEN CASE WHEN list_contains(t.metrics_enabled, 'receivables.aging_buckets')
+                                       THEN a.total >= p.limit_value END
+      WHEN 'debtor_quality' THEN CASE WHEN list_contains(t.metrics_enabled, 'receivables.aging_buckets')
+                                      AND a.total <> 0
+                                      THEN (a.b91_180 + a.b180_plus)::DOUBLE * 100 / a.total::DOUBLE <= p.limit_value END
+      ELSE false END, false) AS passed
+  FROM terms t
+  JOIN products p ON p.vertical_only IS NULL OR p.vertical_only = t.vertical
+  LEFT JOIN trend r ON r.client_id = t.client_id
+  LEFT JOIN aging a ON a.client_id = t.client_id AND a.kind = 'Sales'
+  LEFT JOIN alert_counts n ON n.client_id = t.client_id
+),
+scored AS (
+  SELECT client_id, product, any_value(basis) AS basis, any_value(min_amount_paise) AS min_amount_paise,
+    any_value(max_amount_paise) AS max_amount_paise,
+    (sum(CASE WHEN passed THEN weight ELSE 0 END) / sum(weight))::DECIMAL(10, 4) AS score
+  FROM eligibility GROUP BY client_id, product HAVING sum(weight) > 0
+),
+confident AS (
+  SELECT *, CASE WHEN score >= 0.8 THEN 'high' WHEN score >= 0.6 THEN 'medium' ELSE 'low' END AS confidence
+  FROM scored WHERE score >= 0.5
+),
+sized AS (
+  SELECT c.client_id, c.product, c.score, c.confidence,
+    greatest(c.min_amount_paise, least(c.max_amount_paise, raw.amount)) AS amount_paise
+  FROM confident c JOIN terms t ON t.client_id = c.client_id
+  LEFT JOIN aging a ON a.client_id = c.client_id AND a.kind = 'Sales'
+  CROSS JOIN LATERAL (SELECT CASE
+      WHEN c.basis = 'nwc' AND list_contains(t.metrics_enabled, 'working_capital.net_working_capital')
+        THEN trunc((t.ca - t.cl)::DECIMAL(20, 0) * 0.75)::BIGINT
+      WHEN c.basis = 'receivables' AND list_contains(t.metrics_enabled, 'receivables.aging_buckets')
+        THEN trunc((a.total - a.b91_180 - a.b180_plus)::DECIMAL(20, 0) * 0.80)::BIGINT
+    END AS amount) raw
+  WHERE raw.amount > 0
+)"""
+
+
+def _lending(select: str) -> str:
+    return f"WITH {COMMON},{_METRIC_CTES},{_cooldown_ctes()},{_PRODUCT_RULES}\n{select}\n"
+
+
+LOAN_ELIGIBILITY = _lending("SELECT client_id, product, position, rule_code, passed, weight FROM eligibility")
+SCORE_LOAN_PRODUCTS = _lending("SELECT client_id, product, score, confidence FROM confident")
+SIZE_LOANS = _lending("SELECT client_id, product, score, confidence, amount_paise FROM sized")
+
+CLIENT_SCORECARD = _lending("""
+SELECT t.client_id,
+  CASE WHEN list_contains(t.metrics_enabled, 'receivables.dso') AND t.sales > 0
+       THEN t.ar::DOUBLE * 180 / t.sales::DOUBLE END AS dso,
+  CASE WHEN list_contains(t.metrics_enabled, 'working_capital.current_ratio') AND t.cl > 0
+       THEN round_even(t.ca::DOUBLE / t.cl::DOUBLE * 10000, 0) / 10000 END AS current_ratio,
+  CASE WHEN list_contains(t.metrics_enabled, 'working_capital.net_working_capital') THEN t.ca - t.cl END AS nwc_paise,
+  CASE WHEN list_contains(t.metrics_enabled, 'cash_flow.burn_rate') AND b.rate > 0
+       THEN b.cash::DOUBLE / (b.rate / 30) END AS runway_days,
+  CASE WHEN list_contains(t.metrics_enabled, 'ccc.cash_conversion_cycle')
+       THEN round_even(c.ccc * 100, 0) / 100 END AS ccc,
+  n.alert_count,
+  best.product AS best_product, best.amount_paise AS best_amount_paise
+FROM terms t
+LEFT JOIN burn b ON b.client_id = t.client_id
+LEFT JOIN cycle_value c ON c.client_id = t.client_id
+LEFT JOIN alert_counts n ON n.client_id = t.client_id
+LEFT JOIN (SELECT * FROM sized QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY amount_paise DESC, product) = 1)
+  best ON best.client_id = t.client_id""")
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
