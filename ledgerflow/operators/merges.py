@@ -77,14 +77,13 @@ def profile_requests(api_requests: DataFrame) -> DataFrame:
     reason = (F.when(v.isNull(), F.lit("body is not valid JSON"))
               .when(~kind.startswith("OBJECT"), F.lit("body is not a JSON object"))
               .when(F.coalesce(vertical_kind != "STRING", F.lit(True)), F.lit("vertical missing or not a string")))
-    overrides = F.expr("try_variant_get(_v, '$.config_overrides', 'variant')")
+    overrides = F.get_json_object(F.col("body"), "$.config_overrides")
     return rows.select(
         "request_id", "client_id", "kind", "target_id", "body", "received_at", reason.alias("reason"),
         F.expr("try_variant_get(_v, '$.vertical', 'string')").alias("vertical"),
         F.coalesce(F.expr("try_variant_get(_v, '$.fiscal_year_start_month', 'int')"), F.lit(4))
         .alias("fiscal_year_start_month"),
-        F.when(overrides.isNotNull() & ~F.expr("is_variant_null(try_variant_get(_v, '$.config_overrides', 'variant'))"),
-               F.to_json(overrides)).alias("config_overrides"))
+        F.when(F.col("_v").isNotNull(), overrides).alias("config_overrides"))
 
 
 PROFILE_COLUMNS = ["client_id", "vertical", "vertical_source", "config_overrides", "currency",

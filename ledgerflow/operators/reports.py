@@ -86,18 +86,16 @@ def recommendation_evidence(recommendations: DataFrame, keys: DataFrame) -> Data
     """One row per evidence and eligibility item of the requested recommendations, any status.
 
     ``keys`` holds ``client_id`` and ``reco_id``; a semi join keeps the matching offers.
-    Items are re-serialised as compact JSON text.
+    Items are the array elements as compact JSON text, keys in their stored order.
     """
     wanted = recommendations.join(keys.select("client_id", "reco_id").distinct(), ["client_id", "reco_id"],
                                   "left_semi")
-    items = T.ArrayType(T.VariantType())
 
     def exploded(column: str, kind: str) -> DataFrame:
-        arr = F.expr(f"try_cast(try_parse_json({column}) as array<variant>)").cast(items)
+        items = F.from_json(F.col(column), T.ArrayType(T.StringType()))
         return wanted.select("client_id", "reco_id", F.lit(kind).alias("kind"),
-                             F.posexplode(arr).alias("position", "_item")).select(
-            "client_id", "reco_id", "kind", F.col("position").cast("int").alias("position"),
-            F.to_json("_item").alias("item"))
+                             F.posexplode(items).alias("position", "item")).select(
+            "client_id", "reco_id", "kind", F.col("position").cast("int").alias("position"), "item")
 
     return exploded("evidence_json", "evidence").unionByName(exploded("eligibility_json", "eligibility"))
 

@@ -796,6 +796,70 @@ LEFT JOIN alert_counts n ON n.client_id = t.client_id
 LEFT JOIN (SELECT * FROM sized QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY amount_paise DESC, product) = 1)
   best ON best.client_id = t.client_id""")
 
+RECOMMENDATION_EVIDENCE = """
+WITH items AS (
+  SELECT client_id, reco_id, 'evidence' AS kind, evidence_json AS j FROM loan_recommendations
+  UNION ALL
+  SELECT client_id, reco_id, 'eligibility', eligibility_json FROM loan_recommendations
+),
+arrays AS (
+  SELECT * FROM items WHERE json_valid(j) AND json_type(j) = 'ARRAY'
+)
+SELECT client_id, reco_id, kind, i::INTEGER AS position, json_extract(j, '$[' || i || ']')::VARCHAR AS item
+FROM arrays, LATERAL (SELECT unnest(range(json_array_length(j)::BIGINT)) AS i)
+"""
+
+MERGE_PROFILES = """
+WITH requests AS (
+  SELECT DISTINCT * FROM api_requests WHERE kind = 'profile_upsert'
+),
+valid AS (
+  SELECT * FROM requests
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.vertical') = 'VARCHAR'
+),
+winners AS (
+  SELECT client_id, json_extract_string(body, '$.vertical') AS vertical,
+    coalesce(try_cast(json_extract(body, '$.fiscal_year_start_month') AS INTEGER), 4) AS fiscal_year_start_month,
+    CASE WHEN json_type(body, '$.config_overrides') IS NULL OR json_type(body, '$.config_overrides') = 'NULL'
+         THEN NULL ELSE json_extract(body, '$.config_overrides')::VARCHAR END AS config_overrides,
+    received_at
+  FROM valid
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY received_at DESC, request_id DESC) = 1
+)
+SELECT coalesce(p.client_id, w.client_id) AS client_id,
+  CASE WHEN w.client_id IS NOT NULL THEN w.vertical ELSE p.vertical END AS vertical,
+  CASE WHEN w.client_id IS NOT NULL THEN w.fiscal_year_start_month ELSE p.fiscal_year_start_month END
+    AS fiscal_year_start_month,
+  CASE WHEN w.client_id IS NOT NULL THEN w.config_overrides ELSE p.config_overrides END AS config_overrides,
+  CASE WHEN p.client_id IS NOT NULL THEN p.created_at ELSE w.received_at END AS created_at,
+  CASE WHEN w.client_id IS NOT NULL THEN w.received_at ELSE p.updated_at END AS updated_at
+FROM client_profiles p FULL OUTER JOIN winners w ON w.client_id = p.client_id
+"""
+
+APPLY_ALERT_UPDATES = """
+WITH requests AS (
+  SELECT DISTINCT * FROM api_requests WHERE kind = 'alert_status'
+),
+valid AS (
+  SELECT r.*, json_extract_string(r.body, '$.status') AS new_status,
+    try_cast(json_extract_string(r.body, '$.snoozed_until') AS TIMESTAMPTZ) AS new_snooze
+  FROM requests r JOIN alerts a ON a.alert_id = r.target_id AND a.client_id = r.client_id
+  WHERE json_valid(r.body) AND json_extract_string(r.body, '$.status') IN ('acknowledged', 'resolved', 'snoozed')
+),
+updates AS (
+  SELECT target_id AS alert_id,
+    arg_max(new_status, (received_at, request_id)) AS status,
+    max(received_at) FILTER (WHERE new_status = 'resolved') AS resolved_at,
+    arg_max(new_snooze, (received_at, request_id)) FILTER (WHERE new_status = 'snoozed' AND new_snooze IS NOT NULL)
+      AS snoozed_until
+  FROM valid GROUP BY target_id
+)
+SELECT a.alert_id, a.client_id, coalesce(u.status, a.status) AS status,
+  coalesce(u.snoozed_until, a.snoozed_until) AS snoozed_until,
+  coalesce(u.resolved_at, a.resolved_at) AS resolved_at
+FROM alerts a LEFT JOIN updates u ON u.alert_id = a.alert_id
+"""
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
