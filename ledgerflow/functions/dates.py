@@ -17,8 +17,15 @@ _DATE_SHAPE = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
 
 
 def _from_parts(parts: Column) -> Column:
-    normal = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
-    return F.try_to_date(normal, "yyyy-MM-dd")
+    """The date of (year, month, day) texts, or null when they name no calendar day.
+
+    The month and day are checked against the month's length before ``make_date``, so an
+    impossible date (or year 0) is null rather than an error, without a formatter per value.
+    """
+    year, month, day = parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int")
+    month_ok = (year >= 1) & month.between(1, 12) & (day >= 1)
+    length = F.dayofmonth(F.last_day(F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))))
+    return F.when(month_ok & (day <= length), F.make_date(year, month, day))
 
 
 def with_book_date(df: DataFrame, text_col: str, date_col: str) -> DataFrame:

@@ -122,15 +122,36 @@ def mart_ledgers(classified: DataFrame) -> DataFrame:
         F.coalesce("closing_balance_paise", F.lit(0).cast("long")).alias("closing_balance_paise"))
 
 
-def party_activity(voucher_rows: DataFrame) -> DataFrame:
+def daily_party_totals(voucher_rows: DataFrame) -> DataFrame:
+    """Vouchers of known clients summed per client, voucher type, party and date text.
+
+    This is the one pass over the voucher rows that every voucher aggregate downstream
+    starts from (period terms, aging, party totals, monthly totals, party activity), so the
+    book is read and its money text parsed once per plan. A null party counts as ``''``.
+    ``total_paise`` and ``voucher_count`` cover readable amounts only (a blank amount counts
+    as 0); ``rejects`` counts unreadable ones. The date text is parsed after grouping,
+    once per group instead of once per row.
+    """
+    rows = with_paise(voucher_rows.where(F.col("known"))
+                      .select("client_id", "voucher_type", "party", "date", "amount"),
+                      "amount", "amount_paise", "rejected")
+    readable = ~F.col("rejected")
+    totals = (rows.groupBy("client_id", "voucher_type", F.coalesce("party", F.lit("")).alias("party"), "date")
+              .agg(F.coalesce(F.sum(F.when(readable, F.coalesce("amount_paise", F.lit(0).cast("long")))),
+                              F.lit(0).cast("long")).alias("total_paise"),
+                   F.count(F.when(readable, F.lit(1))).alias("voucher_count"),
+                   F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejects")))
+    return with_book_date(totals, "date", "voucher_date")
+
+
+def party_activity(daily: DataFrame) -> DataFrame:
     """Trading partners of known clients by stripped name, with voucher types and dates seen.
 
     Dates are the smallest and largest non-empty date texts, then parsed; an unreadable
-    smallest text hides both dates.
+    smallest text hides both dates. Rows with unreadable amounts count here too.
     """
     canonical = strip_ws(F.col("party"))
-    rows = (voucher_rows.where(F.col("known") & F.col("party").isNotNull())
-            .select("client_id", canonical.alias("canonical_name"), "voucher_type", "date")
+    rows = (daily.select("client_id", canonical.alias("canonical_name"), "voucher_type", "date")
             .where(F.col("canonical_name") != ""))
     grouped = rows.groupBy("client_id", "canonical_name").agg(
         F.sort_array(F.collect_set("voucher_type")).alias("types"),
@@ -166,25 +187,26 @@ def mart_parties(roles: DataFrame) -> DataFrame:
                         F.date_format("last_seen_date", "yyyy-MM-dd").alias("last_seen_date"))
 
 
-def _by_party(mart: DataFrame, voucher_type: str, first: str, last: str) -> DataFrame:
-    return (mart.where((F.col("voucher_type") == voucher_type) & (F.col("party") != ""))
+def _by_party(daily: DataFrame, voucher_type: str, first: str, last: str) -> DataFrame:
+    return (daily.where((F.col("voucher_type") == voucher_type) & (F.col("party") != "")
+                        & (F.col("voucher_count") > 0))
             .groupBy("client_id", "party")
-            .agg(F.sum("amount_paise").alias("total_paise"), F.count(F.lit(1)).alias("voucher_count"),
+            .agg(F.sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count"),
                  F.min("date").alias(first), F.max("date").alias(last)))
 
 
-def sales_by_party(mart: DataFrame) -> DataFrame:
+def sales_by_party(daily: DataFrame) -> DataFrame:
     """Lifetime sales per client and untrimmed party name; invalid dates count too."""
-    return _by_party(mart, "Sales", "first_sale_date", "last_sale_date")
+    return _by_party(daily, "Sales", "first_sale_date", "last_sale_date")
 
 
-def purchases_by_party(mart: DataFrame) -> DataFrame:
+def purchases_by_party(daily: DataFrame) -> DataFrame:
     """Lifetime purchases per client and untrimmed supplier name."""
-    return _by_party(mart, "Purchase", "first_purchase_date", "last_purchase_date")
+    return _by_party(daily, "Purchase", "first_purchase_date", "last_purchase_date")
 
 
-def monthly_summary(mart: DataFrame) -> DataFrame:
+def monthly_summary(daily: DataFrame) -> DataFrame:
     """Totals and counts per client, voucher type and calendar month with rows."""
-    return (mart.where(F.col("voucher_date").isNotNull())
+    return (daily.where(F.col("voucher_date").isNotNull() & (F.col("voucher_count") > 0))
             .groupBy("client_id", "voucher_type", month_text(F.col("voucher_date")).alias("month"))
-            .agg(F.sum("amount_paise").alias("total_paise"), F.count(F.lit(1)).alias("voucher_count")))
+            .agg(F.sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count")))

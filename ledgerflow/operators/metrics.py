@@ -44,7 +44,7 @@ def _zero() -> Column:
 
 
 def _sum_if(cond: Column, amount: Column | None = None) -> Column:
-    amount = F.col("amount_paise") if amount is None else amount
+    amount = F.col("total_paise") if amount is None else amount
     return F.coalesce(F.sum(F.when(cond, amount)), _zero())
 
 
@@ -61,35 +61,34 @@ def _bucket_sums(prefix: str, cond: Column, age: Column) -> list[Column]:
     return out
 
 
-def voucher_terms(parsed: DataFrame, params: RunParams) -> DataFrame:
+def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
     """Per-client sums over vouchers: period flows, payment months, aging buckets, rejects.
 
-    One partial-then-final hash aggregate; a very large client is pre-aggregated on every
-    map task before the shuffle, so no task sees more than one row per client and task.
+    Computed from the daily party totals; a partial-then-final hash aggregate, so a very
+    large client is pre-aggregated on every map task before the shuffle.
     """
     as_of = F.lit(params.as_of)
     start = F.lit(params.period_start)
     day = F.col("voucher_date")
     vtype = F.col("voucher_type")
-    in_period = day.isNotNull() & (day >= start) & (day <= as_of)
+    readable = F.col("voucher_count") > 0
+    in_period = day.isNotNull() & (day >= start) & (day <= as_of) & readable
     age = F.datediff(as_of, day)
     start_month = params.period_start.year * 12 + params.period_start.month - 1
     month_index = F.year(day) * 12 + F.month(day) - 1 - F.lit(start_month)
     payment_in_period = in_period & (vtype == "Payment")
-    amount = F.when(~F.col("rejected"), F.col("amount_paise"))
-    return (parsed.where(F.col("known"))
-            .withColumn("amount_paise", amount)
-            .groupBy("client_id").agg(
-                F.max(F.col("rejected").cast("int")).alias("voucher_rejects"),
-                _sum_if(in_period & (vtype == "Sales")).alias("sales"),
-                _sum_if(in_period & (vtype == "Purchase")).alias("purchases"),
-                _sum_if(in_period & (vtype == "Receipt")).alias("inflows"),
-                _sum_if(in_period & (vtype == "Payment")).alias("outflows"),
-                F.coalesce(F.bit_or(F.when(payment_in_period, F.pow(F.lit(2.0), month_index).cast("long"))),
-                           _zero()).alias("payment_month_mask"),
-                *_bucket_sums("ra", day.isNotNull() & (vtype == "Sales"), age),
-                *_bucket_sums("pa", day.isNotNull() & (vtype == "Purchase"), age),
-            ))
+    amount = F.col("total_paise")
+    return (daily.groupBy("client_id").agg(
+        (F.sum("rejects") > 0).cast("int").alias("voucher_rejects"),
+        _sum_if(in_period & (vtype == "Sales"), amount).alias("sales"),
+        _sum_if(in_period & (vtype == "Purchase"), amount).alias("purchases"),
+        _sum_if(in_period & (vtype == "Receipt"), amount).alias("inflows"),
+        _sum_if(in_period & (vtype == "Payment"), amount).alias("outflows"),
+        F.coalesce(F.bit_or(F.when(payment_in_period, F.pow(F.lit(2.0), month_index).cast("long"))),
+                   _zero()).alias("payment_month_mask"),
+        *_bucket_sums("ra", day.isNotNull() & readable & (vtype == "Sales"), age),
+        *_bucket_sums("pa", day.isNotNull() & readable & (vtype == "Purchase"), age),
+    ))
 
 
 def ledger_terms(classified: DataFrame) -> DataFrame:

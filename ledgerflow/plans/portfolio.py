@@ -95,9 +95,14 @@ class Portfolio:
     def mart_ledgers(self) -> DataFrame:
         return B.mart_ledgers(self.classified)
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        """The one pass over the voucher rows that every voucher aggregate starts from."""
+        return B.daily_party_totals(self.voucher_rows)
+
     @cached_property
     def party_activity(self) -> DataFrame:
-        return B.party_activity(self.voucher_rows)
+        return B.party_activity(self.daily)
 
     @cached_property
     def party_roles(self) -> DataFrame:
@@ -105,15 +110,15 @@ class Portfolio:
 
     @cached_property
     def sales_by_party(self) -> DataFrame:
-        return B.sales_by_party(self.mart_vouchers)
+        return B.sales_by_party(self.daily)
 
     @cached_property
     def purchases_by_party(self) -> DataFrame:
-        return B.purchases_by_party(self.mart_vouchers)
+        return B.purchases_by_party(self.daily)
 
     @cached_property
     def monthly_summary(self) -> DataFrame:
-        return B.monthly_summary(self.mart_vouchers)
+        return B.monthly_summary(self.daily)
 
     # metrics
     @cached_property
@@ -123,7 +128,7 @@ class Portfolio:
             "client_id", "vertical", "metrics_enabled", "detectors_enabled")
         return M.wide_inputs(
             clients,
-            M.voucher_terms(self.parsed_vouchers, self.params),
+            M.voucher_terms(self.daily, self.params),
             M.ledger_terms(self.classified),
             M.concentration_terms(self.sales_by_party, "rc"),
             M.concentration_terms(self.purchases_by_party, "pc"),

@@ -61,6 +61,7 @@ def _date(col: str, out: str) -> str:
     return f"""
       {_strip(col)} AS {out}_s,
       CASE WHEN regexp_matches({out}_s, '^[0-9]{{4}}[-/][0-9]{{1,2}}[-/][0-9]{{1,2}}$')
+            AND left({out}_s, 4) <> '0000'
            THEN try_cast(concat_ws('-', split_part(replace({out}_s, '/', '-'), '-', 1),
                                    lpad(split_part(replace({out}_s, '/', '-'), '-', 2), 2, '0'),
                                    lpad(split_part(replace({out}_s, '/', '-'), '-', 3), 2, '0')) AS DATE)
