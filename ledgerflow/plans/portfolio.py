@@ -97,8 +97,13 @@ class Portfolio:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """The one pass over the voucher rows that every voucher aggregate starts from."""
-        return B.daily_party_totals(self.voucher_rows)
+        """The one pass over the voucher rows that every voucher aggregate starts from.
+
+        Checkpointed to the session's checkpoint folder: period terms, aging, party and
+        month totals and party activity all read it, and without the cut each of them
+        would scan and parse the vouchers again.
+        """
+        return B.daily_party_totals(self.voucher_rows).checkpoint()
 
     @cached_property
     def party_activity(self) -> DataFrame:
