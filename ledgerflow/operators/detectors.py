@@ -122,8 +122,19 @@ def detector_table(metrics: DataFrame, code: str) -> DataFrame:
             .where(F.col("severity").isNotNull()))
 
 
+# Alert titles by detector.
+DETECTOR_LABELS = {
+    "liquidity_shortfall": "Cash runway is short",
+    "concentration_risk": "Sales depend on few customers",
+    "aging_deterioration": "Old receivables are piling up",
+    "payable_cliff": "Cash may not cover upcoming supplier payments",
+    "sales_decline": "Sales are declining",
+    "ccc_stretch": "Cash conversion cycle is stretched",
+}
+
+
 def _title_and_evidence(code: str, figures: dict[str, Column]) -> tuple[Column, Column, Column]:
-    label = code.replace("_", " ").capitalize()
+    label = DETECTOR_LABELS[code]
     if code == "liquidity_shortfall":
         desc = F.format_string("Cash covers about %s days of payments at the recent monthly burn.",
                                fixed(figures["runway_days"], 0))

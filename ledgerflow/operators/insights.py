@@ -94,7 +94,8 @@ def grade_metrics(metrics: DataFrame) -> DataFrame:
 # formatted figure.
 MESSAGES_EN = {
     "cash_flow.net_operating": {
-        "critical": ("Operations are consuming cash", "Receipts fell short of payments by {v} over the last 180 days."),
+        "critical": ("Operations are consuming cash",
+                     "Payments exceeded receipts over the last 180 days; net operating cash flow was {v}."),
         "info": ("Operations are generating cash", "Receipts exceeded payments, giving a net operating cash flow of {v}."),
     },
     "cash_flow.burn_rate": {

@@ -320,41 +320,76 @@ MART_VOUCHERS = _with("SELECT * FROM mart_vouchers")
 
 MART_LEDGERS = _with("SELECT * FROM mart_ledgers")
 
-_PARTY_ACTIVITY = f"""
-party_rows AS (
+def _party_ctes(prefix: str = "", where: str = "true") -> str:
+    """Party activity and roles of the voucher rows that satisfy ``where``, named with ``prefix``."""
+    return f"""
+{prefix}party_rows AS (
   SELECT v.client_id, {_strip("v.party")} AS canonical_name, v.voucher_type, v.date
   FROM vrows v JOIN settings s ON s.client_id = v.client_id AND s.known
-  WHERE v.party IS NOT NULL
+  WHERE v.party IS NOT NULL AND {where}
 ),
-party_groups AS (
+{prefix}party_groups AS (
   SELECT client_id, canonical_name, list_sort(list_distinct(list(voucher_type))) AS types,
     min(CASE WHEN date <> '' THEN date END) AS first_text, max(CASE WHEN date <> '' THEN date END) AS last_text
-  FROM party_rows WHERE canonical_name <> '' GROUP BY client_id, canonical_name
+  FROM {prefix}party_rows WHERE canonical_name <> '' GROUP BY client_id, canonical_name
 ),
-party_dates AS (
+{prefix}party_dates AS (
   SELECT client_id, canonical_name, types, {_date("first_text", "first_d")}, {_date("last_text", "last_d")}
-  FROM party_groups
+  FROM {prefix}party_groups
 ),
-party_activity AS (
+{prefix}party_activity AS (
   SELECT client_id, canonical_name, types, first_d AS first_seen_date,
     CASE WHEN first_d IS NOT NULL THEN last_d END AS last_seen_date, [canonical_name] AS aliases
-  FROM party_dates
+  FROM {prefix}party_dates
+),
+{prefix}party_roles AS (
+  SELECT client_id, canonical_name,
+    CASE WHEN list_has_any(types, ['Sales', 'Receipt', 'Debit Note'])
+          AND list_has_any(types, ['Purchase', 'Payment', 'Credit Note']) THEN 'both'
+         WHEN list_has_any(types, ['Sales', 'Receipt', 'Debit Note']) THEN 'customer'
+         WHEN list_has_any(types, ['Purchase', 'Payment', 'Credit Note']) THEN 'supplier'
+         ELSE 'unknown' END AS party_type,
+    first_seen_date, last_seen_date
+  FROM {prefix}party_activity
 )"""
 
+
+_PARTY_ACTIVITY = _party_ctes()
+
 PARTY_ACTIVITY = (f"WITH {COMMON},{_PARTY_ACTIVITY}\nSELECT client_id, canonical_name, types, first_seen_date, "
                   "last_seen_date, aliases FROM party_activity\n")
 
 PARTY_ROLES = f"""WITH {COMMON},{_PARTY_ACTIVITY}
-SELECT client_id, canonical_name,
-  CASE WHEN list_has_any(types, ['Sales', 'Receipt', 'Debit Note'])
-        AND list_has_any(types, ['Purchase', 'Payment', 'Credit Note']) THEN 'both'
-       WHEN list_has_any(types, ['Sales', 'Receipt', 'Debit Note']) THEN 'customer'
-       WHEN list_has_any(types, ['Purchase', 'Payment', 'Credit Note']) THEN 'supplier'
-       ELSE 'unknown' END AS party_type,
-  first_seen_date, last_seen_date
-FROM party_activity
+SELECT client_id, canonical_name, party_type, first_seen_date, last_seen_date FROM party_roles
+"""
+
+_CUTOFF = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+
+MERGE_PARTIES = f"""WITH {COMMON},{_PARTY_ACTIVITY},{_party_ctes("early_", f"v.received_at < {_CUTOFF}")}
+SELECT coalesce(c.client_id, n.client_id) AS client_id, coalesce(c.canonical_name, n.canonical_name) AS canonical_name,
+  CASE WHEN c.client_id IS NOT NULL THEN c.party_type ELSE n.party_type END AS party_type,
+  CASE WHEN c.client_id IS NOT NULL THEN c.first_seen_date ELSE n.first_seen_date END AS first_seen_date,
+  greatest(c.last_seen_date, n.last_seen_date) AS last_seen_date
+FROM early_party_roles c
+FULL OUTER JOIN party_roles n ON n.client_id = c.client_id AND n.canonical_name = c.canonical_name
 """
 
+MERGE_LEDGERS = _with(f"""
+, early AS (
+  SELECT c.* FROM classified c JOIN ledgers l ON l.id = c.ledger_id AND l.received_at < {_CUTOFF}
+)
+SELECT coalesce(e.client_id, n.client_id) AS client_id, coalesce(e.ledger_id, n.ledger_id) AS ledger_id,
+  CASE WHEN e.client_id IS NOT NULL THEN e.name ELSE n.name END AS name,
+  CASE WHEN n.client_id IS NOT NULL THEN n.standard_category ELSE e.standard_category END AS standard_category,
+  CASE WHEN n.client_id IS NOT NULL THEN n.standard_category ELSE e.standard_category END = 'bank' AS is_bank_account,
+  CASE WHEN n.client_id IS NOT NULL THEN n.standard_category ELSE e.standard_category END = 'cash' AS is_cash_account,
+  CASE WHEN n.client_id IS NOT NULL THEN n.opening_balance_paise ELSE e.opening_balance_paise END
+    AS opening_balance_paise,
+  CASE WHEN n.client_id IS NOT NULL THEN n.closing_balance_paise ELSE e.closing_balance_paise END
+    AS closing_balance_paise,
+  CASE WHEN n.client_id IS NOT NULL THEN {NOW} ELSE TIMESTAMP '2026-12-01 00:00:00' END AS updated_at
+FROM early e FULL OUTER JOIN classified n ON n.client_id = e.client_id AND n.ledger_id = e.ledger_id""")
+
 
 def _by_party(kind: str, first: str, last: str) -> str:
     return _with(f"""
@@ -861,6 +896,39 @@ SELECT a.alert_id, a.client_id, coalesce(u.status, a.status) AS status,
 FROM alerts a LEFT JOIN updates u ON u.alert_id = a.alert_id
 """
 
+DETECTOR_PARAMS = _with("""
+, shipped(detector_code, warning, critical, cooldown_days, lookback_months) AS (
+  VALUES ('liquidity_shortfall', 30.0, 15.0, 7, NULL), ('concentration_risk', 60.0, 80.0, 14, NULL),
+         ('aging_deterioration', 15.0, 30.0, 14, NULL), ('payable_cliff', 1.0, 0.5, 7, NULL),
+         ('sales_decline', -10.0, -20.0, 14, 6), ('ccc_stretch', 60.0, 90.0, 14, NULL)
+)
+SELECT e.client_id, e.detector_code, p.warning::DOUBLE AS warning, p.critical::DOUBLE AS critical,
+  p.cooldown_days::INTEGER AS cooldown_days, p.lookback_months::INTEGER AS lookback_months
+FROM (SELECT DISTINCT client_id, unnest(detectors_enabled) AS detector_code FROM settings WHERE known) e
+JOIN shipped p ON p.detector_code = e.detector_code""")
+
+CLIENT_PRODUCTS = _with("""
+, products(product, position, rule_code, weight, limit_value, basis, min_amount_paise, max_amount_paise,
+           vertical_only) AS (
+  VALUES
+    ('cash_credit', 1, 'min_revenue_6m', 0.30, 50000000.0, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 2, 'positive_nwc', 0.20, NULL, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 3, 'dso_reasonable', 0.20, 90.0, 'nwc', 10000000, 5000000000, NULL),
+    ('cash_credit', 4, 'no_critical_alerts', 0.30, NULL, 'nwc', 10000000, 5000000000, NULL),
+    ('invoice_discounting', 1, 'min_receivables', 0.40, 20000000.0, 'receivables', 5000000, 2000000000, NULL),
+    ('invoice_discounting', 2, 'debtor_quality', 0.30, 30.0, 'receivables', 5000000, 2000000000, NULL),
+    ('invoice_discounting', 3, 'no_critical_alerts', 0.30, NULL, 'receivables', 5000000, 2000000000, NULL),
+    ('purchase_finance', 1, 'min_revenue_6m', 0.30, 100000000.0, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 2, 'positive_nwc', 0.20, NULL, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 3, 'healthy_inventory_turnover', 0.20, 2.0, NULL, 20000000, 3000000000, 'manufacturing'),
+    ('purchase_finance', 4, 'no_critical_alerts', 0.30, NULL, NULL, 20000000, 3000000000, 'manufacturing')
+)
+SELECT s.client_id, p.product, p.position::INTEGER AS position, p.rule_code, p.weight::DECIMAL(4, 2) AS weight,
+  p.limit_value::DOUBLE AS limit_value, p.basis, p.min_amount_paise::BIGINT AS min_amount_paise,
+  p.max_amount_paise::BIGINT AS max_amount_paise
+FROM settings s JOIN products p ON p.vertical_only IS NULL OR p.vertical_only = s.vertical
+WHERE s.known""")
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_result, spark_rows
-from ledgerflow.plans import analytics, books, reports, upkeep
+from ledgerflow.plans import analytics, books, lending, reports, upkeep
 from ledgerflow.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -19,6 +19,7 @@ JOBS = {
     **{name: getattr(analytics, name) for name in dir(analytics) if not name.startswith("_")},
     **{name: getattr(reports, name) for name in dir(reports) if not name.startswith("_")},
     **{name: getattr(upkeep, name) for name in dir(upkeep) if not name.startswith("_")},
+    **{name: getattr(lending, name) for name in dir(lending) if not name.startswith("_")},
 }
 SQL = reference_sql()
 
