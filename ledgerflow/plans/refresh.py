@@ -28,7 +28,7 @@ from ledgerflow.operators import loans as L
 from ledgerflow.operators import merges as W
 from ledgerflow.operators.metrics import compute_metrics as _long_metrics
 from ledgerflow.params import RunParams
-from ledgerflow.plans.context import run_params
+from ledgerflow.plans.context import run_params, write_new
 from ledgerflow.plans.portfolio import Portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS, STATE_SCHEMAS
 from ledgerflow.session import work_dir
@@ -87,11 +87,6 @@ def _restricted(p: Portfolio, clients: DataFrame) -> Portfolio:
     return Portfolio(books, p.params)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame | None = None) -> dict[str, str]:
     """Refresh the portfolio of ``books`` and write every next result table under ``out_dir``.
 
@@ -104,12 +99,12 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     todo = totals if params.force else totals.where(F.col("total") > 0)
     if clients is not None:
         todo = todo.join(clients.select("client_id").distinct(), "client_id", "left_semi")
-    todo = _write(todo.select("client_id"), join_path(out_dir, "_clients"))
+    todo = write_new(todo.select("client_id"), join_path(out_dir, "_clients"))
     p = _restricted(full, todo)
 
     paths = {}
-    wide = _write(p.metrics, join_path(out_dir, "_client_metrics"))
-    alerted = _write(D.with_alerts(wide.where(~F.col("failed")), books.alerts, params),
+    wide = write_new(p.metrics, join_path(out_dir, "_client_metrics"))
+    alerted = write_new(D.with_alerts(wide.where(~F.col("failed")), books.alerts, params),
                      join_path(out_dir, "_client_alerts"))
     failures = (full.resolved.select("client_id", "known")
                 .join(wide.select("client_id", "failed_layer"), "client_id", "left")

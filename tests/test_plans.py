@@ -46,3 +46,8 @@ def test_history_filter_reaches_the_scan(spark, folder):
     plan = _plan(reports.metric_history(spark, folder))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PushedFilters" in scan and "metric_code" in scan and "period_end" in scan
+
+
+def test_top_parties_are_limited_per_client_before_the_exchange(spark, folder):
+    plan = _plan(analytics.receivables_concentration(spark, folder))
+    assert plan.count("WindowGroupLimit") >= 2
