@@ -16,7 +16,8 @@ Parentheses and Dr/Cr suffixes do not change the sign, and ``Rs. 500`` reads as
 because the dot of ``Rs.`` becomes the decimal point.
 
 The parser is a chain of projections rather than one nested expression, so every step
-is evaluated once per value and the generated code stays small.
+is evaluated once per value and the generated code stays small; it ends in a one-row
+generator so that filters on its results are not pushed back into the steps.
 """
 
 from __future__ import annotations
@@ -63,8 +64,10 @@ def with_paise(df: DataFrame, text_col: str, paise_col: str, rejected_col: str)
     signed = F.col(f"{t}_signed")
     blank, empty = F.col(f"{t}_blank"), F.col(f"{t}_empty")
     unreadable = ~blank & (F.col(f"{t}_foreign") | (~empty & (F.col(f"{t}_bad") | signed.isNull())))
-    df = df.withColumn(rejected_col, unreadable)
-    df = df.withColumn(paise_col, F.when(blank | F.col(rejected_col) | empty,
-                                         F.lit(None).cast("long")).otherwise(signed))
-    return df.drop(*[f"{t}_{k}" for k in ("s", "foreign", "neg", "c", "blank", "empty", "bad", "whole",
-                                          "frac", "mag", "signed")])
+    result = F.struct(unreadable.alias(rejected_col),
+                      F.when(blank | unreadable | empty, F.lit(None).cast("long")).otherwise(signed).alias(paise_col))
+    keep = [c for c in df.columns if not c.startswith(f"{t}_")]
+    # The one-row generator is a boundary for predicate pushdown: a filter on the results
+    # stays above it instead of being rewritten into the parse steps, which would repeat
+    # them many times over inside one filter expression.
+    return df.select(*keep, F.inline(F.array(result)))

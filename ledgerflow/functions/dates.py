@@ -29,12 +29,15 @@ def _from_parts(parts: Column) -> Column:
 
 
 def with_book_date(df: DataFrame, text_col: str, date_col: str) -> DataFrame:
-    """Add the date a book date text names, or null when it is not a valid date."""
-    tmp = f"__{date_col}_s"
-    df = df.withColumn(tmp, strip_ws(F.col(text_col)))
-    s = F.col(tmp)
-    parts = F.split(s, "[-/]", -1)
-    df = df.withColumn(date_col, F.when(s.rlike(_DATE_SHAPE), _from_parts(parts)))
+    """Add the date a book date text names, or null when it is not a valid date.
+
+    The text is split into its parts in one projection and the date built from them in
+    the next, so the split runs once per value rather than once per use of a part.
+    """
+    tmp = f"__{date_col}_parts"
+    s = strip_ws(F.col(text_col))
+    df = df.withColumn(tmp, F.when(s.rlike(_DATE_SHAPE), F.split(s, "[-/]", -1)))
+    df = df.withColumn(date_col, _from_parts(F.col(tmp)))
     return df.drop(tmp)
 
 
