@@ -59,8 +59,8 @@ def run_audit(failures: DataFrame, counts: DataFrame, long_metrics: DataFrame, a
         F.when(success, F.coalesce("_metrics", zero)).otherwise(zero).alias("metrics_computed"),
         F.when(success, F.coalesce("_alerts", zero)).otherwise(zero).alias("alerts_raised"),
         F.when(failed, _failure_message(layer)).alias("error_message"),
-        F.lit(params.now_naive_utc).alias("started_at"),
-        F.lit(params.now_naive_utc).alias("finished_at"))
+        F.lit(params.now_utc).alias("started_at"),
+        F.lit(params.now_utc).alias("finished_at"))
 
 
 SCORECARD_COLUMNS = ["client_id", "dso", "current_ratio", "nwc_paise", "runway_days", "ccc", "alert_count",

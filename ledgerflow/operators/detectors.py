@@ -218,7 +218,7 @@ def recent_alerts(alerts: DataFrame, params: RunParams) -> DataFrame:
     The time filter is a literal and reaches the Parquet scan.
     """
     widest = max(c for _, _, c, _ in policy.DETECTOR_PARAMS.values())
-    since = params.now_naive_utc - dt.timedelta(days=widest)
+    since = params.now_utc - dt.timedelta(days=widest)
     return (alerts.where((F.col("created_at") >= F.lit(since)) & F.col("client_id").isNotNull()
                          & ~F.col("pipeline_run_id").eqNullSafe(params.run_id))
             .groupBy("client_id", "detector_code").agg(F.max("created_at").alias("last_created_at"))
@@ -233,7 +233,7 @@ def with_alerts(metrics: DataFrame, alerts: DataFrame, params: RunParams) -> Dat
     ``now - cooldown_days``, whatever its status or severity; a cooldown of 0 or less
     never drops.
     """
-    now = F.lit(params.now_naive_utc)
+    now = F.lit(params.now_utc)
     joined = metrics.withColumn("_candidates", candidates(metrics)).join(
         recent_alerts(alerts, params), "client_id", "left")
 
@@ -271,7 +271,7 @@ def new_alert_rows(with_alert_rows: DataFrame, params: RunParams) -> DataFrame:
         alert_id(params.run_id).alias("alert_id"), "client_id", "detector_code", "severity", "title",
         "description", F.to_json("evidence").alias("evidence_json"), F.lit("open").alias("status"),
         F.lit(None).cast("timestamp").alias("snoozed_until"),
-        F.lit(params.now_naive_utc).alias("created_at"), F.lit(None).cast("timestamp").alias("resolved_at"),
+        F.lit(params.now_utc).alias("created_at"), F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit(params.run_id).alias("pipeline_run_id"), "suggested_action")
 
 

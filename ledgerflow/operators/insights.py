@@ -174,8 +174,8 @@ def store_insights(stored: DataFrame, incoming: DataFrame, params: RunParams) ->
     A match takes the new content, a new expiry and ``is_read = false``, and keeps its id,
     category, creation time and read time; an unmatched incoming row is added.
     """
-    now = F.lit(params.now_naive_utc)
-    expires = F.lit(params.now_naive_utc + dt.timedelta(days=policy.INSIGHT_VALID_DAYS))
+    now = F.lit(params.now_utc)
+    expires = F.lit(params.now_utc + dt.timedelta(days=policy.INSIGHT_VALID_DAYS))
     keys = ["client_id", "metric_code", "period_end"]
     new = incoming.select(*keys, *[F.col(c).alias(f"n_{c}") for c in
                                    ("category", "severity", "title", "body", "data_json")],

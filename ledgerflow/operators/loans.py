@@ -195,7 +195,7 @@ def supersede_recommendations(stored: DataFrame, recos: DataFrame, params: RunPa
         "client_id", F.col("product").alias("product_type"),
         F.col("amount_paise").alias("recommended_amount_paise"), "confidence", "rationale",
         F.to_json("evidence").alias("evidence_json"), F.to_json("eligibility").alias("eligibility_json"),
-        F.lit("active").alias("status"), "valid_until", F.lit(params.now_naive_utc).alias("created_at"),
+        F.lit("active").alias("status"), "valid_until", F.lit(params.now_utc).alias("created_at"),
         F.lit(params.run_id).alias("pipeline_run_id")).withColumn("reco_id", reco_id(params.run_id))
     issued = incoming.select("client_id", "product_type", F.col("reco_id").alias("_new_id"))
     marked = stored.join(issued, ["client_id", "product_type"], "left")

@@ -26,7 +26,7 @@ def merge_ledgers(current: DataFrame, incoming: DataFrame, params: RunParams) ->
     A match refreshes category, flags and both balances (a null balance overwrites) and
     keeps the stored name, parent and type; new keys are added.
     """
-    now = F.lit(params.now_naive_utc)
+    now = F.lit(params.now_utc)
     keys = ["client_id", "ledger_id"]
     fresh = ["standard_category", "is_bank_account", "is_cash_account", "opening_balance_paise",
              "closing_balance_paise"]
@@ -201,7 +201,7 @@ def merge_snapshots(stored: DataFrame, incoming: DataFrame, params: RunParams) -
     key, so a replay produces the same table.
     """
     keys = ["client_id", "metric_code", "period_end", "version"]
-    now = F.lit(params.now_naive_utc)
+    now = F.lit(params.now_utc)
     new = incoming.select(*keys, *[F.col(c).alias(f"n_{c}") for c in
                                    ("period_start", "value_numeric", "value_json", "unit")],
                           F.lit(True).alias("_new"))

@@ -42,6 +42,7 @@ class RunParams:
         return self.as_of - dt.timedelta(days=PERIOD_DAYS)
 
     @property
-    def now_naive_utc(self) -> dt.datetime:
-        """``now`` as a naive UTC datetime, the form Spark literals expect under a UTC session."""
-        return self.now.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    def now_utc(self) -> dt.datetime:
+        """``now`` as an aware UTC datetime; Spark turns an aware datetime into the same
+        instant whatever the session or process time zone."""
+        return self.now.astimezone(dt.timezone.utc)

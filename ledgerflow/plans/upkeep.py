@@ -22,13 +22,9 @@ from ledgerflow.sources.tables import Books
 DEFAULT_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
-def _naive(ts: dt.datetime) -> dt.datetime:
-    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-
-
 def _before(p, table: str, cutoff: dt.datetime):
     """The portfolio as an earlier refresh saw it: rows of ``table`` received before ``cutoff``."""
-    rows = p.books.table(table).where(F.col("received_at") < F.lit(_naive(cutoff)))
+    rows = p.books.table(table).where(F.col("received_at") < F.lit(cutoff))
     earlier = type(p)(p.books.with_tables(**{table: rows}), p.params)
     return earlier
 
@@ -43,7 +39,7 @@ def merge_ledgers(spark: SparkSession, root: str, cutoff=None, now=None) -> Data
     p = portfolio(spark, root, now=now)
     earlier = _before(p, "ledgers", cut)
     current = earlier.classified.select(*B.CLASSIFIED_COLUMNS).withColumn(
-        "updated_at", F.lit(_naive(cut)))
+        "updated_at", F.lit(cut))
     incoming = p.classified.select(*B.CLASSIFIED_COLUMNS)
     return W.merge_ledgers(current, incoming, p.params).select(*MERGED_LEDGER_OUTPUT)
 

@@ -66,7 +66,7 @@ def advance_watermarks(watermarks: DataFrame, counts: DataFrame, params: RunPara
     ``succeeded`` is given, only those clients move, so a failed refresh is retried.
     Stored rows of clients without a profile stay as they are.
     """
-    now = F.lit(params.now_naive_utc)
+    now = F.lit(params.now_utc)
     stored = stored_watermarks(watermarks)
     moving = counts
     if succeeded is not None:
