@@ -194,8 +194,16 @@ SUGGESTED_ACTIONS = {
 }
 
 
-def candidates(metrics: DataFrame) -> Column:
-    """Array of this run's candidate alerts of a client (before cooldown)."""
+CANDIDATE_TYPE = ("struct<detector_code:string,severity:string,title:string,description:string,"
+                  f"evidence:{EVIDENCE_TYPE},suggested_action:string,cooldown_days:int>")
+
+
+def candidates(metrics: DataFrame, extra=()) -> Column:
+    """Array of this run's candidate alerts of a client (before cooldown).
+
+    ``extra`` adds detectors of the caller's own: each is a function of the wide metric
+    rows returning a column of ``CANDIDATE_TYPE`` that is null when the client is silent.
+    """
     rows = detector_rows(metrics)
     items = []
     for code in policy.DETECTORS:
@@ -208,16 +216,17 @@ def candidates(metrics: DataFrame) -> Column:
             desc.alias("description"), ev.alias("evidence"),
             F.lit(SUGGESTED_ACTIONS[code]).alias("suggested_action"),
             F.lit(policy.DETECTOR_PARAMS[code][2]).cast("int").alias("cooldown_days"))))
+    items += [plug_in(metrics).cast(CANDIDATE_TYPE) for plug_in in extra]
     return F.array_compact(F.array(*items))
 
 
-def recent_alerts(alerts: DataFrame, params: RunParams) -> DataFrame:
+def recent_alerts(alerts: DataFrame, params: RunParams, widest_extra: int = 0) -> DataFrame:
     """Latest stored alert time per client and detector inside the widest cooldown window.
 
     Alerts of the current run are ignored so that a replayed run finds the same survivors.
     The time filter is a literal and reaches the Parquet scan.
     """
-    widest = max(c for _, _, c, _ in policy.DETECTOR_PARAMS.values())
+    widest = max([c for _, _, c, _ in policy.DETECTOR_PARAMS.values()] + [widest_extra])
     since = params.now_utc - dt.timedelta(days=widest)
     return (alerts.where((F.col("created_at") >= F.lit(since)) & F.col("client_id").isNotNull()
                          & ~F.col("pipeline_run_id").eqNullSafe(params.run_id))
@@ -226,16 +235,18 @@ def recent_alerts(alerts: DataFrame, params: RunParams) -> DataFrame:
                 F.struct("detector_code", "last_created_at"))).alias("last_alerts")))
 
 
-def with_alerts(metrics: DataFrame, alerts: DataFrame, params: RunParams) -> DataFrame:
+def with_alerts(metrics: DataFrame, alerts: DataFrame, params: RunParams, extra=(),
+                extra_cooldown_days: int = 0) -> DataFrame:
     """Add ``alerts``, the candidates that survive cooldown, and ``alert_count``.
 
     A candidate is dropped when the client had an alert of the same detector at or after
     ``now - cooldown_days``, whatever its status or severity; a cooldown of 0 or less
-    never drops.
+    never drops. ``extra`` are the caller's own detectors (see ``candidates``), whose
+    longest cooldown is ``extra_cooldown_days``.
     """
     now = F.lit(params.now_utc)
-    joined = metrics.withColumn("_candidates", candidates(metrics)).join(
-        recent_alerts(alerts, params), "client_id", "left")
+    joined = metrics.withColumn("_candidates", candidates(metrics, extra)).join(
+        recent_alerts(alerts, params, extra_cooldown_days), "client_id", "left")
 
     def survives(c: Column) -> Column:
         last = F.try_element_at(F.col("last_alerts"), c["detector_code"])

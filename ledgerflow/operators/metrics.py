@@ -284,10 +284,16 @@ def metric_table(metrics: DataFrame, code: str) -> DataFrame:
     return metrics.where(F.col(col).isNotNull()).select("client_id", f"{col}.*")
 
 
-def compute_metrics(metrics: DataFrame, params: RunParams) -> DataFrame:
+LONG_METRIC_COLUMNS = ["client_id", "metric_code", "value_numeric", "value_json", "unit"]
+
+
+def compute_metrics(metrics: DataFrame, params: RunParams, extra=()) -> DataFrame:
     """Every present metric of every client in long form, as stored snapshots.
 
-    ``value_json`` holds the metric's fields other than its value, nulls kept.
+    ``value_json`` holds the metric's fields other than its value, nulls kept. ``extra``
+    adds metrics of the caller's own: each is a function of the wide metric rows and the
+    run parameters returning ``client_id, metric_code, value_numeric, value_json, unit``
+    rows, which are stored alongside the built-in metrics.
     """
     entries = []
     for code in policy.ALL_METRICS:
@@ -297,7 +303,9 @@ def compute_metrics(metrics: DataFrame, params: RunParams) -> DataFrame:
         entries.append(F.when(col.isNotNull(), F.struct(
             F.lit(code).alias("metric_code"), col["value"].cast("double").alias("value_numeric"),
             detail.alias("value_json"), F.lit(policy.METRIC_UNITS[code]).alias("unit"))))
-    return (metrics.select("client_id", F.inline(F.array_compact(F.array(*entries))))
-            .select("client_id", "metric_code", F.lit(params.period_start).alias("period_start"),
-                    F.lit(params.as_of).alias("period_end"), "value_numeric", "value_json", "unit",
-                    F.lit(1).alias("version")))
+    rows = metrics.select("client_id", F.inline(F.array_compact(F.array(*entries))))
+    for plug_in in extra:
+        rows = rows.unionByName(plug_in(metrics, params).select(*LONG_METRIC_COLUMNS))
+    return rows.select("client_id", "metric_code", F.lit(params.period_start).alias("period_start"),
+                       F.lit(params.as_of).alias("period_end"), F.col("value_numeric").cast("double"),
+                       "value_json", "unit", F.lit(1).alias("version"))
