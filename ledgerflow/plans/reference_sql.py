@@ -929,6 +929,52 @@ SELECT s.client_id, p.product, p.position::INTEGER AS position, p.rule_code, p.w
 FROM settings s JOIN products p ON p.vertical_only IS NULL OR p.vertical_only = s.vertical
 WHERE s.known""")
 
+MART_PARTIES = f"""WITH {COMMON},{_PARTY_ACTIVITY}
+SELECT client_id,
+  sha256('{{"c":' || to_json(client_id) || ',"n":' || to_json(canonical_name) || '}}') AS party_id,
+  canonical_name, party_type,
+  strftime(first_seen_date, '%Y-%m-%d') AS first_seen_date, strftime(last_seen_date, '%Y-%m-%d') AS last_seen_date
+FROM party_roles
+"""
+
+_ALL_METRICS = _BASE_METRICS + _INVENTORY_METRICS
+
+RUN_AUDIT = f"""WITH {COMMON},{_ENTITY_IDS},{_METRIC_CTES},{_cooldown_ctes()},
+layers AS (
+  SELECT s.client_id,
+    CASE WHEN NOT s.known THEN 0
+         WHEN s.client_id IN (SELECT client_id FROM classified WHERE balance_rejected) THEN 2
+         WHEN s.client_id IN (SELECT v.client_id FROM vrows v WHERE v.a_rejected) THEN 3 END AS failed_layer
+  FROM settings s
+),
+computed AS (
+  SELECT t.client_id,
+    len(list_distinct(list_filter(t.metrics_enabled, lambda c: list_contains({_list(_ALL_METRICS)}, c))))
+      - CASE WHEN list_contains(t.metrics_enabled, 'cash_flow.burn_rate') AND t.pay_months = 0 THEN 1 ELSE 0 END
+      AS metrics
+  FROM terms t
+),
+totals AS (
+  SELECT client_id, sum(n) AS total FROM new_rows GROUP BY client_id
+)
+SELECT '{RUN_ID}' AS run_id, l.client_id,
+  CASE WHEN l.failed_layer IS NOT NULL THEN 'failed' WHEN tt.total > 0 THEN 'success' ELSE 'skipped' END AS status,
+  CASE WHEN l.failed_layer IS NOT NULL THEN l.failed_layer WHEN tt.total > 0 THEN 7 ELSE 1 END::INTEGER
+    AS layer_reached,
+  CASE WHEN l.failed_layer = 0 THEN 0 ELSE coalesce(nv.n, 0) END::BIGINT AS vouchers_pulled,
+  CASE WHEN l.failed_layer IS NULL AND tt.total > 0 THEN coalesce(c.metrics, 0) ELSE 0 END::BIGINT
+    AS metrics_computed,
+  CASE WHEN l.failed_layer IS NULL AND tt.total > 0 THEN coalesce(a.alert_count, 0) ELSE 0 END::BIGINT
+    AS alerts_raised,
+  CASE l.failed_layer WHEN 0 THEN 'unknown vertical' WHEN 2 THEN 'unreadable ledger balance'
+                      WHEN 3 THEN 'unreadable voucher amount' END AS error_message
+FROM layers l
+LEFT JOIN totals tt ON tt.client_id = l.client_id
+LEFT JOIN new_rows nv ON nv.client_id = l.client_id AND nv.entity_type = 'voucher'
+LEFT JOIN computed c ON c.client_id = l.client_id
+LEFT JOIN alert_counts a ON a.client_id = l.client_id
+"""
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
