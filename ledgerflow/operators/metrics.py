@@ -1,8 +1,9 @@
 """The fifteen working-capital metrics of every client in one wide row.
 
-Two conditional aggregates (one over vouchers, one over ledgers) give every shared term,
-so purchases are summed once however many metrics use them. Party concentration and the
-sales month series come from the party and month marts. Each metric is a struct column of
+Two conditional aggregates (one over the daily voucher totals, one over ledgers) give
+every shared term, so purchases are summed once however many metrics use them. Party
+concentration and the sales month series come from the party and month totals, which are
+derived from the same daily voucher totals. Each metric is a struct column of
 the wide row that is null when the metric is absent for the client (not enabled, or no
 row, as for burn rate without payments); a null field inside it means "undefined".
 """
