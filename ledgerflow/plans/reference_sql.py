@@ -975,6 +975,59 @@ LEFT JOIN computed c ON c.client_id = l.client_id
 LEFT JOIN alert_counts a ON a.client_id = l.client_id
 """
 
+def _key_hash(*pairs: tuple[str, str]) -> str:
+    """SHA-256 of the compact JSON object of (key, SQL value) pairs, as the jobs derive ids."""
+    body = " || ',' || ".join(f"'\"{k}\":' || to_json({v})" for k, v in pairs)
+    return f"sha256('{{' || {body} || '}}')"
+
+
+APPEND_ALERTS = f"""WITH {COMMON},{_METRIC_CTES},{_cooldown_ctes()}
+SELECT alert_id, client_id, detector_code, severity, status, created_at, resolved_at, pipeline_run_id FROM alerts
+UNION ALL
+SELECT {_key_hash(("c", "client_id"), ("d", "detector_code"), ("r", f"'{RUN_ID}'"))} AS alert_id,
+  client_id, detector_code, severity, 'open', {NOW}, NULL, '{RUN_ID}'
+FROM survivors
+WHERE {_key_hash(("c", "client_id"), ("d", "detector_code"), ("r", f"'{RUN_ID}'"))}
+  NOT IN (SELECT alert_id FROM alerts)
+"""
+
+STORE_INSIGHTS = f"""WITH {COMMON},{_METRIC_CTES},{_GRADED},
+incoming AS (
+  SELECT client_id, metric_code, category, severity, {AS_OF} AS period_end FROM graded WHERE severity IS NOT NULL
+)
+SELECT
+  CASE WHEN s.insight_id IS NOT NULL THEN s.insight_id
+       ELSE {_key_hash(("c", "n.client_id"), ("m", "n.metric_code"), ("p", "strftime(n.period_end, '%Y-%m-%d')"))}
+  END AS insight_id,
+  coalesce(s.client_id, n.client_id) AS client_id, coalesce(s.metric_code, n.metric_code) AS metric_code,
+  CASE WHEN s.insight_id IS NOT NULL THEN s.category ELSE n.category END AS category,
+  CASE WHEN n.client_id IS NOT NULL THEN n.severity ELSE s.severity END AS severity,
+  coalesce(s.period_end, n.period_end) AS period_end,
+  CASE WHEN s.insight_id IS NOT NULL THEN s.created_at ELSE {NOW} END AS created_at,
+  CASE WHEN n.client_id IS NOT NULL THEN {NOW} + INTERVAL 30 DAY ELSE s.expires_at END AS expires_at,
+  CASE WHEN n.client_id IS NOT NULL THEN false ELSE s.is_read END AS is_read,
+  CASE WHEN s.insight_id IS NOT NULL THEN s.read_at END AS read_at
+FROM insights s FULL OUTER JOIN incoming n
+  ON n.client_id = s.client_id AND n.metric_code = s.metric_code AND n.period_end = s.period_end
+"""
+
+SUPERSEDE_RECOMMENDATIONS = f"""WITH {COMMON},{_METRIC_CTES},{_cooldown_ctes()},{_PRODUCT_RULES},
+issued AS (
+  SELECT client_id, product AS product_type, amount_paise, confidence,
+    {_key_hash(("c", "client_id"), ("p", "product"), ("r", f"'{RUN_ID}'"))} AS reco_id
+  FROM sized
+)
+SELECT r.reco_id, r.client_id, r.product_type, r.recommended_amount_paise, r.confidence,
+  CASE WHEN r.status = 'active' AND i.reco_id IS NOT NULL AND r.reco_id <> i.reco_id THEN 'expired'
+       ELSE r.status END AS status,
+  r.valid_until, r.created_at
+FROM loan_recommendations r
+LEFT JOIN issued i ON i.client_id = r.client_id AND i.product_type = r.product_type
+UNION ALL
+SELECT reco_id, client_id, product_type, amount_paise, confidence, 'active', ({AS_OF} + INTERVAL 30 DAY)::DATE, {NOW}
+FROM issued WHERE reco_id NOT IN (SELECT reco_id FROM loan_recommendations)
+"""
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
