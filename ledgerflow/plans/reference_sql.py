@@ -1028,6 +1028,20 @@ SELECT reco_id, client_id, product_type, amount_paise, confidence, 'active', ({A
 FROM issued WHERE reco_id NOT IN (SELECT reco_id FROM loan_recommendations)
 """
 
+RECOMMEND_LOANS = _lending(f"""
+, failures AS (
+  SELECT client_id, product, coalesce(list(rule_code ORDER BY position) FILTER (WHERE NOT passed), [])
+    AS failed_rules
+  FROM eligibility GROUP BY client_id, product
+)
+SELECT z.client_id, z.product, z.amount_paise, z.score, z.confidence, f.failed_rules,
+  CASE WHEN len(f.failed_rules) = 0
+       THEN printf('Meets every %s rule; score %s, %s confidence.', z.product, z.score::VARCHAR, z.confidence)
+       ELSE printf('Score %s (%s confidence) for %s; rules not met: %s.', z.score::VARCHAR, z.confidence,
+                   z.product, array_to_string(f.failed_rules, ', ')) END AS rationale,
+  ({AS_OF} + INTERVAL 30 DAY)::DATE AS valid_until
+FROM sized z JOIN failures f ON f.client_id = z.client_id AND f.product = z.product""")
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
