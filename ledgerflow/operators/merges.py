@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow import policy
 from ledgerflow.params import RunParams
 from ledgerflow.plans import snapshot_ids
 
@@ -220,5 +219,3 @@ def merge_snapshots(stored: DataFrame, incoming: DataFrame, params: RunParams) -
         F.when(hit, F.lit(params.run_id)).otherwise(F.col("pipeline_run_id")).alias("pipeline_run_id"),
         "version")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n != "policy"]
