@@ -1042,6 +1042,81 @@ SELECT z.client_id, z.product, z.amount_paise, z.score, z.confidence, f.failed_r
   ({AS_OF} + INTERVAL 30 DAY)::DATE AS valid_until
 FROM sized z JOIN failures f ON f.client_id = z.client_id AND f.product = z.product""")
 
+def _fixed(x: str, digits: int) -> str:
+    """Text of ``x`` with ``digits`` decimals, half away from zero on its shortest decimal form."""
+    rounded = f"round(({x})::VARCHAR::DECIMAL(38, 10), {digits})"
+    return (f"CASE WHEN {rounded} = 0 THEN printf('%.{digits}f', 0.0) "
+            f"ELSE printf('%.{digits}f', {rounded}::DOUBLE) END")
+
+
+def _money(paise: str) -> str:
+    rupees = f"(({paise})::DOUBLE / 100.0)"
+    return (f"CASE WHEN {paise} IS NULL THEN NULL "
+            f"WHEN abs({rupees}) >= 1e7 THEN {_fixed(f'{rupees} / 1e7', 2)} || 'Cr' "
+            f"WHEN abs({rupees}) >= 1e5 THEN {_fixed(f'{rupees} / 1e5', 2)} || 'L' "
+            f"WHEN abs({rupees}) >= 1e3 THEN {_fixed(f'{rupees} / 1e3', 2)} || 'K' "
+            f"ELSE {_fixed(rupees, 0)} END")
+
+
+METRIC_REPORT = f"""WITH {COMMON},{_METRIC_CTES},
+long AS (
+  SELECT client_id, 'receivables.dso' AS metric_code, 'days' AS unit,
+    CASE WHEN sales > 0 THEN ar::DOUBLE * 180 / sales::DOUBLE END AS value
+  FROM terms WHERE list_contains(metrics_enabled, 'receivables.dso')
+  UNION ALL SELECT client_id, 'receivables.aging_buckets', 'inr_paise', NULL FROM terms
+    WHERE list_contains(metrics_enabled, 'receivables.aging_buckets')
+  UNION ALL SELECT c.client_id, 'receivables.concentration', 'percent',
+    CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 ELSE 0.0 END
+    FROM concentration c JOIN terms t ON t.client_id = c.client_id
+    WHERE c.kind = 'Sales' AND list_contains(t.metrics_enabled, 'receivables.concentration')
+  UNION ALL SELECT client_id, 'payables.dpo', 'days',
+    CASE WHEN purchases > 0 THEN ap::DOUBLE * 180 / purchases::DOUBLE END
+    FROM terms WHERE list_contains(metrics_enabled, 'payables.dpo')
+  UNION ALL SELECT client_id, 'payables.aging_buckets', 'inr_paise', NULL FROM terms
+    WHERE list_contains(metrics_enabled, 'payables.aging_buckets')
+  UNION ALL SELECT c.client_id, 'payables.concentration', 'percent',
+    CASE WHEN c.total_paise > 0 THEN c.top3_hundredths / 100 ELSE 0.0 END
+    FROM concentration c JOIN terms t ON t.client_id = c.client_id
+    WHERE c.kind = 'Purchase' AND list_contains(t.metrics_enabled, 'payables.concentration')
+  UNION ALL SELECT client_id, 'cash_flow.net_operating', 'inr_paise', (inflows - outflows)::DOUBLE FROM terms
+    WHERE list_contains(metrics_enabled, 'cash_flow.net_operating')
+  UNION ALL SELECT t.client_id, 'cash_flow.burn_rate', 'days',
+    CASE WHEN b.rate > 0 THEN b.cash::DOUBLE / (b.rate / 30) END
+    FROM terms t JOIN burn b ON b.client_id = t.client_id
+    WHERE list_contains(t.metrics_enabled, 'cash_flow.burn_rate')
+  UNION ALL SELECT client_id, 'working_capital.current_ratio', 'ratio',
+    CASE WHEN cl > 0 THEN round_even(ca::DOUBLE / cl::DOUBLE * 10000, 0) / 10000 END FROM terms
+    WHERE list_contains(metrics_enabled, 'working_capital.current_ratio')
+  UNION ALL SELECT client_id, 'working_capital.net_working_capital', 'inr_paise', (ca - cl)::DOUBLE FROM terms
+    WHERE list_contains(metrics_enabled, 'working_capital.net_working_capital')
+  UNION ALL SELECT r.client_id, 'revenue.monthly_trend', 'inr_paise', r.total_paise::DOUBLE
+    FROM trend r JOIN terms t ON t.client_id = r.client_id
+    WHERE list_contains(t.metrics_enabled, 'revenue.monthly_trend')
+  UNION ALL SELECT g.client_id, 'revenue.mom_growth', 'percent',
+    CASE WHEN len(g.growth_series) > 0 THEN g.growth_series[-1].growth_pct END
+    FROM growth g JOIN terms t ON t.client_id = g.client_id
+    WHERE list_contains(t.metrics_enabled, 'revenue.mom_growth')
+  UNION ALL SELECT c.client_id, 'ccc.cash_conversion_cycle', 'days', {_r2("c.ccc")}
+    FROM cycle_value c JOIN terms t ON t.client_id = c.client_id
+    WHERE list_contains(t.metrics_enabled, 'ccc.cash_conversion_cycle')
+  UNION ALL SELECT client_id, 'inventory.dio', 'days',
+    CASE WHEN purchases > 0 THEN round_even(stock::DOUBLE * 180 / purchases::DOUBLE * 100, 0) / 100 END
+    FROM terms WHERE list_contains(metrics_enabled, 'inventory.dio')
+  UNION ALL SELECT client_id, 'inventory.stock_turnover', 'ratio',
+    CASE WHEN stock > 0 THEN round_even(purchases::DOUBLE / stock::DOUBLE * 10000, 0) / 10000 END
+    FROM terms WHERE list_contains(metrics_enabled, 'inventory.stock_turnover')
+)
+SELECT client_id, metric_code, unit,
+  CASE WHEN unit = 'inr_paise' AND value IS NOT NULL THEN {_money("trunc(value)::BIGINT")} END AS money_text,
+  CASE WHEN value IS NULL THEN 'N/A'
+       WHEN unit = 'days' THEN {_fixed("value", 0)}
+       WHEN unit = 'percent' THEN {_fixed("value", 1)} || '%'
+       WHEN unit = 'ratio' THEN {_fixed("value", 2)}
+       WHEN unit = 'inr_paise' THEN {_money("trunc(value)::BIGINT")}
+       ELSE {_fixed("value", 2)} END AS formatted_value
+FROM long
+"""
+
 LIST_ALERTS = """
 SELECT client_id, alert_id, detector_code, severity, status, created_at, rank::INTEGER AS rank,
   least(total_all, 100)::BIGINT AS total
