@@ -73,8 +73,8 @@ def portfolio(spark: SparkSession, root: str, as_of=None, now=None, run_id: str
               force: bool = False) -> Portfolio:
     """The portfolio of a book folder for the given run parameters, reused while the books are unchanged."""
     params = run_params(as_of, now, run_id, force)
-    key = (id(spark), spark.sparkContext.applicationId, root, params.now, params.as_of, params.run_id,
-           params.force, books_fingerprint(spark, root))
+    key = (id(spark), spark.sparkContext.applicationId, spark.conf.get("spark.sql.session.timeZone"), root,
+           params.now, params.as_of, params.run_id, params.force, books_fingerprint(spark, root))
     found = _RECENT.pop(key, None)
     if found is None:
         found = Portfolio.load(spark, root, params)

@@ -43,3 +43,19 @@ def test_partition_count_does_not_change_results(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_session_time_zone_does_not_change_results(spark, data_dir):
+    from ledgerflow.plans import analytics, books as jobs
+    folder = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((spark_rows(jobs.advance_watermarks(spark, folder)),
+                            spark_rows(analytics.apply_cooldown(spark, folder)),
+                            spark_rows(analytics.receivables_aging(spark, folder))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
