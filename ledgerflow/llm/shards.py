@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import scratch_path
 
+# Where buckets begin is broadcast up to this many (24 bytes each), and joined by a shuffle beyond.
+MAX_BROADCAST_BUCKETS = 1_000_000
+
 
 def shard_of(key: Column, shards: int) -> Column:
     """The shard from 0 to ``shards - 1`` with the largest hash of ``key``; all null keys share one."""
@@ -49,5 +52,7 @@ def write_shards(records: DataFrame, key: str, size: Column, shards: int = 8, se
     starts = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", (F.sum("count").over(Window.partitionBy("shard").orderBy("bucket"))
                                           - F.col("count")).alias("start")))
+    if shards * buckets <= MAX_BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     return (written.join(starts, ["shard", "bucket"])
             .select("row", "shard", (F.col("start") + F.col("place")).alias("slot")))
