@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import without_cycle_search
+from ledgerflow.llm.common import slices, without_cycle_search
 
 # The split pattern published with the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,7 +69,7 @@ class MergeTransducer:
                 node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.token_at[node] = rank
         self.edges: dict[tuple[int, int], list[int] | None] = {}
-        self.seams: dict[tuple[int, int], bool] = {}
+        self.seams: dict[int, bool] = {}
         self.states: dict[tuple, State] = {}
         self.clear()
 
@@ -112,7 +113,7 @@ class MergeTransducer:
                 continue
             if ended is None and child in tokens:
                 token = tokens[child]
-                follows = seams.get((last, token))
+                follows = seams.get(last << 20 | token)
                 if self.may_follow(last, token) if follows is None else follows:
                     ended = (token, (*pending, token), 0)
             if child in inner:
@@ -127,10 +128,10 @@ class MergeTransducer:
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether no merge joins bytes across the seam between two neighbouring tokens."""
-        if len(self.seams) > 1_000_000:
+        if len(self.seams) > 400_000:
             self.seams.clear()
         found = self.edge(token, 0) is not None if before < 0 else self.seam_holds(before, token)
-        self.seams[before, token] = found
+        self.seams[before << 20 | token] = found
         return found
 
     def seam_holds(self, before: int, token: int) -> bool:
@@ -172,36 +173,52 @@ class MergeTransducer:
 
 
 class EncodedPieces(dict):
-    """Token ids (as int32 bytes) by piece of text; forgets all when ``limit`` pieces are held."""
+    """Token ids (as int32 bytes) by piece of text.
 
-    def __init__(self, transducer: MergeTransducer, limit: int = 300_000):
+    At ``limit`` pieces the held ones become the older generation and the one before is dropped,
+    so frequent pieces stay.
+    """
+
+    def __init__(self, transducer: MergeTransducer, limit: int = 100_000):
         super().__init__()
         self.transducer = transducer
         self.limit = limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = np.array(self.transducer.encode(piece.encode()), dtype=np.int32).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+        self[piece] = ids
         return ids
 
 
+def encode_texts(batches: Iterator[pa.Array], kept: dict, pattern: str) -> Iterator[pa.Array]:
+    """Token ids of text batches. ``kept`` holds the ``ranks``, and from the first call on the states built so far."""
+    if "pieces" not in kept:
+        kept["pieces"] = EncodedPieces(MergeTransducer(kept["ranks"]))
+    pieces, split = kept["pieces"], regex.compile(pattern).findall
+    for batch in slices(without_cycle_search(batches)):
+        ids = [b"".join(map(pieces.__getitem__, split(text))) if text else b"" for text in batch.to_pylist()]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     """A column function from text to its token ids (``array<int>``).
 
     Every match of ``pattern`` is encoded separately, without special tokens. A null or
-    empty text has no tokens. The vocabulary (about a megabyte) is broadcast.
+    empty text has no tokens. The vocabulary (about a megabyte) is broadcast; a worker keeps
+    its copy between tasks, and with it the transducer's states.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast({"ranks": ranks})
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
-        pieces = EncodedPieces(MergeTransducer(shared.value))
-        for batch in without_cycle_search(batches):
-            ids = [b"".join(map(pieces.__getitem__, split(text))) if text else b"" for text in batch.to_pylist()]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+        yield from encode_texts(batches, shared.value, pattern)
 
     return encode
 
@@ -217,21 +234,42 @@ def decode_stream(tokens: dict[int, bytes], ids: list[int], step: int = 65_536)
     yield state.decode(b"", final=True)
 
 
+def decode_ids(batch: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    """The texts of a batch of token id lists, null for null."""
+    ends, ids = batch.offsets.to_pylist(), batch.values.to_numpy()
+    return pa.array([None if missing else "".join(decode_stream(tokens, ids[a:b].tolist()))
+                     for a, b, missing in zip(ends, ends[1:], batch.is_null().to_pylist(), strict=False)], pa.string())
+
+
 def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     """A column function from token ids to their text; null for null."""
     shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ends, ids = batch.offsets.to_pylist(), batch.values.to_numpy()
-            missing = batch.is_null().to_pylist()
-            yield pa.array([None if gone else "".join(decode_stream(shared.value, ids[a:b].tolist()))
-                            for a, b, gone in zip(ends, ends[1:], missing, strict=False)], pa.string())
+        for batch in slices(batches):
+            yield decode_ids(batch, shared.value)
 
     return decode
 
 
+def codec(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """A column function from text to ``struct<ids, decoded>``: its token ids and the text they decode to.
+
+    As ``encoder`` and ``decoder`` one after the other, without sending the ids between workers.
+    """
+    shared = spark.sparkContext.broadcast({"ranks": ranks})
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kept = shared.value
+        for ids in encode_texts(batches, kept, pattern):
+            texts = decode_ids(ids, kept["pieces"].transducer.tokens)
+            yield pa.StructArray.from_arrays([ids, texts], names=["ids", "decoded"])
+
+    return both
+
+
 def ids_text(ids: Column) -> Column:
     """Token ids as decimal text joined by commas."""
     return F.concat_ws(",", ids.cast("array<string>"))

@@ -54,3 +54,10 @@ def without_cycle_search(batches: Iterator) -> Iterator:
         yield from batches
     finally:
         gc.enable()
+
+
+def slices(batches: Iterator[pa.Array], rows: int = 1_000) -> Iterator[pa.Array]:
+    """The values of ``batches`` in portions of at most ``rows``, so that few Python objects live at a time."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)

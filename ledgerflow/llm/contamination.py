@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found with an FM-index of every shard.
 
-A shard is one Arrow batch of documents. Its words become a sequence of symbols, one for each
+A shard is a run of up to 4,000 documents of one partition. Its words become a sequence of symbols, one for each
 word that the benchmark uses; every other word can only end a match and becomes a separator,
 as do the ends of documents. The shard's FM-index (wavelet-matrix ranks over the
 Burrows-Wheeler transform, sampled suffix positions) answers all benchmark windows at once by
@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import byte_values
+from ledgerflow.llm.common import byte_values, slices
 
 # Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32
                    for b in range(256))
 SAMPLE_EVERY = 8
+SHARD_ROWS = 4_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -201,7 +202,7 @@ def contamination(benchmark: DataFrame, width: int = 13, block_rows: int = 100_0
     @F.arrow_udf(kind)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held = [benchmark_windows(blocks[0].value, width)] if len(blocks) == 1 else []
-        for batch in batches:
+        for batch in slices(batches, SHARD_ROWS):
             texts = byte_values(batch)
             hit, items, counts = None, {}, np.zeros(0, dtype=np.int64)
             for windows in held or (benchmark_windows(block.value, width) for block in blocks):

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import slices
+
 # Spellings that count as the same word.
 SAME_WORD = {"licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
              "organisation": "organization", "organisations": "organizations", "merchantibility": "merchantability",
@@ -81,7 +83,7 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENSES
     @F.arrow_udf("array<struct<entire: boolean, digest: binary>>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("entire", pa.bool_()), ("digest", pa.binary())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for value in batch.to_pylist():
                 lines = canonical_lines(value or "")

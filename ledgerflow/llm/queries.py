@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.bpe import decoder, encoder, ids_text, read_ranks
+from ledgerflow.llm.bpe import codec, ids_text, read_ranks
 from ledgerflow.llm.common import stored
 from ledgerflow.llm.contamination import contamination
 from ledgerflow.llm.exact_dedup import copies
@@ -51,9 +51,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token count and digests of every document's token ids and of the text they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
-    encode, decode = encoder(spark, ranks), decoder(spark, ranks)
-    return (documents(spark, folder).select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", "ids", decode("ids").alias("decoded"))
+    return (documents(spark, folder).select("doc_id", codec(spark, ranks)("text").alias("both")).select("doc_id", "both.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids_text(F.col("ids")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 

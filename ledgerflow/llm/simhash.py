@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import byte_values, numbered, stored
+from ledgerflow.llm.common import byte_values, numbered, slices, stored
 from ledgerflow.llm.components import components
 
 BITS = 64
@@ -161,7 +161,7 @@ def near_groups(docs: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFra
 
     @F.arrow_udf("long")
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array(np.array([fingerprint(text, shingle) for text in byte_values(batch)],
                                     dtype=np.uint64).view(np.int64))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.bpe import SPLIT_PATTERN
-from ledgerflow.llm.common import without_cycle_search
+from ledgerflow.llm.common import slices, without_cycle_search
 
 
 def byte_letters() -> dict[int, str]:
@@ -96,7 +96,7 @@ def token_counter(spark: SparkSession, tokenizer_json: str):
             parts = special.split(text)
             return len(parts) - 1 + sum(sum(map(counts.__getitem__, split(part))) for part in parts)
 
-        for batch in without_cycle_search(batches):
+        for batch in slices(without_cycle_search(batches)):
             yield pa.array(np.array([tokens(text) if text else 0 for text in batch.to_pylist()], dtype=np.int64))
 
     return count

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import stored, without_cycle_search
+from ledgerflow.llm.common import slices, stored, without_cycle_search
 
 SIGNS = ".,;:!?\"'()[]{}<>|*_-"
 
@@ -39,8 +39,9 @@ class TokenField:
     scale: tuple[float, float]  # slope and offset from a document's evidence to its log odds
 
 
-def forward_backward(odds: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tag-1 probability of every token, and of every tag pair of neighbours (n x 2 x 2).
+def forward_backward(odds: np.ndarray, starts: np.ndarray, moves: np.ndarray,
+                     with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Tag-1 probability of every token and, if asked for, of every tag pair of neighbours (n x 2 x 2).
 
     ``odds`` holds each token's log weight for tag 1 over tag 0 and ``starts`` marks the first
     tokens of documents. The chain is cut into about sqrt(n) blocks of equal length. A first
@@ -81,9 +82,12 @@ def forward_backward(odds: np.ndarray, starts: np.ndarray, moves: np.ndarray) ->
     ahead = messages(range(width), range(blocks), True)
     behind = messages(range(width - 1, -1, -1), range(blocks - 1, -1, -1), False)
     single = ahead * behind
+    marginal = (single[:, 1] / single.sum(axis=1))[:n]
+    if not with_pairs:
+        return marginal, None
     before = np.vstack([[0.5, 0.5], ahead[:-1]])
     pairs = before[:, :, None] * matrix.reshape(-1, 2, 2) * behind[:, None, :]
-    return (single[:, 1] / single.sum(axis=1))[:n], (pairs / pairs.sum(axis=(1, 2), keepdims=True))[:n]
+    return marginal, (pairs / pairs.sum(axis=(1, 2), keepdims=True))[:n]
 
 
 def train_field(texts: list[str], toxic: np.ndarray, marked: dict[str, float], rounds: int = 30) -> TokenField:
@@ -117,7 +121,7 @@ def train_field(texts: list[str], toxic: np.ndarray, marked: dict[str, float], r
     steps, previous = np.full(len(theta), 0.5), np.zeros(len(theta))
     for _ in range(rounds):
         odds = np.bincount(at, theta[found], minlength=total) + theta[-5]
-        marginal, pairs = forward_backward(odds, first, theta[-4:].reshape(2, 2))
+        marginal, pairs = forward_backward(odds, first, theta[-4:].reshape(2, 2), with_pairs=True)
         gap = truth - marginal
         gradient = np.concatenate([np.bincount(found, gap[at], minlength=len(index)), [gap.sum()],
                                    (moved - pairs[1:][inside].sum(axis=0)).ravel()]) - 0.1 * theta
@@ -131,7 +135,7 @@ def train_field(texts: list[str], toxic: np.ndarray, marked: dict[str, float], r
 class TokenOdds(dict):
     """Log odds of tokens under a field; forgets all when ``limit`` tokens are held."""
 
-    def __init__(self, field: TokenField, limit: int = 400_000):
+    def __init__(self, field: TokenField, limit: int = 300_000):
         super().__init__()
         self.field, self.limit = field, limit
 
@@ -143,7 +147,7 @@ class TokenOdds(dict):
         return odds
 
 
-def tagged(texts: list[str], odds: TokenOdds, limit: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tagged(texts: list[str], odds: TokenOdds, limit: int = 250_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Marginals of all tokens of ``texts`` with the documents' ends, in runs of about ``limit`` tokens."""
     parts, size = [], 0
     for i, text in enumerate(texts):
@@ -178,7 +182,7 @@ def calibrate(field: TokenField, texts: list[str], toxic: np.ndarray) -> TokenFi
     return TokenField(field.weights, field.bias, field.moves, (float(beta[0]), float(beta[1])))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_texts: int = 1_500,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_texts: int = 1_000,
                  max_features: int = 20_000) -> TokenField:
     """Fit the field to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
@@ -235,7 +239,7 @@ def toxicity(spark: SparkSession, field: TokenField, threshold: float = 0.5):
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         odds = TokenOdds(TokenField(*shared.value))
         slope, offset = odds.field.scale
-        for batch in without_cycle_search(batches):
+        for batch in slices(without_cycle_search(batches)):
             texts = [text or "" for text in batch.to_pylist()]
             scores, spans, done = [np.zeros(0)], [], 0
             for marginals, ends in tagged(texts, odds):

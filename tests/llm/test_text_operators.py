@@ -40,6 +40,8 @@ def test_bpe_encodes_as_the_library_and_decodes_back(spark):
     encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
     rows = (texts_frame(spark, texts).select("doc_id", encode("text").alias("ids"))
             .select("doc_id", "ids", decode("ids").alias("back")).collect())
+    both = texts_frame(spark, texts).select("doc_id", bpe.codec(spark, ranks)("text").alias("both")).select("doc_id", "both.*").collect()
+    assert sorted(map(tuple, both)) == sorted(map(tuple, rows))
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
