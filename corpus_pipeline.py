@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.bpe import decoder, encoder, read_ranks
+from ledgerflow.llm.bpe import codec, read_ranks
 from ledgerflow.llm.common import stored
 from ledgerflow.llm.contamination import contamination
 from ledgerflow.llm.exact_dedup import without_copies
@@ -45,10 +45,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken", None))
-    encode, decode = encoder(spark, ranks), decoder(spark, ranks)
-    return (docs.select("doc_id", "text", encode("text").alias("token_ids"))
-            .select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                    (decode("token_ids") == F.coalesce("text", F.lit(""))).alias("decodes_back")))
+    return (docs.select("doc_id", "text", codec(spark, ranks)("text").alias("both"))
+            .select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"), F.col("both.ids").alias("token_ids"),
+                    (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back")))
 
 
 STAGES = [
