@@ -129,18 +129,19 @@ def daily_party_totals(voucher_rows: DataFrame) -> DataFrame:
     starts from (period terms, aging, party totals, monthly totals, party activity), so the
     book is read and its money text parsed once per plan. A null party counts as ``''``.
     ``total_paise`` and ``voucher_count`` cover readable amounts only (a blank amount counts
-    as 0); ``rejects`` counts unreadable ones. The date text is parsed after grouping,
+    as 0); ``rejects`` counts unreadable ones, and one more where the total exceeds a long. The date text is parsed after grouping,
     once per group instead of once per row.
     """
     rows = with_paise(voucher_rows.where(F.col("known"))
                       .select("client_id", "voucher_type", "party", "date", "amount"),
                       "amount", "amount_paise", "rejected")
     readable = ~F.col("rejected")
+    total = F.try_sum(F.when(readable, F.coalesce("amount_paise", F.lit(0).cast("long"))))
+    overflow = total.isNull() & (F.count(F.when(readable, F.lit(1))) > 0)
     totals = (rows.groupBy("client_id", "voucher_type", F.coalesce("party", F.lit("")).alias("party"), "date")
-              .agg(F.coalesce(F.sum(F.when(readable, F.coalesce("amount_paise", F.lit(0).cast("long")))),
-                              F.lit(0).cast("long")).alias("total_paise"),
+              .agg(F.coalesce(total, F.lit(0).cast("long")).alias("total_paise"),
                    F.count(F.when(readable, F.lit(1))).alias("voucher_count"),
-                   F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejects")))
+                   (F.count(F.when(F.col("rejected"), F.lit(1))) + overflow.cast("long")).alias("rejects")))
     return with_book_date(totals, "date", "voucher_date")
 
 
@@ -191,7 +192,7 @@ def _by_party(daily: DataFrame, voucher_type: str, first: str, last: str) -> Dat
     return (daily.where((F.col("voucher_type") == voucher_type) & (F.col("party") != "")
                         & (F.col("voucher_count") > 0))
             .groupBy("client_id", "party")
-            .agg(F.sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count"),
+            .agg(F.try_sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count"),
                  F.min("date").alias(first), F.max("date").alias(last)))
 
 
@@ -209,4 +210,4 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
     """Totals and counts per client, voucher type and calendar month with rows."""
     return (daily.where(F.col("voucher_date").isNotNull() & (F.col("voucher_count") > 0))
             .groupBy("client_id", "voucher_type", month_text(F.col("voucher_date")).alias("month"))
-            .agg(F.sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count")))
+            .agg(F.try_sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count")))

@@ -220,33 +220,33 @@ def candidates(metrics: DataFrame, extra=()) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def recent_alerts(alerts: DataFrame, params: RunParams, widest_extra: int = 0) -> DataFrame:
-    """Latest stored alert time per client and detector inside the widest cooldown window.
+def recent_alerts(alerts: DataFrame, params: RunParams, shipped_only: bool = True) -> DataFrame:
+    """Latest stored alert time per client and detector.
 
     Alerts of the current run are ignored so that a replayed run finds the same survivors.
-    The time filter is a literal and reaches the Parquet scan.
+    With the shipped detectors only, alerts older than the widest cooldown are left out by a
+    literal filter that reaches the Parquet scan. A caller's detector sets its cooldown in
+    each candidate, so then the alerts of any age are read.
     """
-    widest = max([c for _, _, c, _ in policy.DETECTOR_PARAMS.values()] + [widest_extra])
-    since = params.now_utc - dt.timedelta(days=widest)
-    return (alerts.where((F.col("created_at") >= F.lit(since)) & F.col("client_id").isNotNull()
+    since = params.now_utc - dt.timedelta(days=max(c for _, _, c, _ in policy.DETECTOR_PARAMS.values()))
+    in_window = F.col("created_at") >= F.lit(since) if shipped_only else F.col("created_at").isNotNull()
+    return (alerts.where(in_window & F.col("client_id").isNotNull()
                          & ~F.col("pipeline_run_id").eqNullSafe(params.run_id))
             .groupBy("client_id", "detector_code").agg(F.max("created_at").alias("last_created_at"))
             .groupBy("client_id").agg(F.map_from_entries(F.collect_list(
                 F.struct("detector_code", "last_created_at"))).alias("last_alerts")))
 
 
-def with_alerts(metrics: DataFrame, alerts: DataFrame, params: RunParams, extra=(),
-                extra_cooldown_days: int = 0) -> DataFrame:
+def with_alerts(metrics: DataFrame, alerts: DataFrame, params: RunParams, extra=()) -> DataFrame:
     """Add ``alerts``, the candidates that survive cooldown, and ``alert_count``.
 
     A candidate is dropped when the client had an alert of the same detector at or after
     ``now - cooldown_days``, whatever its status or severity; a cooldown of 0 or less
-    never drops. ``extra`` are the caller's own detectors (see ``candidates``), whose
-    longest cooldown is ``extra_cooldown_days``.
+    never drops. ``extra`` are the caller's own detectors (see ``candidates``).
     """
     now = F.lit(params.now_utc)
     joined = metrics.withColumn("_candidates", candidates(metrics, extra)).join(
-        recent_alerts(alerts, params, extra_cooldown_days), "client_id", "left")
+        recent_alerts(alerts, params, shipped_only=not extra), "client_id", "left")
 
     def survives(c: Column) -> Column:
         last = F.try_element_at(F.col("last_alerts"), c["detector_code"])

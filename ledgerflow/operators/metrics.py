@@ -38,6 +38,9 @@ METRIC_COLUMNS = {
 
 BUCKETS = ("b0_30", "b31_60", "b61_90", "b91_180", "b180_plus")
 TOP_PARTIES = 10
+# A client whose absolute amounts add up to more than this (in paise) is failed: below it no sum or
+# difference of its amounts exceeds a long, whatever their signs.
+MAX_TURNOVER_PAISE = 9.0e18
 
 
 def _zero() -> Column:
@@ -46,7 +49,18 @@ def _zero() -> Column:
 
 def _sum_if(cond: Column, amount: Column | None = None) -> Column:
     amount = F.col("total_paise") if amount is None else amount
-    return F.coalesce(F.sum(F.when(cond, amount)), _zero())
+    return F.coalesce(F.try_sum(F.when(cond, amount)), _zero())
+
+
+def _too_large(amount: Column) -> Column:
+    return F.coalesce(F.sum(F.abs(amount.cast("double"))) > MAX_TURNOVER_PAISE, F.lit(False))
+
+
+def _zero_if_too_large(terms: DataFrame, rejects: str) -> DataFrame:
+    """Count ``too_large`` as a reject and clear the client's sums, so that later arithmetic holds."""
+    sums = [c for c in terms.columns if c not in ("client_id", rejects, "too_large")]
+    return terms.select("client_id", F.when(F.col("too_large"), 1).otherwise(F.col(rejects)).alias(rejects),
+                        *(F.when(F.col("too_large"), _zero()).otherwise(F.col(c)).alias(c) for c in sums))
 
 
 def _bucket_sums(prefix: str, cond: Column, age: Column) -> list[Column]:
@@ -79,7 +93,8 @@ def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
     month_index = F.year(day) * 12 + F.month(day) - 1 - F.lit(start_month)
     payment_in_period = in_period & (vtype == "Payment")
     amount = F.col("total_paise")
-    return (daily.groupBy("client_id").agg(
+    return _zero_if_too_large(daily.groupBy("client_id").agg(
+        _too_large(amount).alias("too_large"),
         (F.sum("rejects") > 0).cast("int").alias("voucher_rejects"),
         _sum_if(in_period & (vtype == "Sales"), amount).alias("sales"),
         _sum_if(in_period & (vtype == "Purchase"), amount).alias("purchases"),
@@ -89,23 +104,25 @@ def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
                    _zero()).alias("payment_month_mask"),
         *_bucket_sums("ra", day.isNotNull() & readable & (vtype == "Sales"), age),
         *_bucket_sums("pa", day.isNotNull() & readable & (vtype == "Purchase"), age),
-    ))
+    ), "voucher_rejects")
 
 
 def ledger_terms(classified: DataFrame) -> DataFrame:
     """Per-client balance sums: receivables, payables, cash, stock, current assets and liabilities."""
     cat = F.col("standard_category")
     bal = F.coalesce(F.col("closing_balance_paise"), _zero())
+    size = F.when(bal < 0, F.try_subtract(_zero(), bal)).otherwise(bal)
     stock_name = F.lower(F.col("name")).contains("stock") | F.lower(F.col("name")).contains("inventory")
-    return classified.groupBy("client_id").agg(
+    return _zero_if_too_large(classified.groupBy("client_id").agg(
+        _too_large(bal).alias("too_large"),
         F.max(F.col("balance_rejected").cast("int")).alias("ledger_rejects"),
         _sum_if(cat == "sundry_debtors", bal).alias("ar"),
-        _sum_if(cat == "sundry_creditors", F.abs(bal)).alias("ap"),
+        _sum_if(cat == "sundry_creditors", size).alias("ap"),
         _sum_if(cat.isin("cash", "bank"), bal).alias("cash"),
         _sum_if((cat == "current_asset") & stock_name, bal).alias("stock"),
         _sum_if(cat.isin("cash", "bank", "sundry_debtors", "current_asset", "loans_advances"), bal).alias("ca"),
-        _sum_if(cat.isin("sundry_creditors", "current_liability", "duties_taxes"), F.abs(bal)).alias("cl"),
-    )
+        _sum_if(cat.isin("sundry_creditors", "current_liability", "duties_taxes"), size).alias("cl"),
+    ), "ledger_rejects")
 
 
 def concentration_terms(by_party: DataFrame, prefix: str) -> DataFrame:
@@ -119,7 +136,7 @@ def concentration_terms(by_party: DataFrame, prefix: str) -> DataFrame:
     top = (by_party.select("client_id", "party", "total_paise", "voucher_count",
                            F.row_number().over(rank_window).alias("rank"))
            .where(F.col("rank") <= TOP_PARTIES))
-    totals = by_party.groupBy("client_id").agg(F.sum("total_paise").alias("all_paise"))
+    totals = by_party.groupBy("client_id").agg(F.try_sum("total_paise").alias("all_paise"))
     listed = top.groupBy("client_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "party", "total_paise", "voucher_count"))).alias("ranked"))
     joined = totals.join(listed, "client_id", "left")
@@ -197,7 +214,7 @@ def _growth_series(months: Column) -> Column:
     series = F.transform(idx, lambda i: F.struct(
         F.element_at(months, i)["month"].alias("month"),
         F.when(F.element_at(months, i - 1)["total_paise"] > 0, round_even(
-            (F.element_at(months, i)["total_paise"] - F.element_at(months, i - 1)["total_paise"]).cast("double")
+            F.try_subtract(F.element_at(months, i)["total_paise"], F.element_at(months, i - 1)["total_paise"]).cast("double")
             * F.lit(100.0) / F.element_at(months, i - 1)["total_paise"].cast("double"), 2)).alias("growth_pct"),
         F.element_at(months, i)["total_paise"].alias("current_paise"),
         F.element_at(months, i - 1)["total_paise"].alias("previous_paise")))
@@ -224,7 +241,7 @@ def metric_structs(params: RunParams) -> dict[str, Column]:
     start_month = F.lit(params.period_start.strftime("%Y-%m"))
     end_month = F.lit(params.as_of.strftime("%Y-%m"))
     trend_months = F.filter("sales_months", lambda m: (m["month"] >= start_month) & (m["month"] <= end_month))
-    trend_total = F.aggregate(trend_months, _zero(), lambda acc, m: acc + m["total_paise"])
+    trend_total = F.aggregate(trend_months, _zero(), lambda acc, m: F.try_add(acc, m["total_paise"]))
     growth = _growth_series(F.col("sales_months"))
     return {
         "receivables.dso": F.struct(dso.alias("value"), ar.alias("ar_paise"), sales.alias("sales_paise")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import detectors as D
 from ledgerflow.operators import insights as I
 from ledgerflow.operators import merges as W
-from ledgerflow.plans.context import portfolio, write_new
+from ledgerflow.plans.context import new_location, portfolio, write_new
 
 # metrics
 
@@ -105,14 +105,12 @@ def store_metric_snapshots(spark: SparkSession, root: str, as_of=None, now=None,
                            out_dir: str | None = None) -> DataFrame:
     """The next metric snapshot history after upserting this run's metrics.
 
-    With ``out_dir`` the whole next table (value_json included) is written there, a new
-    location, and the written table is returned.
+    The whole next table (value_json included) is written to ``out_dir``, a new location, by
+    default under the session's work folder, and the written table is returned.
     """
     p = portfolio(spark, root, as_of=as_of, now=now, run_id=run_id)
     snapshots = W.merge_snapshots(p.books.metric_snapshots, p.compute_metrics, p.params)
-    if out_dir:
-        snapshots = write_new(snapshots, out_dir)
-    return snapshots.select(*SNAPSHOT_OUTPUT)
+    return write_new(snapshots, out_dir or new_location(spark, "metric-snapshots")).select(*SNAPSHOT_OUTPUT)
 
 
 def metric_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import books as B
 from ledgerflow.operators import settings as S
-from ledgerflow.plans.context import portfolio, write_new
+from ledgerflow.plans.context import new_location, portfolio, write_new
 from ledgerflow.sources import changes
 from ledgerflow.sources import tenancy
 
@@ -44,14 +44,14 @@ def changed_clients(spark: SparkSession, root: str) -> DataFrame:
 def advance_watermarks(spark: SparkSession, root: str, now=None, out_dir: str | None = None) -> DataFrame:
     """The whole next watermark table after a refresh at ``now``.
 
-    With ``out_dir`` the table is written there (a new location; an existing one is an
-    error) and read back. Within a refresh, ``refresh_portfolio`` writes it after every
+    The table is written to ``out_dir`` (a new location; an existing one is an error), by
+    default a new folder under the session's work folder, and read back. Within a refresh, ``refresh_portfolio`` writes it after every
     result table, so a failed run leaves the previous watermarks in force.
     """
     p = portfolio(spark, root, now=now)
     counts = changes.new_rows(p.books, p.tenants)
     marks = changes.advance_watermarks(p.books.sync_watermarks, counts, p.params)
-    return write_new(marks, out_dir) if out_dir else marks
+    return write_new(marks, out_dir or new_location(spark, "watermarks"))
 
 
 def client_settings(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import OrderedDict
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.params import DEFAULT_NOW, RunParams
 from ledgerflow.plans.portfolio import Portfolio
-from ledgerflow.schemas import SOURCE_SCHEMAS
-from ledgerflow.sources.tables import table_path
+from ledgerflow.session import work_dir
 
 
 def as_date(value) -> dt.date | None:
@@ -44,44 +43,19 @@ def run_params(as_of=None, now=None, run_id: str | None = None, force: bool = Fa
     return RunParams(now=clock, as_of=day, run_id=run_id, force=force)
 
 
-# Recently built portfolios, newest last. A portfolio holds lazy DataFrames and the
-# checkpoints of its settings, tenant bridge and daily voucher totals; reports asked of
-# the same books and parameters reuse them instead of checkpointing again.
-_RECENT: "OrderedDict[tuple, Portfolio]" = OrderedDict()
-_RECENT_LIMIT = 4
-
-
-def books_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """Modification time and length of every source table of a book folder.
+def portfolio(spark: SparkSession, root: str, as_of=None, now=None, run_id: str | None = None,
+              force: bool = False) -> Portfolio:
+    """A new portfolio of a book folder as it is now, for the given run parameters.
 
-    A table rewritten, or a file added to a table folder, changes the fingerprint, so a
-    remembered portfolio is never used for books that changed.
+    A caller who asks for several results of the same books can keep the portfolio and read
+    them from its properties; its settings and daily totals are then computed once.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marks = []
-    for name in sorted(SOURCE_SCHEMAS):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            status = fs.getFileStatus(path)
-            marks.append((name, status.getModificationTime(), status.getLen()))
-    return tuple(marks)
+    return Portfolio.load(spark, root, run_params(as_of, now, run_id, force))
 
 
-def portfolio(spark: SparkSession, root: str, as_of=None, now=None, run_id: str | None = None,
-              force: bool = False) -> Portfolio:
-    """The portfolio of a book folder for the given run parameters, reused while the books are unchanged."""
-    params = run_params(as_of, now, run_id, force)
-    key = (id(spark), spark.sparkContext.applicationId, spark.conf.get("spark.sql.session.timeZone"), root,
-           params.now, params.as_of, params.run_id, params.force, books_fingerprint(spark, root))
-    found = _RECENT.pop(key, None)
-    if found is None:
-        found = Portfolio.load(spark, root, params)
-    _RECENT[key] = found
-    while len(_RECENT) > _RECENT_LIMIT:
-        _RECENT.popitem(last=False)
-    return found
+def new_location(spark: SparkSession, job: str) -> str:
+    """A path for a job's result table that nothing uses yet, under the session's work folder."""
+    return work_dir(spark, job, uuid.uuid4().hex)
 
 
 def write_new(df: DataFrame, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from ledgerflow.plans.portfolio import Portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS, STATE_SCHEMAS
 from ledgerflow.session import work_dir
 from ledgerflow.sources import changes
-from ledgerflow.sources.tables import Books
+from ledgerflow.sources.tables import Books, table_path
 
 # Stored result tables a refresh rewrites, in the order they are written.
 RESULT_TABLES = ("metric_snapshots", "alerts", "insights", "loan_recommendations", "classified_ledgers",
@@ -54,9 +54,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def state_books(spark: SparkSession, root: str, state_dir: str | None) -> Books:
     """The source books of ``root`` with the stored result tables of ``state_dir`` when given."""
     books = Books(spark, root)
-    if not state_dir:
-        return books
     frames = {}
+    if not state_dir:
+        if path_exists(spark, table_path(root, "pipeline_runs")):
+            frames["pipeline_runs"] = spark.read.schema(PIPELINE_RUNS).parquet(table_path(root, "pipeline_runs"))
+        return books.with_tables(**frames)
     for table in RESULT_TABLES:
         path = join_path(state_dir, table)
         schema = STATE_SCHEMAS.get(table) or SOURCE_SCHEMAS.get(table)
@@ -106,6 +108,12 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     wide = write_new(p.metrics, join_path(out_dir, "_client_metrics"))
     alerted = write_new(D.with_alerts(wide.where(~F.col("failed")), books.alerts, params),
                      join_path(out_dir, "_client_alerts"))
+    # The money text that failed a client; the books are read again only if there is such a client.
+    failed = wide.where("failed").select("client_id")
+    rejects = B.amount_rejects(p.voucher_rows, p.ledger_rows).join(failed, "client_id", "left_semi")
+    paths["amount_rejects"] = join_path(out_dir, "amount_rejects")
+    (_empty(books.spark, rejects.schema) if failed.isEmpty() else rejects).write.parquet(paths["amount_rejects"])
+
     failures = (full.resolved.select("client_id", "known")
                 .join(wide.select("client_id", "failed_layer"), "client_id", "left")
                 .select("client_id", F.when(~F.col("known"), F.lit(0)).otherwise(F.col("failed_layer"))

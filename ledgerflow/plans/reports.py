@@ -10,8 +10,9 @@ from ledgerflow.operators import audit as A
 from ledgerflow.operators import loans as L
 from ledgerflow.operators import reports as R
 from ledgerflow.plans.context import as_date, portfolio
+from ledgerflow.schemas import PIPELINE_RUNS
 from ledgerflow.sources import changes
-from ledgerflow.sources.tables import Books
+from ledgerflow.sources.tables import Books, table_path
 
 
 def latest_metrics(spark: SparkSession, root: str, recent: int = 50) -> DataFrame:
@@ -67,13 +68,13 @@ def run_audit(spark: SparkSession, root: str, as_of=None, now=None, run_id=None,
     return audit.select(*A.RUN_COLUMNS)
 
 
-def recent_runs(spark: SparkSession, root: str, runs: DataFrame | None = None, as_of=None, now=None,
-                run_id=None) -> DataFrame:
-    """Each client's 20 newest runs among ``runs`` (default: the audit of a refresh at ``now``)."""
+def recent_runs(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """Each client's 20 newest runs among ``runs`` (default: the stored run history of the books).
+
+    Running, failed and skipped runs count; of runs that started together the larger run id is first.
+    """
     if runs is None:
-        p = portfolio(spark, root, as_of=as_of, now=now, run_id=run_id)
-        counts = changes.new_rows(p.books, p.tenants)
-        runs = A.run_audit(p.failures, counts, p.compute_metrics, p.alerted, p.params)
+        runs = spark.read.schema(PIPELINE_RUNS).parquet(table_path(root, "pipeline_runs"))
     return R.recent_runs(runs)
 
 

@@ -72,7 +72,7 @@ SOURCE_SCHEMAS = {
         " received_at timestamp"),
 }
 
-# Result table of the refresh audit; the books carry no earlier runs.
+# Audit rows of refreshes: stored history in the books, and a result table of each refresh.
 PIPELINE_RUNS = _schema(
     "run_id string, client_id string, started_at timestamp, finished_at timestamp, status string,"
     " layer_reached int, error_message string, vouchers_pulled long, metrics_computed long,"

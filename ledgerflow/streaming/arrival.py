@@ -59,24 +59,25 @@ def refresh_on_arrival(spark: SparkSession, root: str, out_dir: str | None = Non
     ``landing`` is a folder receiving new voucher files; without it the vouchers table of
     ``root`` itself is streamed. Book history is the table of ``root`` plus every landed
     file. ``processing_time`` runs continuously at that interval; by default the stream
-    processes what is there and stops. Returns the audit rows of every refresh so far.
+    processes what is there and stops. After ``timeout_s`` seconds the stream is stopped; the next
+    call takes up what it left. Returns the audit rows of every refresh so far.
     """
     out = out_dir or work_dir(spark, "arrival", uuid.uuid4().hex[:12])
     commits = join_path(out, "commits")
     params = run_params(as_of, now)
-    base = state_books(spark, root, None)
-    if landing:
-        landed = spark.read.schema(SOURCE_SCHEMAS["vouchers"]).parquet(landing)
-        base = base.with_tables(vouchers=base.vouchers.unionByName(landed))
-    tenants = client_tenants(base.client_profiles, base.sync_records)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         done = _last_commit(spark, commits)
         if done is not None and done[0] >= batch_id:
             return
-        touched = batch.select("tenant_id").distinct().join(tenants, "tenant_id").select("client_id").distinct()
+        # Files are listed here, for each batch, so that its own rows and all before are in the books.
         previous = _last_commit(spark, commits, before=batch_id)
-        books = state_books(spark, root, previous[1] if previous else None).with_tables(vouchers=base.vouchers)
+        books = state_books(spark, root, previous[1] if previous else None)
+        if landing:
+            landed = spark.read.schema(SOURCE_SCHEMAS["vouchers"]).parquet(landing)
+            books = books.with_tables(vouchers=books.vouchers.unionByName(landed))
+        tenants = client_tenants(books.client_profiles, books.sync_records)
+        touched = batch.select("tenant_id").distinct().join(tenants, "tenant_id").select("client_id").distinct()
         state = join_path(out, "batches", f"{batch_id:010d}-{uuid.uuid4().hex[:8]}")
         batch_params = run_params(params.as_of, params.now, f"{run_prefix}-{batch_id}", force=True)
         refresh(books, batch_params, state, clients=touched)
@@ -86,8 +87,12 @@ def refresh_on_arrival(spark: SparkSession, root: str, out_dir: str | None = Non
               .option("checkpointLocation", join_path(out, "checkpoint")))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
-    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    try:
+        query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    finally:
+        query.stop()
     last = _last_commit(spark, commits)
     if last is None:
         return spark.createDataFrame([], PIPELINE_RUNS)
-    return spark.read.schema(PIPELINE_RUNS).parquet(join_path(last[1], "pipeline_runs"))
+    runs = spark.read.schema(PIPELINE_RUNS).parquet(join_path(last[1], "pipeline_runs"))
+    return runs.where(F.col("run_id").startswith(f"{run_prefix}-"))

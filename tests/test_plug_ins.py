@@ -33,7 +33,22 @@ def test_extra_metric_and_detector(spark, seed):
     extra = long.where(F.col("metric_code") == "revenue.gross_sales").collect()
     assert len(extra) == 1 and extra[0]["value_numeric"] == 215_000_000.0
     assert extra[0]["period_end"] == dt.date(2025, 6, 30)
-    alerted = D.with_alerts(p.healthy_metrics, p.books.alerts, p.params, extra=[_no_receipts],
-                            extra_cooldown_days=3)
+    alerted = D.with_alerts(p.healthy_metrics, p.books.alerts, p.params, extra=[_no_receipts])
     codes = {r["detector_code"] for r in D.detect_alerts(alerted).collect()}
     assert codes == {"aging_deterioration", "concentration_risk", "collections_lag"}
+
+
+def test_extra_detector_keeps_its_own_cooldown(spark, seed):
+    p = portfolio(spark, seed, as_of=AS_OF, now=NOW)
+    alerted_at = p.params.now_utc - dt.timedelta(days=20)
+    stored = spark.createDataFrame(
+        [(f"a-{r['client_id']}", r["client_id"], "collections_lag", "earlier-run", alerted_at)
+         for r in p.healthy_metrics.select("client_id").collect()],
+        "alert_id string, client_id string, detector_code string, pipeline_run_id string, created_at timestamp")
+
+    def lag(days):
+        return lambda wide: _no_receipts(wide).withField("cooldown_days", F.lit(days))
+
+    for days, silent in ((30, True), (19, False)):
+        found = D.detect_alerts(D.with_alerts(p.healthy_metrics, stored, p.params, extra=[lag(days)])).collect()
+        assert ("collections_lag" not in {r["detector_code"] for r in found}) == silent

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import write_books
+from ledgerflow.plans import analytics, books as book_jobs, reports
 from ledgerflow.plans.refresh import refresh_portfolio
-from ledgerflow.schemas import SOURCE_SCHEMAS
+from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS
 from ledgerflow.streaming.arrival import refresh_on_arrival
 
 T0 = dt.datetime(2026, 12, 1)
@@ -65,6 +67,8 @@ def test_bad_clients_fail_alone_and_replay_skips(spark, books, tmp_path):
     assert (audit["unknown"]["status"], audit["unknown"]["layer_reached"]) == ("failed", 0)
     snapshots = spark.read.parquet(os.path.join(first_dir, "metric_snapshots"))
     assert {r[0] for r in snapshots.select("client_id").distinct().collect()} == {"good"}
+    rejects = spark.read.parquet(os.path.join(first_dir, "amount_rejects")).collect()
+    assert [tuple(r) for r in rejects] == [("bad", "vouchers", 5, "amount", "1.2.3")]
     marks = spark.read.parquet(os.path.join(first_dir, "sync_watermarks"))
     moved = {(r["client_id"], r["entity_type"]): r["last_synced_id"] for r in marks.collect()}
     assert moved[("good", "voucher")] == 4
@@ -107,3 +111,71 @@ def test_streaming_refreshes_touched_clients_and_restarts_cleanly(spark, books,
     assert again.count() == runs.count()
     commits = spark.read.parquet(os.path.join(out, "commits"))
     assert commits.count() == 1
+
+
+def test_rows_that_land_later_are_in_the_next_batch(spark, books, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "stream")
+
+    def land(i, amount):
+        row = _voucher(i, "t-good", "Sales", "2026-12-20", "Gamma", amount)
+        spark.createDataFrame([row], SOURCE_SCHEMAS["vouchers"]).write.parquet(os.path.join(landing, f"part{i}"))
+
+    def sales():
+        state = max(spark.read.parquet(os.path.join(out, "commits")).collect())["state_dir"]
+        marks = spark.read.parquet(os.path.join(state, "sync_watermarks")).where("client_id = 'good' AND entity_type = 'voucher'")
+        value = (spark.read.parquet(os.path.join(state, "metric_snapshots")).where("metric_code = 'revenue.monthly_trend'")
+                 .select("value_numeric").first()[0])
+        return value, marks.first()["last_synced_id"]
+
+    land(8, "7000")
+    refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW)
+    assert sales() == (15_700_000.0, 8)
+    land(9, "700")
+    refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW,
+                       processing_time="1 second", timeout_s=60)
+    assert sales() == (15_770_000.0, 9)
+    assert not spark.streams.active
+
+
+def test_a_file_added_to_a_partitioned_table_counts_at_once(spark, books, tmp_path):
+    folder = str(tmp_path / "books")
+    shutil.copytree(books, folder, ignore=shutil.ignore_patterns("vouchers.parquet"))
+    table = os.path.join(folder, "vouchers.parquet")
+    (spark.read.parquet(os.path.join(books, "vouchers.parquet")).withColumn("batch", F.col("id") % 2)
+     .write.partitionBy("batch").parquet(table))
+
+    def sales():
+        return {r["client_id"]: r["sales_paise"] for r in analytics.receivables_dso(spark, folder).collect()}["good"]
+
+    assert sales() == 15_000_000
+    row = _voucher(20, "t-good", "Sales", "2026-12-20", "Gamma", "900")
+    spark.createDataFrame([row], SOURCE_SCHEMAS["vouchers"]).write.mode("append").parquet(os.path.join(table, "batch=1"))
+    assert sales() == 15_090_000
+
+
+def test_overflowing_sums_fail_only_their_client(spark, tmp_path):
+    folder = _books(spark, str(tmp_path / "books"))
+    huge = "90000000000000000"  # paise near the largest long
+    rows = [_voucher(30 + i, "t-bad", "Sales", date, "Huge", huge) for i, date in enumerate(["2026-12-01", "2026-12-01", "2026-11-01"])]
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["vouchers"]).write.mode("append").parquet(os.path.join(folder, "vouchers.parquet"))
+    ledgers = [(40 + i, "t-unknown", "co", f"h{i}", "Cash", "Cash-in-Hand", None, "0", huge, T0) for i in range(3)]
+    spark.createDataFrame(ledgers, SOURCE_SCHEMAS["ledgers"]).write.mode("append").parquet(os.path.join(folder, "ledgers.parquet"))
+    audit = {r["client_id"]: r["status"] for r in refresh_portfolio(spark, folder, out_dir=str(tmp_path / "run"), now=NOW).collect()}
+    assert audit == {"good": "success", "bad": "failed", "unknown": "failed"}
+    assert [r["client_id"] for r in analytics.receivables_dso(spark, folder).collect()] == ["good"]
+
+
+def test_promised_tables_are_written(spark, books):
+    marks = book_jobs.advance_watermarks(spark, books, now=NOW)
+    snapshots = analytics.store_metric_snapshots(spark, books, now=NOW)
+    assert marks.inputFiles() and marks.count() == 12
+    assert snapshots.inputFiles() and snapshots.count() == 15
+
+
+def test_recent_runs_read_the_stored_history(spark, books, tmp_path):
+    runs = [(f"r{i:02d}", "good", T0 + dt.timedelta(days=i // 2), None, "success", 7, None, 1, 1, 0) for i in range(25)]
+    spark.createDataFrame(runs + [("x", "bad", T0, None, "running", None, None, None, None, None)],
+                          PIPELINE_RUNS).write.parquet(str(tmp_path / "pipeline_runs.parquet"))
+    found = reports.recent_runs(spark, str(tmp_path)).collect()
+    assert sorted(r["run_id"] for r in found if r["client_id"] == "good") == [f"r{i:02d}" for i in range(5, 25)]
+    assert [r["run_id"] for r in found if r["client_id"] == "bad"] == ["x"]
