@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from array import array
 from collections.abc import Iterator
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import slices, without_cycle_search
 
-# The split pattern published with the rank files: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern published with the rank files: contractions (here grouped), letters, digits, other signs, white space.
+SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 60
 
@@ -55,7 +56,7 @@ class State(dict):
 class MergeTransducer:
     """Encode byte strings by the merges of ``ranks``; holds at most ``state_limit`` states."""
 
-    def __init__(self, ranks: dict[bytes, int], state_limit: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], state_limit: int = 320_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.state_limit = state_limit
@@ -179,7 +180,7 @@ class EncodedPieces(dict):
     so frequent pieces stay.
     """
 
-    def __init__(self, transducer: MergeTransducer, limit: int = 100_000):
+    def __init__(self, transducer: MergeTransducer, limit: int = 150_000):
         super().__init__()
         self.transducer = transducer
         self.limit = limit
@@ -199,6 +200,7 @@ class EncodedPieces(dict):
 def encode_texts(batches: Iterator[pa.Array], kept: dict, pattern: str) -> Iterator[pa.Array]:
     """Token ids of text batches. ``kept`` holds the ``ranks``, and from the first call on the states built so far."""
     if "pieces" not in kept:
+        gc.collect()  # states of an earlier job refer to each other and would stay
         kept["pieces"] = EncodedPieces(MergeTransducer(kept["ranks"]))
     pieces, split = kept["pieces"], regex.compile(pattern).findall
     for batch in slices(without_cycle_search(batches)):
@@ -223,10 +225,10 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_P
     return encode
 
 
-def decode_stream(tokens: dict[int, bytes], ids: list[int], step: int = 65_536) -> Iterator[str]:
+def decode_stream(tokens: dict[int, bytes] | list[bytes], ids: list[int], step: int = 65_536) -> Iterator[str]:
     """The text of ``ids`` in parts; a character that is split between parts waits for its last byte.
 
-    Bytes that are not UTF-8 become replacement characters, unknown ids raise KeyError.
+    Bytes that are not UTF-8 become replacement characters, unknown ids raise a LookupError.
     """
     state = codecs.getincrementaldecoder("utf-8")("replace")
     for at in range(0, len(ids), step):
@@ -234,7 +236,7 @@ def decode_stream(tokens: dict[int, bytes], ids: list[int], step: int = 65_536)
     yield state.decode(b"", final=True)
 
 
-def decode_ids(batch: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+def decode_ids(batch: pa.Array, tokens: dict[int, bytes] | list[bytes]) -> pa.Array:
     """The texts of a batch of token id lists, null for null."""
     ends, ids = batch.offsets.to_pylist(), batch.values.to_numpy()
     return pa.array([None if missing else "".join(decode_stream(tokens, ids[a:b].tolist()))
@@ -263,8 +265,11 @@ def codec(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kept = shared.value
+        by_id = [b""] * (max(kept["ranks"].values()) + 1)
+        for token, rank in kept["ranks"].items():
+            by_id[rank] = token
         for ids in encode_texts(batches, kept, pattern):
-            texts = decode_ids(ids, kept["pieces"].transducer.tokens)
+            texts = decode_ids(ids, by_id)
             yield pa.StructArray.from_arrays([ids, texts], names=["ids", "decoded"])
 
     return both

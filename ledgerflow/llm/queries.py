@@ -50,8 +50,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token count and digests of every document's token ids and of the text they decode to."""
-    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
-    return (documents(spark, folder).select("doc_id", codec(spark, ranks)("text").alias("both")).select("doc_id", "both.*")
+    both = codec(spark, read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)))
+    return (documents(spark, folder).select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids_text(F.col("ids")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 
