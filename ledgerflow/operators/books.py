@@ -76,11 +76,11 @@ def mart_vouchers(parsed: DataFrame) -> DataFrame:
                     F.coalesce("narration", F.lit("")).alias("narration"), "company_guid"))
 
 
-def classify_ledgers(ledger_rows: DataFrame) -> DataFrame:
+def classify_ledgers(ledger_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Standard category, bank and cash flags and paise balances of every ledger row.
 
     ``ledger_rows`` are attached rows of known clients carrying ``category_map``
-    (``with_category_maps``).
+    (``with_category_maps``); ``keep`` names columns of theirs to pass on.
 
     The category is the first that applies: the lower-cased ledger type in the client's
     category map, the lower-cased parent group there, a name containing "cash" but not
@@ -103,7 +103,7 @@ def classify_ledgers(ledger_rows: DataFrame) -> DataFrame:
                     category.alias("standard_category"),
                     "opening_balance_paise", "closing_balance_paise",
                     (F.col("_open_bad") | F.col("_close_bad")).alias("balance_rejected"),
-                    F.col("received_at"))
+                    F.col("received_at"), *keep)
             .withColumns({"is_bank_account": F.col("standard_category") == "bank",
                           "is_cash_account": F.col("standard_category") == "cash"}))
 
@@ -129,8 +129,9 @@ def daily_party_totals(voucher_rows: DataFrame) -> DataFrame:
     starts from (period terms, aging, party totals, monthly totals, party activity), so the
     book is read and its money text parsed once per plan. A null party counts as ``''``.
     ``total_paise`` and ``voucher_count`` cover readable amounts only (a blank amount counts
-    as 0); ``rejects`` counts unreadable ones, and one more where the total exceeds a long. The date text is parsed after grouping,
-    once per group instead of once per row.
+    as 0); ``rejects`` counts unreadable ones, and one more where the total exceeds a long;
+    ``row_count`` counts all rows. The date text is parsed after grouping, once per group
+    instead of once per row.
     """
     rows = with_paise(voucher_rows.where(F.col("known"))
                       .select("client_id", "voucher_type", "party", "date", "amount"),
@@ -141,7 +142,8 @@ def daily_party_totals(voucher_rows: DataFrame) -> DataFrame:
     totals = (rows.groupBy("client_id", "voucher_type", F.coalesce("party", F.lit("")).alias("party"), "date")
               .agg(F.coalesce(total, F.lit(0).cast("long")).alias("total_paise"),
                    F.count(F.when(readable, F.lit(1))).alias("voucher_count"),
-                   (F.count(F.when(F.col("rejected"), F.lit(1))) + overflow.cast("long")).alias("rejects")))
+                   (F.count(F.when(F.col("rejected"), F.lit(1))) + overflow.cast("long")).alias("rejects"),
+                   F.count(F.lit(1)).alias("row_count")))
     return with_book_date(totals, "date", "voucher_date")
 
 

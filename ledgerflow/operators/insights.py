@@ -59,6 +59,27 @@ def metric_report(long_metrics: DataFrame) -> DataFrame:
                                formatted(value, F.col("unit")).alias("formatted_value"))
 
 
+# Money figures of the metric details that are shown as text.
+DETAIL_AMOUNTS = {
+    "cash_flow.burn_rate": ("cash_on_hand_paise", "monthly_burn_paise"),
+    "cash_flow.net_operating": ("net_cf_paise",),
+    "working_capital.net_working_capital": ("nwc_paise", "current_assets_paise", "current_liabilities_paise"),
+    "working_capital.current_ratio": ("current_assets_paise", "current_liabilities_paise"),
+    "receivables.concentration": ("total_paise",),
+    "payables.concentration": ("total_paise",),
+    "revenue.monthly_trend": ("total_paise",),
+}
+
+
+def detail_amounts(metrics: DataFrame) -> DataFrame:
+    """One row per client, metric and money figure among its details, with its display text."""
+    figures = [F.when(F.col(METRIC_COLUMNS[code]).isNotNull(), F.struct(
+        F.lit(code).alias("metric_code"), F.lit(field).alias("field"), _figure(code, field).alias("paise")))
+        for code, fields in DETAIL_AMOUNTS.items() for field in fields]
+    rows = metrics.select("client_id", F.inline(F.array_compact(F.array(*figures))))
+    return rows.withColumn("money_text", money_text(F.col("paise")))
+
+
 _COMPARE = {"<": Column.__lt__, "<=": Column.__le__, ">": Column.__gt__, ">=": Column.__ge__}
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import policy
+from ledgerflow.functions.dates import month_text
 from ledgerflow.functions.numbers import round_even
 from ledgerflow.params import PERIOD_DAYS, RunParams
 
@@ -82,15 +83,13 @@ def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
     Computed from the daily party totals; a partial-then-final hash aggregate, so a very
     large client is pre-aggregated on every map task before the shuffle.
     """
-    as_of = F.lit(params.as_of)
-    start = F.lit(params.period_start)
+    as_of, start = params.last_day, params.first_day
     day = F.col("voucher_date")
     vtype = F.col("voucher_type")
     readable = F.col("voucher_count") > 0
     in_period = day.isNotNull() & (day >= start) & (day <= as_of) & readable
     age = F.datediff(as_of, day)
-    start_month = params.period_start.year * 12 + params.period_start.month - 1
-    month_index = F.year(day) * 12 + F.month(day) - 1 - F.lit(start_month)
+    month_index = (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
     payment_in_period = in_period & (vtype == "Payment")
     amount = F.col("total_paise")
     return _zero_if_too_large(daily.groupBy("client_id").agg(
@@ -238,8 +237,7 @@ def metric_structs(params: RunParams) -> dict[str, Column]:
     burn = F.col("outflows").cast("double") / pay_months.cast("double")
     runway = F.when(burn > 0, cash.cast("double") / (burn / F.lit(30.0)))
     ccc_raw = F.when(dso.isNotNull() & dpo.isNotNull(), dso + F.coalesce(dio_raw, F.lit(0.0)) - dpo)
-    start_month = F.lit(params.period_start.strftime("%Y-%m"))
-    end_month = F.lit(params.as_of.strftime("%Y-%m"))
+    start_month, end_month = month_text(params.first_day), month_text(params.last_day)
     trend_months = F.filter("sales_months", lambda m: (m["month"] >= start_month) & (m["month"] <= end_month))
     trend_total = F.aggregate(trend_months, _zero(), lambda acc, m: F.try_add(acc, m["total_paise"]))
     growth = _growth_series(F.col("sales_months"))
@@ -324,6 +322,6 @@ def compute_metrics(metrics: DataFrame, params: RunParams, extra=()) -> DataFram
     rows = metrics.select("client_id", F.inline(F.array_compact(F.array(*entries))))
     for plug_in in extra:
         rows = rows.unionByName(plug_in(metrics, params).select(*LONG_METRIC_COLUMNS))
-    return rows.select("client_id", "metric_code", F.lit(params.period_start).alias("period_start"),
-                       F.lit(params.as_of).alias("period_end"), F.col("value_numeric").cast("double"),
+    return rows.select("client_id", "metric_code", params.first_day.alias("period_start"),
+                       params.last_day.alias("period_end"), F.col("value_numeric").cast("double"),
                        "value_json", "unit", F.lit(1).alias("version"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The reporting clock used when a caller does not pass one: midnight UTC at the start of 2027.
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -41,6 +44,15 @@ class RunParams:
     def period_start(self) -> dt.date:
         return self.as_of - dt.timedelta(days=PERIOD_DAYS)
 
+    @property
+    def last_day(self) -> Column:
+        """The last day of the analysis period as a column."""
+        return F.lit(self.as_of)
+
+    @property
+    def first_day(self) -> Column:
+        return F.date_sub(self.last_day, PERIOD_DAYS)
+
     @property
     def now_utc(self) -> dt.datetime:
         """``now`` as an aware UTC datetime; Spark turns an aware datetime into the same

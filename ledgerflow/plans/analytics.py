@@ -8,93 +8,95 @@ several metrics in one plan scans the books once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import detectors as D
 from ledgerflow.operators import insights as I
 from ledgerflow.operators import merges as W
+from ledgerflow.operators import receivables
 from ledgerflow.plans.context import new_location, portfolio, write_new
 
 # metrics
 
 
-def receivables_dso(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def receivables_dso(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Days sales outstanding over the trailing 180 days."""
-    return portfolio(spark, root, as_of=as_of).metric("receivables.dso")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("receivables.dso")
 
 
-def receivables_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def receivables_aging(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Gross sales of all history by age bucket as of ``as_of``."""
-    return portfolio(spark, root, as_of=as_of).metric("receivables.aging_buckets")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("receivables.aging_buckets")
 
 
-def receivables_concentration(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def receivables_concentration(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Share of lifetime sales held by the largest customers."""
-    return portfolio(spark, root, as_of=as_of).metric("receivables.concentration")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("receivables.concentration")
 
 
-def payables_dpo(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def payables_dpo(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Days payables outstanding over the trailing 180 days."""
-    return portfolio(spark, root, as_of=as_of).metric("payables.dpo")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("payables.dpo")
 
 
-def payables_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def payables_aging(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Gross purchases of all history by age bucket as of ``as_of``."""
-    return portfolio(spark, root, as_of=as_of).metric("payables.aging_buckets")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("payables.aging_buckets")
 
 
-def payables_concentration(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def payables_concentration(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Share of lifetime purchases held by the largest suppliers."""
-    return portfolio(spark, root, as_of=as_of).metric("payables.concentration")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("payables.concentration")
 
 
-def net_operating_cash_flow(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def net_operating_cash_flow(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Receipts minus payments over the trailing 180 days."""
-    return portfolio(spark, root, as_of=as_of).metric("cash_flow.net_operating")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("cash_flow.net_operating")
 
 
-def burn_rate_runway(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def burn_rate_runway(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Monthly cash burn and days of runway; clients without payments in the period have no row."""
-    return portfolio(spark, root, as_of=as_of).metric("cash_flow.burn_rate")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("cash_flow.burn_rate")
 
 
-def current_ratio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def current_ratio(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Current assets over current liabilities."""
-    return portfolio(spark, root, as_of=as_of).metric("working_capital.current_ratio")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("working_capital.current_ratio")
 
 
-def net_working_capital(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def net_working_capital(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Current assets minus current liabilities in paise."""
-    return portfolio(spark, root, as_of=as_of).metric("working_capital.net_working_capital")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("working_capital.net_working_capital")
 
 
-def monthly_revenue_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Sales per whole calendar month touched by the trailing period."""
-    return portfolio(spark, root, as_of=as_of).metric("revenue.monthly_trend")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("revenue.monthly_trend")
 
 
-def mom_revenue_growth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def mom_revenue_growth(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Month-over-month sales growth series and its latest value."""
-    return portfolio(spark, root, as_of=as_of).metric("revenue.mom_growth")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("revenue.mom_growth")
 
 
-def cash_conversion_cycle(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def cash_conversion_cycle(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """DSO plus DIO minus DPO, with its rounded components."""
-    return portfolio(spark, root, as_of=as_of).metric("ccc.cash_conversion_cycle")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("ccc.cash_conversion_cycle")
 
 
-def inventory_dio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def inventory_dio(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Days inventory outstanding."""
-    return portfolio(spark, root, as_of=as_of).metric("inventory.dio")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("inventory.dio")
 
 
-def stock_turnover(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def stock_turnover(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Purchases over closing stock, not annualised."""
-    return portfolio(spark, root, as_of=as_of).metric("inventory.stock_turnover")
+    return portfolio(spark, root, as_of=as_of, clients=clients).metric("inventory.stock_turnover")
 
 
-def compute_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def compute_metrics(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Every enabled metric of every healthy client in the long snapshot layout."""
-    return portfolio(spark, root, as_of=as_of).compute_metrics
+    return portfolio(spark, root, as_of=as_of, clients=clients).compute_metrics
 
 
 SNAPSHOT_OUTPUT = ["id", "client_id", "metric_code", "period_start", "period_end", "value_numeric", "unit",
@@ -113,46 +115,59 @@ def store_metric_snapshots(spark: SparkSession, root: str, as_of=None, now=None,
     return write_new(snapshots, out_dir or new_location(spark, "metric-snapshots")).select(*SNAPSHOT_OUTPUT)
 
 
-def metric_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def metric_report(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Display-ready text of every computed metric."""
-    return I.metric_report(portfolio(spark, root, as_of=as_of).compute_metrics)
+    return I.metric_report(portfolio(spark, root, as_of=as_of, clients=clients).compute_metrics)
+
+
+
+def metric_detail_amounts(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
+    """Display text of the money figures among the details of every computed metric."""
+    return I.detail_amounts(portfolio(spark, root, as_of=as_of, clients=clients).healthy_metrics)
+
+
+def open_receivables(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
+    """Invoices still unpaid once receipts have paid each customer's oldest sales, with their age."""
+    p = portfolio(spark, root, as_of=as_of, clients=clients)
+    healthy = p.wide.where(~F.col("failed")).select("client_id")
+    return receivables.open_receivables(p.mart_vouchers.join(healthy, "client_id", "left_semi"), p.params)
 
 
 # risk detectors
 
 
-def _detector(code: str, spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return D.detector_table(portfolio(spark, root, as_of=as_of).healthy_metrics, code)
+def _detector(code: str, spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
+    return D.detector_table(portfolio(spark, root, as_of=as_of, clients=clients).healthy_metrics, code)
 
 
-def liquidity_shortfall(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def liquidity_shortfall(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients whose cash runway is 30 days or less."""
-    return _detector("liquidity_shortfall", spark, root, as_of)
+    return _detector("liquidity_shortfall", spark, root, as_of, clients)
 
 
-def concentration_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def concentration_risk(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients whose three largest customers hold 60% or more of lifetime sales."""
-    return _detector("concentration_risk", spark, root, as_of)
+    return _detector("concentration_risk", spark, root, as_of, clients)
 
 
-def aging_deterioration(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def aging_deterioration(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients with 15% or more of gross sales older than 90 days."""
-    return _detector("aging_deterioration", spark, root, as_of)
+    return _detector("aging_deterioration", spark, root, as_of, clients)
 
 
-def payable_cliff(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def payable_cliff(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients whose cash does not cover purchases of the last 30 days."""
-    return _detector("payable_cliff", spark, root, as_of)
+    return _detector("payable_cliff", spark, root, as_of, clients)
 
 
-def sales_decline(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def sales_decline(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients whose recent month-over-month sales growth averages -10% or less."""
-    return _detector("sales_decline", spark, root, as_of)
+    return _detector("sales_decline", spark, root, as_of, clients)
 
 
-def ccc_stretch(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def ccc_stretch(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Clients with a cash conversion cycle of 60 days or more, with its main driver."""
-    return _detector("ccc_stretch", spark, root, as_of)
+    return _detector("ccc_stretch", spark, root, as_of, clients)
 
 
 def apply_cooldown(spark: SparkSession, root: str, as_of=None, now=None, run_id=None) -> DataFrame:
@@ -178,14 +193,14 @@ def append_alerts(spark: SparkSession, root: str, as_of=None, now=None, run_id=N
 # insights
 
 
-def grade_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def grade_metrics(spark: SparkSession, root: str, as_of=None, clients=None) -> DataFrame:
     """Insight severity of each graded metric per client."""
-    return I.grade_metrics(portfolio(spark, root, as_of=as_of).healthy_metrics)
+    return I.grade_metrics(portfolio(spark, root, as_of=as_of, clients=clients).healthy_metrics)
 
 
-def render_insights(spark: SparkSession, root: str, as_of=None, language: str = "en") -> DataFrame:
+def render_insights(spark: SparkSession, root: str, as_of=None, language: str = "en", clients=None) -> DataFrame:
     """Plain-language insight messages for every graded metric."""
-    p = portfolio(spark, root, as_of=as_of)
+    p = portfolio(spark, root, as_of=as_of, clients=clients)
     return I.render_insights(p.healthy_metrics, p.params, language)
 
 

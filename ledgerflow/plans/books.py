@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import books as B
 from ledgerflow.operators import settings as S
+from ledgerflow.operators import group_tree, party_names
 from ledgerflow.plans.context import new_location, portfolio, write_new
 from ledgerflow.sources import changes
 from ledgerflow.sources import tenancy
@@ -134,3 +135,14 @@ def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals and counts per client and voucher type."""
     return portfolio(spark, root).monthly_summary
 
+
+def match_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Trading partner names grouped where they spell the same partner, per client."""
+    return party_names.match_parties(portfolio(spark, root).daily)
+
+
+def classify_by_group_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Ledgers with the category of the nearest known group above them in the tenant's own tree."""
+    p = portfolio(spark, root)
+    return group_tree.classify_by_group_tree(*(
+        B.with_category_maps(p.attached(table), p.resolved, p.client_rows) for table in ("ledgers", "account_groups")))

@@ -43,14 +43,24 @@ def run_params(as_of=None, now=None, run_id: str | None = None, force: bool = Fa
     return RunParams(now=clock, as_of=day, run_id=run_id, force=force)
 
 
+def client_table(spark: SparkSession, clients) -> DataFrame:
+    """Client ids as a table, from a DataFrame with ``client_id`` or a list of ids."""
+    if isinstance(clients, DataFrame):
+        return clients
+    return spark.createDataFrame([(c,) for c in clients], "client_id string")
+
+
 def portfolio(spark: SparkSession, root: str, as_of=None, now=None, run_id: str | None = None,
-              force: bool = False) -> Portfolio:
+              force: bool = False, clients=None) -> Portfolio:
     """A new portfolio of a book folder as it is now, for the given run parameters.
 
+    ``clients`` (a list of ids or a DataFrame with ``client_id``) limits it to those clients.
+
     A caller who asks for several results of the same books can keep the portfolio and read
     them from its properties; its settings and daily totals are then computed once.
     """
-    return Portfolio.load(spark, root, run_params(as_of, now, run_id, force))
+    whole = Portfolio.load(spark, root, run_params(as_of, now, run_id, force))
+    return whole if clients is None else whole.only(client_table(spark, clients))
 
 
 def new_location(spark: SparkSession, job: str) -> str:

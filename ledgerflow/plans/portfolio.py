@@ -36,6 +36,10 @@ class Portfolio:
     def spark(self) -> SparkSession:
         return self.books.spark
 
+    def only(self, clients: DataFrame) -> "Portfolio":
+        """The same portfolio limited to ``clients``: other clients' books are not summed."""
+        return Portfolio(self.books.of_clients(clients), self.params)
+
     # settings
     @cached_property
     def resolved(self) -> DataFrame:
@@ -126,13 +130,16 @@ class Portfolio:
         return B.monthly_summary(self.daily)
 
     # metrics
+    @cached_property
+    def known_clients(self) -> DataFrame:
+        return self.resolved.where(F.col("known")).select(
+            "client_id", "vertical", "metrics_enabled", "detectors_enabled")
+
     @cached_property
     def wide(self) -> DataFrame:
         """Known clients with every per-client term; failed clients are flagged, not dropped."""
-        clients = self.resolved.where(F.col("known")).select(
-            "client_id", "vertical", "metrics_enabled", "detectors_enabled")
         return M.wide_inputs(
-            clients,
+            self.known_clients,
             M.voucher_terms(self.daily, self.params),
             M.ledger_terms(self.classified),
             M.concentration_terms(self.sales_by_party, "rc"),

@@ -28,7 +28,7 @@ from ledgerflow.operators import loans as L
 from ledgerflow.operators import merges as W
 from ledgerflow.operators.metrics import compute_metrics as _long_metrics
 from ledgerflow.params import RunParams
-from ledgerflow.plans.context import run_params, write_new
+from ledgerflow.plans.context import client_table, run_params, write_new
 from ledgerflow.plans.portfolio import Portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS, STATE_SCHEMAS
 from ledgerflow.session import work_dir
@@ -80,15 +80,6 @@ def _stored(books: Books, table: str) -> DataFrame:
     return _empty(books.spark, STATE_SCHEMAS[table])
 
 
-def _restricted(p: Portfolio, clients: DataFrame) -> Portfolio:
-    """The same portfolio limited to ``clients``: their profiles and upload sessions only."""
-    keep = clients.select("client_id").distinct()
-    books = p.books.with_tables(
-        client_profiles=p.books.client_profiles.join(keep, "client_id", "left_semi"),
-        sync_records=p.books.sync_records.join(keep, "client_id", "left_semi"))
-    return Portfolio(books, p.params)
-
-
 def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame | None = None) -> dict[str, str]:
     """Refresh the portfolio of ``books`` and write every next result table under ``out_dir``.
 
@@ -102,7 +93,7 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     if clients is not None:
         todo = todo.join(clients.select("client_id").distinct(), "client_id", "left_semi")
     todo = write_new(todo.select("client_id"), join_path(out_dir, "_clients"))
-    p = _restricted(full, todo)
+    p = full.only(todo)
 
     paths = {}
     wide = write_new(p.metrics, join_path(out_dir, "_client_metrics"))
@@ -171,8 +162,7 @@ def refresh_portfolio(spark: SparkSession, root: str, out_dir: str | None = None
     """
     params = run_params(as_of, now, run_id, force)
     target = out_dir or work_dir(spark, "refresh", f"{params.run_id}-{uuid.uuid4().hex[:12]}")
-    if clients is not None and not isinstance(clients, DataFrame):
-        clients = spark.createDataFrame([(c,) for c in clients], "client_id string")
-    paths = refresh(state_books(spark, root, state_dir), params, target, clients)
+    wanted = None if clients is None else client_table(spark, clients)
+    paths = refresh(state_books(spark, root, state_dir), params, target, wanted)
     runs = spark.read.schema(PIPELINE_RUNS).parquet(paths["pipeline_runs"])
     return runs.where(F.col("run_id") == params.run_id).select(*A.RUN_COLUMNS)

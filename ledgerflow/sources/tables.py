@@ -40,6 +40,13 @@ class Books:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def of_clients(self, clients: DataFrame) -> "Books":
+        """The same books with the profiles and upload sessions of ``clients`` alone."""
+        keep = clients.select("client_id").distinct()
+        return self.with_tables(
+            client_profiles=self.table("client_profiles").join(keep, "client_id", "left_semi"),
+            sync_records=self.table("sync_records").join(keep, "client_id", "left_semi"))
+
     def with_tables(self, **frames: DataFrame) -> "Books":
         """A copy whose named tables are replaced, for incremental and replayed runs."""
         merged = dict(self._frames)
