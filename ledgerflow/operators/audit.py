@@ -1,14 +1,15 @@
 """The refresh audit and the per-client scorecard.
 
-Both are left joins of small per-client aggregates onto the client list, so every client
-gets exactly one row whatever happened to its books.
+Both read one wide row per client. The audit joins it to the client list, so every client gets
+exactly one row whatever happened to its books.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.loans import best_offer
 from ledgerflow.operators.metrics import METRIC_COLUMNS
 from ledgerflow.params import RunParams
 
@@ -29,24 +30,26 @@ def _failure_message(layer: Column) -> Column:
     return expr
 
 
-def run_audit(failures: DataFrame, counts: DataFrame, long_metrics: DataFrame, alerted: DataFrame,
-              params: RunParams, refreshed: DataFrame | None = None) -> DataFrame:
+def run_audit(settings: DataFrame, outcomes: DataFrame, counts: DataFrame, params: RunParams,
+              refreshed: DataFrame | None = None) -> DataFrame:
     """One audit row per profile client for this run.
 
-    ``failures`` has every profile client with the stage at which it fails (null when it
-    does not); ``counts`` is the new-row count per client and entity type; ``refreshed``
-    lists the clients whose results are recomputed (default: those with new rows, or all
-    when the run is forced).
+    ``settings`` lists the profile clients; ``outcomes`` has the wide row of the known ones with
+    the stage at which they fail, their metrics and alerts; ``counts`` is the new-row count
+    per client and entity type; ``refreshed`` lists the clients whose results are recomputed
+    (default: those with new rows, or all when the run is forced).
     """
-    pulled = counts.where(F.col("entity_type") == "voucher").select("client_id", F.col("n").alias("_pulled"))
+    vouchers = F.when(F.col("entity_type") == "voucher", F.col("n"))
+    new = counts.groupBy("client_id").agg(F.sum("n").alias("_total"), F.sum(vouchers).alias("_pulled"))
+    computed = sum(F.col(column).isNotNull().cast("long") for column in METRIC_COLUMNS.values())
+    results = outcomes.select("client_id", F.col("failed_layer").alias("_layer"), computed.alias("_metrics"),
+                              F.col("alert_count").alias("_alerts"))
+    rows = settings.select("client_id", "known").join(new, "client_id", "left").join(results, "client_id", "left")
     if refreshed is None:
-        refreshed = counts.groupBy("client_id").agg(F.sum("n").alias("_total")).where(
-            F.lit(params.force) | (F.col("_total") > 0))
-    todo = refreshed.select("client_id").distinct().withColumn("_todo", F.lit(True))
-    computed = long_metrics.groupBy("client_id").agg(F.count(F.lit(1)).alias("_metrics"))
-    raised = alerted.select("client_id", F.col("alert_count").alias("_alerts"))
-    rows = (failures.join(pulled, "client_id", "left").join(todo, "client_id", "left")
-            .join(computed, "client_id", "left").join(raised, "client_id", "left"))
+        rows = rows.withColumn("_todo", F.lit(params.force) | (F.col("_total") > 0))
+    else:
+        rows = rows.join(refreshed.select("client_id").distinct().withColumn("_todo", F.lit(True)), "client_id", "left")
+    rows = rows.withColumn("failed_layer", F.when(~F.col("known"), F.lit(0)).otherwise(F.col("_layer")))
     layer = F.col("failed_layer")
     failed = layer.isNotNull()
     success = ~failed & F.coalesce(F.col("_todo"), F.lit(False))
@@ -63,24 +66,14 @@ def run_audit(failures: DataFrame, counts: DataFrame, long_metrics: DataFrame, a
         F.lit(params.now_utc).alias("finished_at"))
 
 
-SCORECARD_COLUMNS = ["client_id", "dso", "current_ratio", "nwc_paise", "runway_days", "ccc", "alert_count",
-                     "best_product", "best_amount_paise"]
-
-
-def client_scorecard(alerted: DataFrame, sized: DataFrame) -> DataFrame:
+def client_scorecard(offers: DataFrame) -> DataFrame:
     """Key metrics, alert count and the largest loan offer of every healthy client."""
-    best_order = Window.partitionBy("client_id").orderBy(F.col("amount_paise").desc(), F.col("product").asc())
-    best = (sized.withColumn("_n", F.row_number().over(best_order)).where(F.col("_n") == 1)
-            .select("client_id", F.col("product").alias("best_product"),
-                    F.col("amount_paise").alias("best_amount_paise")))
     m = {code: F.col(col) for code, col in METRIC_COLUMNS.items()}
-    return (alerted.select(
+    return offers.withColumn("_best", best_offer()).select(
         "client_id",
         m["receivables.dso"]["value"].alias("dso"),
         m["working_capital.current_ratio"]["value"].alias("current_ratio"),
         m["working_capital.net_working_capital"]["nwc_paise"].alias("nwc_paise"),
         m["cash_flow.burn_rate"]["runway_days"].alias("runway_days"),
         m["ccc.cash_conversion_cycle"]["value"].alias("ccc"),
-        F.col("alert_count"))
-        .join(best, "client_id", "left")
-        .select(*SCORECARD_COLUMNS))
+        "alert_count", F.col("_best.product").alias("best_product"), F.col("_best.amount_paise").alias("best_amount_paise"))

@@ -118,6 +118,14 @@ def _sized_rows(offers: DataFrame) -> DataFrame:
     return _scored_rows(offers).where(F.col("amount_paise").isNotNull())
 
 
+def best_offer() -> Column:
+    """The largest sized offer of a row (ties: first product name), as a struct, or null."""
+    sized = F.filter("offers", lambda o: (o["total_weight"] > 0) & (o["score"] >= Decimal("0.5"))
+                     & o["amount_paise"].isNotNull())
+    return F.array_min(F.transform(sized, lambda o: F.struct(
+        (-o["amount_paise"]).alias("order"), o["product"].alias("product"), o["amount_paise"].alias("amount_paise"))))
+
+
 def size_loans(offers: DataFrame) -> DataFrame:
     return _sized_rows(offers).select("client_id", "product", "score", "confidence", "amount_paise")
 

@@ -14,7 +14,8 @@ from ledgerflow.operators import detectors as D
 from ledgerflow.operators import insights as I
 from ledgerflow.operators import merges as W
 from ledgerflow.operators import receivables
-from ledgerflow.plans.context import new_location, portfolio, write_new
+from ledgerflow.plans.context import portfolio
+from ledgerflow.sources.tables import new_location, write_new
 
 # metrics
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import books as B
 from ledgerflow.operators import settings as S
 from ledgerflow.operators import group_tree, party_names
-from ledgerflow.plans.context import new_location, portfolio, write_new
+from ledgerflow.plans.context import portfolio
 from ledgerflow.sources import changes
-from ledgerflow.sources import tenancy
+from ledgerflow.sources.tables import new_location, write_new
 
 
 def client_tenants(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +24,7 @@ def client_tenants(spark: SparkSession, root: str) -> DataFrame:
 def client_books(spark: SparkSession, root: str, table: str = "vouchers") -> DataFrame:
     """Rows of a source table with their owning client; shared tenants give rows to each owner."""
     p = portfolio(spark, root)
-    rows = tenancy.attach_clients(p.books.table(table), p.tenants)
+    rows = p.attached(table).drop("known")
     if table == "vouchers":
         return rows.select("client_id", "id", "tenant_id", "voucher_guid", "voucher_type", "date", "party",
                            "amount", "received_at")
@@ -34,7 +34,7 @@ def client_books(spark: SparkSession, root: str, table: str = "vouchers") -> Dat
 def new_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per profile client and entity type: rows above the stored watermark and the largest such id."""
     p = portfolio(spark, root)
-    return changes.new_rows(p.books, p.tenants)
+    return changes.new_rows(p.books, p.tenants, p.bridge_rows)
 
 
 def changed_clients(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def advance_watermarks(spark: SparkSession, root: str, now=None, out_dir: str |
     result table, so a failed run leaves the previous watermarks in force.
     """
     p = portfolio(spark, root, now=now)
-    counts = changes.new_rows(p.books, p.tenants)
+    counts = changes.new_rows(p.books, p.tenants, p.bridge_rows)
     marks = changes.advance_watermarks(p.books.sync_watermarks, counts, p.params)
     return write_new(marks, out_dir or new_location(spark, "watermarks"))
 

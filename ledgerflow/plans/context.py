@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.params import DEFAULT_NOW, RunParams
 from ledgerflow.plans.portfolio import Portfolio
-from ledgerflow.session import work_dir
 
 
 def as_date(value) -> dt.date | None:
@@ -61,14 +59,3 @@ def portfolio(spark: SparkSession, root: str, as_of=None, now=None, run_id: str
     """
     whole = Portfolio.load(spark, root, run_params(as_of, now, run_id, force))
     return whole if clients is None else whole.only(client_table(spark, clients))
-
-
-def new_location(spark: SparkSession, job: str) -> str:
-    """A path for a job's result table that nothing uses yet, under the session's work folder."""
-    return work_dir(spark, job, uuid.uuid4().hex)
-
-
-def write_new(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a location that must not exist yet, and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

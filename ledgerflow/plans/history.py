@@ -18,9 +18,9 @@ from ledgerflow.operators import books as B
 from ledgerflow.operators import peers
 from ledgerflow.operators import trends
 from ledgerflow.params import RunParams
-from ledgerflow.plans.context import client_table, new_location, portfolio, write_new
+from ledgerflow.plans.context import client_table, portfolio
 from ledgerflow.plans.portfolio import Portfolio
-from ledgerflow.sources.tables import Books
+from ledgerflow.sources.tables import Books, new_location, write_new
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,8 @@ class PortfolioHistory(Portfolio):
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._at_month_ends(B.daily_party_totals(self._by_arrival(self.voucher_rows)).checkpoint())
+        arrived = B.daily_party_totals(self._by_arrival(self.voucher_rows))
+        return self._at_month_ends(write_new(arrived, new_location(self.spark, "arrival-totals")))
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerflow.operators import metrics as M
 from ledgerflow.operators import settings as S
 from ledgerflow.params import RunParams
 from ledgerflow.session import ensure_checkpoint_dir
-from ledgerflow.sources.tables import Books
+from ledgerflow.sources.tables import Books, new_location, write_new
 from ledgerflow.sources.tenancy import attach_clients, client_tenants
 
 
@@ -103,11 +103,11 @@ class Portfolio:
     def daily(self) -> DataFrame:
         """The one pass over the voucher rows that every voucher aggregate starts from.
 
-        Checkpointed to the session's checkpoint folder: period terms, aging, party and
-        month totals and party activity all read it, and without the cut each of them
-        would scan and parse the vouchers again.
+        Stored as Parquet in the session's work folder: period terms, aging, party and month
+        totals and party activity each read their own columns of it, instead of scanning and
+        parsing the vouchers again.
         """
-        return B.daily_party_totals(self.voucher_rows).checkpoint()
+        return write_new(B.daily_party_totals(self.voucher_rows), new_location(self.spark, "daily-totals"))
 
     @cached_property
     def party_activity(self) -> DataFrame:
@@ -176,10 +176,6 @@ class Portfolio:
         return L.with_offers(self.alerted, self.params)
 
     @cached_property
-    def failures(self) -> DataFrame:
-        """Every profile client with the stage at which its refresh fails, null when it does not."""
-        layer = (F.when(~F.col("known"), F.lit(0))
-                 .when(F.col("failed_layer").isNotNull(), F.col("failed_layer")))
-        known = self.wide.select("client_id", "failed_layer")
-        return (self.resolved.select("client_id", "known").join(known, "client_id", "left")
-                .select("client_id", layer.cast("int").alias("failed_layer")))
+    def outcomes(self) -> DataFrame:
+        """Metric rows of all known clients, failed ones too, with this run's alerts."""
+        return D.with_alerts(self.metrics, self.books.alerts, self.params)

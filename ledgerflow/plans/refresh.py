@@ -28,12 +28,12 @@ from ledgerflow.operators import loans as L
 from ledgerflow.operators import merges as W
 from ledgerflow.operators.metrics import compute_metrics as _long_metrics
 from ledgerflow.params import RunParams
-from ledgerflow.plans.context import client_table, run_params, write_new
+from ledgerflow.plans.context import client_table, run_params
 from ledgerflow.plans.portfolio import Portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS, STATE_SCHEMAS
 from ledgerflow.session import work_dir
 from ledgerflow.sources import changes
-from ledgerflow.sources.tables import Books, table_path
+from ledgerflow.sources.tables import Books, table_path, write_new
 
 # Stored result tables a refresh rewrites, in the order they are written.
 RESULT_TABLES = ("metric_snapshots", "alerts", "insights", "loan_recommendations", "classified_ledgers",
@@ -87,7 +87,7 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     ``params.force`` refreshes them even without new rows.
     """
     full = Portfolio(books, params)
-    counts = changes.new_rows(books, full.tenants)
+    counts = write_new(changes.new_rows(books, full.tenants, full.bridge_rows), join_path(out_dir, "_new_rows"))
     totals = counts.groupBy("client_id").agg(F.sum("n").alias("total"))
     todo = totals if params.force else totals.where(F.col("total") > 0)
     if clients is not None:
@@ -105,10 +105,6 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     paths["amount_rejects"] = join_path(out_dir, "amount_rejects")
     (_empty(books.spark, rejects.schema) if failed.isEmpty() else rejects).write.parquet(paths["amount_rejects"])
 
-    failures = (full.resolved.select("client_id", "known")
-                .join(wide.select("client_id", "failed_layer"), "client_id", "left")
-                .select("client_id", F.when(~F.col("known"), F.lit(0)).otherwise(F.col("failed_layer"))
-                        .cast("int").alias("failed_layer")))
     long_metrics = W.merge_snapshots(_stored(books, "metric_snapshots"),
                                      _long_metrics(alerted, params), params)
     paths["metric_snapshots"] = join_path(out_dir, "metric_snapshots")
@@ -139,7 +135,9 @@ def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame |
     paths["parties"] = join_path(out_dir, "parties")
     parties.write.mode("errorifexists").parquet(paths["parties"])
 
-    audit = A.run_audit(failures, counts, _long_metrics(alerted, params), alerted, params, refreshed=todo)
+    healthy_or_failed = alerted.unionByName(wide.where("failed"), allowMissingColumns=True)
+    audit = write_new(A.run_audit(full.resolved, healthy_or_failed, counts, params, refreshed=todo),
+                      join_path(out_dir, "_audit"))
     runs = _stored(books, "pipeline_runs").unionByName(audit.select(*PIPELINE_RUNS.fieldNames()))
     paths["pipeline_runs"] = join_path(out_dir, "pipeline_runs")
     runs.write.mode("errorifexists").parquet(paths["pipeline_runs"])

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import audit as A
-from ledgerflow.operators import loans as L
 from ledgerflow.operators import reports as R
 from ledgerflow.plans.context import as_date, portfolio
 from ledgerflow.schemas import PIPELINE_RUNS
@@ -63,8 +62,8 @@ def recommendation_evidence(spark: SparkSession, root: str, keys=None) -> DataFr
 def run_audit(spark: SparkSession, root: str, as_of=None, now=None, run_id=None, force: bool = False) -> DataFrame:
     """One audit row per profile client for a refresh: outcome, stage reached and counts."""
     p = portfolio(spark, root, as_of=as_of, now=now, run_id=run_id, force=force)
-    counts = changes.new_rows(p.books, p.tenants)
-    audit = A.run_audit(p.failures, counts, p.compute_metrics, p.alerted, p.params)
+    counts = changes.new_rows(p.books, p.tenants, p.bridge_rows)
+    audit = A.run_audit(p.resolved, p.outcomes, counts, p.params)
     return audit.select(*A.RUN_COLUMNS)
 
 
@@ -81,4 +80,4 @@ def recent_runs(spark: SparkSession, root: str, runs: DataFrame | None = None) -
 def client_scorecard(spark: SparkSession, root: str, as_of=None, now=None, run_id=None) -> DataFrame:
     """One row per healthy client: key metrics, alert count and the largest loan offer."""
     p = portfolio(spark, root, as_of=as_of, now=now, run_id=run_id)
-    return A.client_scorecard(p.alerted, L.size_loans(p.offers))
+    return A.client_scorecard(p.offers)

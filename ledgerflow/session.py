@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, ANSI arithmetic, adaptive execution with
-# skew splitting and partition coalescing, and no web UI. Python call-site capture is
+# partition coalescing and skew splitting (even where a sum on the same key follows the join,
+# as for a client with very many ledgers), and no web UI. Python call-site capture is
 # off because the jobs build large expressions and it costs a JVM round trip per call.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.params import RunParams
 from ledgerflow.schemas import ENTITY_TABLES
 from ledgerflow.sources.tables import Books
+from ledgerflow.sources.tenancy import attach_clients
 
 
 def stored_watermarks(watermarks: DataFrame) -> DataFrame:
@@ -29,25 +30,25 @@ def profile_entity_grid(profiles: DataFrame) -> DataFrame:
             .select("client_id", F.explode(types).alias("entity_type")))
 
 
-def new_rows(books: Books, tenants: DataFrame) -> DataFrame:
+def new_rows(books: Books, tenants: DataFrame, bridge_rows: int | None = None) -> DataFrame:
     """Rows above each client's watermark, per entity type; four rows per profile client.
 
-    Only ``tenant_id`` and ``id`` are read from each source table. The id filter sits
-    after the join with the small per-client watermark table, so the scan itself stays a
-    plain columnar read.
+    Only ``tenant_id`` and ``id`` are read from each source table. The watermarks travel with
+    the tenants (whose measured number is ``bridge_rows``), so new rows are counted where
+    they are read and a client with very many rows sends one count per task.
     """
     ids = None
     for entity, table in ENTITY_TABLES:
         part = books.table(table).select("tenant_id", "id", F.lit(entity).alias("entity_type"))
         ids = part if ids is None else ids.unionByName(part)
-    grid = profile_entity_grid(books.client_profiles)
-    owned = ids.join(tenants, "tenant_id").select("client_id", "entity_type", "id")
-    marks = stored_watermarks(books.sync_watermarks).select("client_id", "entity_type", "last_synced_id")
-    fresh = (owned.join(marks, ["client_id", "entity_type"], "left")
-             .where(F.col("id") > F.coalesce("last_synced_id", F.lit(0).cast("long")))
+    marks = (stored_watermarks(books.sync_watermarks).where(F.col("entity_type").isin(*(e for e, _ in ENTITY_TABLES)))
+             .groupBy("client_id").agg(F.map_from_entries(F.collect_list(
+                 F.struct("entity_type", "last_synced_id"))).alias("marks")))
+    owned = attach_clients(ids, tenants.join(marks, "client_id", "left"), bridge_rows)
+    fresh = (owned.where(F.col("id") > F.coalesce(F.try_element_at("marks", F.col("entity_type")), F.lit(0)))
              .groupBy("client_id", "entity_type")
              .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")))
-    return (grid.join(fresh, ["client_id", "entity_type"], "left")
+    return (profile_entity_grid(books.client_profiles).join(fresh, ["client_id", "entity_type"], "left")
             .select("client_id", "entity_type", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "max_id"))
 
 

@@ -1,12 +1,14 @@
-"""Parquet readers for the source books and stored state."""
+"""Parquet readers for the source books and stored state, and new locations for results."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import SOURCE_SCHEMAS
+from ledgerflow.session import work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,6 +24,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def new_location(spark: SparkSession, job: str) -> str:
+    """A path for a job's result table that nothing uses yet, under the session's work folder."""
+    return work_dir(spark, job, uuid.uuid4().hex)
+
+
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a location that must not exist yet, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Books:
     """The tables of one book folder, each read lazily and at most once per instance."""
 
