@@ -46,53 +46,61 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
-def trie_links(keys: np.ndarray, top: int, budget: int) -> tuple[np.ndarray, np.ndarray]:
+def trie_links(keys: np.ndarray, top: int, budget: int, portion: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (i, j) of sorted 64-bit ``keys`` with equal leading ``top`` bits and at most ``budget`` different bits.
 
-    A trie node is a range of the sorted keys. All node pairs of one depth are handled at once;
-    pairs of small nodes are compared key by key.
+    A trie node is a range of the sorted keys. Up to ``portion`` node pairs of one depth are
+    handled at once, the deepest first, so that few wait; pairs of small nodes are compared key by
+    key. The caller may send back the root of every key's group, as far as links have connected
+    it: node pairs within one group are then left out.
     """
     head = keys >> np.uint64(BITS - top)
     edges = np.flatnonzero(np.concatenate([[True], head[1:] != head[:-1], [True]]))
     low, high = edges[:-1], edges[1:]
-    pairs = np.column_stack([low, high, low, high, np.zeros(len(low), dtype=np.int64)])
-    found = []
-    for depth in range(top, BITS + 1):
-        first, second = pairs[:, 1] - pairs[:, 0], pairs[:, 3] - pairs[:, 2]
-        small = (first * second <= 64) | (depth == BITS)
-        ready, pairs = pairs[small], pairs[~small]
-        sizes = (first * second)[small]
-        for at in range(0, len(ready), 200_000):
-            part, size = ready[at:at + 200_000], sizes[at:at + 200_000]
+    waiting = [(top, np.column_stack([low, high, low, high, np.zeros(len(low), dtype=np.int64)]))]
+    root, changes = None, None
+    while waiting:
+        depth, pairs = waiting.pop()
+        if len(pairs) > portion:
+            waiting.append((depth, pairs[portion:]))
+            pairs = pairs[:portion]
+        a, b, c, d, spent = pairs.T
+        if root is not None:
+            pairs = pairs[(changes[a] != changes[b - 1]) | (changes[c] != changes[d - 1]) | (root[a] != root[c])]
+            a, b, c, d, spent = pairs.T
+        small = ((b - a) * (d - c) <= 64) | (depth == BITS)
+        if small.any():
+            first, last, other, end, _ = pairs[small].T
+            size = (last - first) * (end - other)
             inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            across = np.repeat(part[:, 3] - part[:, 2], size)
-            i = np.repeat(part[:, 0], size) + inner // across
-            j = np.repeat(part[:, 2], size) + inner % across
+            across = np.repeat(end - other, size)
+            i = np.repeat(first, size) + inner // across
+            j = np.repeat(other, size) + inner % across
             near = (i < j) & (np.bitwise_count(keys[i] ^ keys[j]) <= budget)
-            found.append((i[near], j[near]))
-        if not len(pairs):
-            break
+            connected = yield i[near], j[near]
+            if connected is not None:
+                root, changes = connected, np.concatenate([[0], np.cumsum(connected[1:] != connected[:-1])])
+            a, b, c, d, spent = pairs[~small].T
+        if not len(a):
+            continue
         bit = np.uint64(1) << np.uint64(BITS - 1 - depth)
 
-        def middle(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        def middle(begin: np.ndarray, end: np.ndarray, bit: np.uint64 = bit) -> np.ndarray:
             """Where the node's second child begins."""
             return np.clip(np.searchsorted(keys, keys[begin] & ~(bit - np.uint64(1)) | bit), begin, end)
 
-        a, b, c, d, spent = pairs.T
         m, n = middle(a, b), middle(c, d)
         apart = a != c
         pairs = np.concatenate([np.column_stack([a, m, c, n, spent]), np.column_stack([m, b, n, d, spent]),
                                 np.column_stack([a, m, n, d, spent + 1]),
                                 np.column_stack([m, b, c, n, spent + 1])[apart]])
         pairs = pairs[(pairs[:, 0] < pairs[:, 1]) & (pairs[:, 2] < pairs[:, 3]) & (pairs[:, 4] <= budget)]
-    if not found:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
+        if len(pairs):
+            waiting.append((depth + 1, pairs))
 
 
-def spanning(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` keys the smallest key that links lead to."""
-    root = np.arange(size)
+def merged(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each key the smallest key of its group, after the links ``i``, ``j`` join groups of ``root``."""
     while True:
         new = root.copy()
         np.minimum.at(new, root[i], root[j])
@@ -103,6 +111,28 @@ def spanning(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
         root = new
 
 
+def linked_groups(keys: np.ndarray, top: int, budget: int, held_links: int = 1_000_000) -> np.ndarray:
+    """For each of the sorted ``keys`` the smallest key that links (see ``trie_links``) lead to.
+
+    At most about ``held_links`` links are held at a time, however many a dense group has.
+    """
+    root = np.arange(len(keys))
+    search = trie_links(keys, top, budget)
+    held, count, connected = [], 0, None
+    while True:
+        try:
+            found = search.send(connected)
+        except StopIteration:
+            break
+        held.append(found)
+        count += len(found[0])
+        connected = None
+        if count >= held_links:
+            root = connected = merged(root, *map(np.concatenate, zip(*held, strict=True)))
+            held, count = [], 0
+    return merged(root, *map(np.concatenate, zip(*held, strict=True))) if held else root
+
+
 def near_links(prints: DataFrame, budget: int, slab: int = 2_000_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``budget`` bits.
 
@@ -139,7 +169,7 @@ def near_links(prints: DataFrame, budget: int, slab: int = 2_000_000) -> DataFra
         for band in np.unique(rows[:, 0]).tolist():
             begin, top = edges[band], edges[band + 1] - edges[band]
             keys = np.sort(rows[rows[:, 0] == band, 2].view(np.uint64))
-            root = spanning(*trie_links(keys, top, budget), len(keys))
+            root = linked_groups(keys, top, budget)
             linked = np.flatnonzero(root != np.arange(len(keys)))
             back = keys << np.uint64(BITS - begin) | keys >> np.uint64(begin) if begin else keys
             yield pa.record_batch({"a": pa.array(back[linked].view(np.int64)),

@@ -93,7 +93,15 @@ def test_trie_join_finds_every_pair():
                                                                           for _ in range(2))]))
     expected = {(i, j) for i in range(len(keys)) for j in range(i + 1, len(keys))
                 if int(keys[i] ^ keys[j]).bit_count() <= 3 and keys[i] >> np.uint64(60) == keys[j] >> np.uint64(60)}
-    assert set(zip(*(side.tolist() for side in simhash.trie_links(keys, 4, 3)), strict=True)) == expected
+    found = [pair for part in simhash.trie_links(keys, 4, 3, portion=50) for pair in zip(*(side.tolist() for side in part), strict=True)]
+    assert set(found) == expected
+    assert len(found) == len(expected)
+    group = np.arange(len(keys))
+    for _ in keys:
+        for i, j in expected:
+            group[i] = group[j] = min(group[i], group[j])
+    for held_links in (1, 100, 1_000_000):
+        assert simhash.linked_groups(keys, 4, 3, held_links).tolist() == group.tolist()
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
