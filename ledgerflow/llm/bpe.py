@@ -44,7 +44,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class State(dict):
-    """A determinised state: next state and emitted tokens by byte, filled on demand."""
+    """A determinised state: next state and emitted tokens by byte, filled on demand.
+
+    ``paths`` holds three values for each open path, one path after the other: the last token
+    before its boundary, the tokens not yet emitted, and its node in the vocabulary trie.
+    """
 
     __slots__ = ("paths",)
 
@@ -79,7 +83,7 @@ class MergeTransducer:
         for state in self.states.values():
             state.clear()
         self.states.clear()
-        self.start = self.state(((-1, (), 0),))
+        self.start = self.state((-1, (), 0))
 
     def state(self, paths: tuple) -> State:
         found = self.states.get(paths)
@@ -100,15 +104,15 @@ class MergeTransducer:
             state, emitted = state.get(byte) or self.advance(state, byte)
             if emitted:
                 ids += emitted
-        return ids + list(state.paths[-1][1])
+        return ids + list(state.paths[-2])
 
     def advance(self, state: State, byte: int) -> tuple[State, tuple]:
         """Build the transition of ``state`` on ``byte``."""
         children, inner, tokens, seams = self.children, self.inner, self.token_at, self.seams
-        open_paths = []
+        open_paths: list = []
         ended = None
-        for path in state.paths:
-            last, pending, node = path
+        values = iter(state.paths)
+        for last, pending, node in zip(values, values, values, strict=True):
             child = children.get(node << 8 | byte)
             if child is None:
                 continue
@@ -116,14 +120,15 @@ class MergeTransducer:
                 token = tokens[child]
                 follows = seams.get(last << 20 | token)
                 if self.may_follow(last, token) if follows is None else follows:
-                    ended = (token, (*pending, token), 0)
+                    ended = token, (*pending, token), 0
             if child in inner:
-                open_paths.append((last, pending, child))
-        open_paths.append(ended)
+                open_paths += last, pending, child
+        open_paths += ended
         settled = ()
-        if open_paths[0][1]:
-            settled = tuple(os.path.commonprefix([pending for _, pending, _ in open_paths]))
-            open_paths = [(last, pending[len(settled):], node) for last, pending, node in open_paths]
+        if open_paths[1]:
+            waiting = open_paths[1::3]
+            settled = os.path.commonprefix(waiting)
+            open_paths[1::3] = [pending[len(settled):] for pending in waiting]
         state[byte] = step = (self.state(tuple(open_paths)), settled)
         return step
 
