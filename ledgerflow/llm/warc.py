@@ -26,6 +26,8 @@ from ledgerflow.llm.common import scratch_path, stored
 
 MAGIC = "WARC/1."
 RECORD_END = "\r\n\r\n"
+# A record opens a line. Within a header only a line's end could do so, so no field's value can hold this.
+OPENING = f"\n{MAGIC}"
 FIELDS = re.compile(rb"([A-Za-z-]+):[ \t]*([^\r\n]*)\r\n")
 CANDIDATE = ("file string, part long, begin long, size long, next long, kind string, page string, refers string, "
              "url string, payload_bytes long, payload_digest string, whole boolean")
@@ -75,18 +77,26 @@ def write_archives(pages: DataFrame, path: str | None = None, min_bytes: int = 0
 
 def fragments(spark: SparkSession, path: str) -> DataFrame:
     """The text between record openings, with the file and the part of it that a task read."""
-    return (spark.read.option("lineSep", MAGIC).text(path)
+    return (spark.read.option("lineSep", OPENING).text(path)
             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
                     F.col("value").cast("binary").alias("value")))
 
 
 def positions(batch: pa.RecordBatch, state: list) -> Iterator[tuple[str, int, int, bytes]]:
-    """File, part and place within the part of each fragment; ``state`` carries over between batches."""
+    """File, part and place within the part of each fragment; ``state`` carries over between batches.
+
+    A file's first fragment has no opening before it and still holds its own magic.
+    """
     for file, part, value in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
         if state[:2] != [file, part]:
             state[:] = [file, part, 0]
         yield file, part, state[2], value
-        state[2] += len(value) + len(MAGIC)
+        state[2] += len(value) + len(OPENING)
+
+
+def record_begin(part: int, at: int) -> int:
+    """Where the magic of the fragment at ``at`` stands in its part."""
+    return at - len(MAGIC) if part or at else 0
 
 
 def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +105,14 @@ def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for file, part, at, value in positions(batch, state):
-            head, mark, body = value.partition(b"\r\n\r\n")
+            # The next opening took a line break, which may be the last of this header.
+            head, mark, _ = (value + b"\n").partition(b"\r\n\r\n")
+            body = value[len(head) + len(mark):]
             fields = {name.lower(): text for name, text in FIELDS.findall(head + b"\r\n")} if mark else {}
             length = fields.get(b"content-length", b"")
-            row = [file, part, at - len(MAGIC), len(value) + len(MAGIC), None, *[None] * 7]
-            if length.isdigit() and b"warc-type" in fields:
+            row = [file, part, record_begin(part, at), len(value) + len(OPENING), None, *[None] * 7]
+            opened = part or at or value.startswith(MAGIC.encode())
+            if opened and length.isdigit() and b"warc-type" in fields:
                 size, revisit = int(length), fields[b"warc-type"] == b"revisit"
                 whole = len(body) >= size
                 payload = body[:size]
@@ -195,7 +208,7 @@ def payloads(spark: SparkSession, path: str, offsets: DataFrame, records: DataFr
             rows = list(positions(batch, state))
             yield pa.record_batch({"file": pa.array([r[0] for r in rows], pa.string()),
                                    "part": pa.array([r[1] for r in rows], pa.int64()),
-                                   "at": pa.array([r[2] - len(MAGIC) for r in rows], pa.int64()),
+                                   "at": pa.array([record_begin(r[1], r[2]) for r in rows], pa.int64()),
                                    "value": pa.array([r[3] for r in rows], pa.binary())})
 
     pieces = (fragments(spark, path).mapInArrow(located, "file string, part long, at long, value binary")
@@ -211,7 +224,7 @@ def payloads(spark: SparkSession, path: str, offsets: DataFrame, records: DataFr
         for batch in batches:
             out = []
             for pieces in batch.to_pylist():
-                head, _, rest = MAGIC.encode().join(piece["value"] for piece in pieces).partition(b"\r\n\r\n")
+                head, _, rest = OPENING.encode().join(piece["value"] for piece in pieces).partition(b"\r\n\r\n")
                 size = int({name.lower(): text for name, text in FIELDS.findall(head + b"\r\n")}[b"content-length"])
                 out.append(rest[:size])
             yield pa.array(out, pa.binary())

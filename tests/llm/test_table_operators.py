@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,22 @@ def test_archives_read_back_whatever_payloads_hold(spark, compression, split):
         assert (row["kind"], row["refers"]) == (("response", None) if known == page else ("revisit", str(known)))
 
 
+@pytest.mark.parametrize("compression, split", [("gzip", "128m"), ("none", "150")])
+def test_archives_read_back_urls_that_hold_the_magic(spark, compression, split):
+    urls = ["http://x.org/WARC/1.0/spec", "WARC/1.", "http://a.com/\nWARC/1.0\r\nWARC/1.1", "http://a.com/"] * 10
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        path = warc.write_archives(pages.coalesce(1), compression=compression)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.set("spark.sql.files.openCostInBytes", "10")
+        result = {int(row["page"]): row["url"] for row in warc.read_archives(spark, path, block_bytes=2_000).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert result == {i: re.sub(r"[\r\n]+", " ", url) for i, url in enumerate(urls)}
+
+
 def test_archives_of_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(spark, warc.write_archives(pages)).count() == 0
