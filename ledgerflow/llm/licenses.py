@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,45 +39,145 @@ MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPEC
 DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence and text: short notices as authors put them above a work, and whole licence texts.
+# Names that notices give a licence, and the words that notices put before them.
+NAMES = {
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache-2.0"],
+    "MIT": ["the MIT License", "the MIT License (MIT)", "MIT"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    **{f"{short}-{version}": [f"the GNU {name}, version {version.removesuffix('.0')}", f"the GNU {name} v{version}",
+                              f"the GNU {name} v{version.removesuffix('.0')}", f"the {short} v{version.removesuffix('.0')}"]
+       for short, name, versions in [("GPL", "General Public License", ["2.0", "3.0"]), ("AGPL", "Affero General Public License", ["3.0"]),
+                                     ("LGPL", "Lesser General Public License", ["2.1", "3.0"])] for version in versions},
+    **{f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"a Creative Commons {name} 4.0 International License"]
+       for kind, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]},
+}
+VERBS = ["Licensed under", "Released under", "Distributed under", *(f"This {work} is {verb} under" for verb in ("licensed", "released")
+                                                                   for work in ("work", "project", "software", "program", "file"))]
+GNU_HEADER = ("{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+APACHE_HEADER = 'Licensed under the Apache License, Version 2.0 (the "License");'
+
+# Licence and text: notices as authors put them above a work, the telling sentence of standard headers, and short licences.
 KNOWN_LICENSES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("MIT", f"{GRANT_MIT} {WARRANTY_MIT}"),
-    ("MIT", f"MIT License {GRANT_MIT} {WARRANTY_MIT}"),
-    ("ISC", TEXT_ISC),
-    ("ISC", f"ISC License {TEXT_ISC}"),
+    *((name, f"{verb} {words}") for name, phrases in NAMES.items() for words in phrases for verb in VERBS),
+    *((name, f"SPDX-License-Identifier: {name}{suffix}") for name in NAMES for suffix in ("", "-only", "-or-later")),
+    ("Apache-2.0", APACHE_HEADER),
+    ("Apache-2.0", f"{APACHE_HEADER} you may not use this file except in compliance with the License."),
+    *((name, GNU_HEADER.format(work, words, version))
+      for name, words, version in [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+                                   ("AGPL-3.0", "Affero General Public License", "3"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+                                   ("LGPL-3.0", "Lesser General Public License", "3")]
+      for work in ("This program", "This library", "This software", "This file", "It")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *(("MIT", f"{title} {GRANT_MIT} {WARRANTY_MIT}") for title in ("", "MIT License", "The MIT License", "The MIT License (MIT)")),
+    *(("ISC", f"{title} {TEXT_ISC}") for title in ("", "ISC License", "The ISC License")),
 ]
+TEXTS = "license_texts"
 
-COPYRIGHT_LINE = re.compile(r"\s*(copyright\b|\(c\)|©|all rights reserved)", re.IGNORECASE)
+# A copyright statement, but not a line of prose that happens to begin with the word.
+STATEMENT = re.compile(r"""[\W_]*(?:copyright\b(?!\W*(?:$|(?:notice|holder|owner|licen[cs]e|law|statement|interest|right|disclaimer|and|or|in|on
+    |is|to|of|as|for|if|also|those|line|doctrine|treat|patent|permission|resulting|status|material|the\ (?:software|library))(?:s|y|ies)?\b))
+    |(?:\(c\)|©)(?!\W*(?:you|the|if|any|a|in|to|under|for|that|no|affirmer|representations)\b)|all\ rights\ reserved)""", re.IGNORECASE | re.VERBOSE)
 WORD = re.compile(r"[^\W_]+")
+SENTENCE_END = re.compile(r"(?<!\bv)[.!?][^\w\s]*\s")
+OPENING_WORDS = 3
+# What differs between copies of one licence: the owner's name in its clauses and the address of its publisher.
+OWNER = re.compile(r"(?<=neither the name of ).{1,200}?(?= nor the names of )|(?<=software is provided by ).{1,200}?(?= as is )"
+                   r"|(?<=in no event shall ).{1,200}?(?= be liable )|(?<= as is and ).{1,200}?(?= disclaims all warranties )")
+ADDRESS = re.compile(r"\b(?:51 franklin|59 temple|675 mass)\b[a-z0-9 ]{1,40}? ma \d{5}(?: \d{4})?(?: usa)? ?")
 
 
-def canonical_lines(text: str) -> list[str]:
-    """The lines of a text as lower-case words in one spelling; copyright lines and lines without words are left out."""
-    lines = (WORD.findall(line.lower()) for line in text.splitlines() if not COPYRIGHT_LINE.match(line))
-    return [" ".join(SAME_WORD.get(word, word) for word in words) for words in lines if words]
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text in one spelling."""
+    return [SAME_WORD.get(word, word) for word in WORD.findall(text.lower())]
+
+
+def opening(words: list[str]) -> str:
+    return " ".join(words[:OPENING_WORDS])
+
+
+def after_statement(line: str, openings: set[str]) -> str:
+    """What follows the copyright statement of a line, from the first opening of a known text on."""
+    for word in WORD.finditer(line):
+        rest = line[word.start():]
+        if opening(words_of(rest)) in openings:
+            return rest
+    return ""
+
+
+def canonical_texts(text: str, openings: set[str]) -> tuple[str, set[str]]:
+    """The canonical form of a text without copyright statements, and those of its lines and sentences.
+
+    Sentences may run over several lines of a paragraph. Of lines and sentences only those that
+    begin like a known text are returned, as no other can equal one.
+    """
+    whole, parts, paragraph = [], set(), []
+
+    def add(words: list[str]) -> None:
+        if opening(words) in openings:
+            parts.add(" ".join(words))
+
+    def close() -> None:
+        for sentence in SENTENCE_END.split("\n".join(paragraph) + "\n"):
+            add(words_of(sentence))
+        paragraph.clear()
+
+    for line in text.splitlines():
+        if STATEMENT.match(line):
+            close()
+            line = after_statement(line, openings)
+        words = words_of(line)
+        if words:
+            whole += words
+            paragraph.append(line)
+            add(words)
+        else:
+            close()
+    close()
+    return ADDRESS.sub("", OWNER.sub("owner", " ".join(whole))), parts
 
 
 def digest(canonical: str) -> bytes:
     return hashlib.sha256(canonical.encode("utf-8", "replace")).digest()
 
 
-def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENSES, text: str = "text") -> DataFrame:
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence and text of the files beside this module, as they stand and in the forms that copies take.
+
+    Copies may end with the terms, leave out the appendix on their use, or mark list items without numbers.
+    """
+    found = []
+    for file in resources.files(__package__).joinpath(TEXTS).iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms, terms + end]
+        if name == "BSD-3-Clause":
+            two = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", text)
+            found += [("BSD-2-Clause", f"{title}\n{form}") for title in ("", "BSD 2-Clause License", "The BSD 2-Clause License")
+                      for form in (two, re.sub(r"(?m)^\d\. ", "", two))]
+            forms += [f"{title}\n{text}" for title in ("BSD 3-Clause License", "The BSD 3-Clause License")]
+        found += [(name, form) for text in forms for form in (text, re.sub(r"(?m)^\s*\d\. ", "", text))]
+    return found
+
+
+def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, text: str = "text") -> DataFrame:
     """The licences of each row of ``docs``: ``row`` (its other columns), ``text_license``, ``licenses``.
 
     ``text_license`` names the licence that the entire text is a copy of, null for most; ``licenses``
-    lists, sorted, those and the licences that an entire line states. Null and empty texts
-    have none. ``known`` is a list in the program, so its digests are small enough to broadcast. Where two known licences share a canonical text the first name in the alphabet counts.
+    lists, sorted, those and the licences that an entire line or sentence states. Null and empty texts
+    have none. ``known`` (by default the notices and texts of this package) is a list in the program, so its digests
+    are small enough to broadcast. Where two known licences share a canonical text the first name in the alphabet counts.
     """
     spark = docs.sparkSession
-    listed = (spark.createDataFrame([(name, bytearray(digest(" ".join(canonical_lines(words))))) for name, words in known],
+    known = KNOWN_LICENSES + whole_texts() if known is None else known
+    openings = {opening(words_of("\n".join(line for line in words.splitlines() if not STATEMENT.match(line)))) for _, words in known} - {""}
+    listed = (spark.createDataFrame([(name, bytearray(digest(canonical_texts(words, openings)[0]))) for name, words in known],
                                     "license string, digest binary")
               .groupBy("digest").agg(F.min("license").alias("license")))
 
@@ -86,8 +187,8 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENSES
         for batch in slices(batches):
             found = []
             for value in batch.to_pylist():
-                lines = canonical_lines(value or "")
-                units = [(True, " ".join(lines)), *((False, line) for line in set(lines))] if lines else []
+                whole, parts = canonical_texts(value or "", openings)
+                units = [(True, whole)] * bool(whole) + [(False, part) for part in parts]
                 found.append([{"entire": entire, "digest": digest(unit)} for entire, unit in units])
             yield pa.array(found, kind)
 

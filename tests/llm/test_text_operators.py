@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -137,6 +139,35 @@ def test_licenses_in_other_spelling_and_layout(spark):
         (0, None, []), (1, None, []), (2, None, []), (3, None, ["Apache-2.0"]), (4, "MIT", ["MIT"]), (5, None, []), (6, None, [])]
 
 
+def test_whole_licenses_and_standard_headers(spark):
+    """Copies in another layout, with made-up owners."""
+    expected = []
+    for file in sorted(Path(licenses.__file__).with_name(licenses.TEXTS).iterdir()):
+        text = file.read_text(encoding="utf-8")
+        for width in (45, 60, 1_000):
+            blocks, lines = [[]], text.splitlines()
+            for line in lines:
+                if not line.strip() or licenses.STATEMENT.match(line):
+                    blocks += [[line], []]
+                else:
+                    blocks[-1].append(line)
+            expected.append(("\n".join(textwrap.fill(" ".join(block), width, break_long_words=False, break_on_hyphens=False)
+                                       if len(block) > 1 else "".join(block) for block in blocks), file.stem))
+    bsd = Path(licenses.__file__).with_name(licenses.TEXTS).joinpath("BSD-3-Clause.txt").read_text(encoding="utf-8")
+    expected.append((bsd.replace("the University", "Some Owner").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"), "BSD-3-Clause"))
+    expected.append(("Copyright 2020 Some Owner. Licensed under the MIT License.", "MIT"))
+    headers = [("# Copyright 2020 Some Owner Inc.\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use"
+                " this file except in compliance with the License.\n# More.\ncode()", "Apache-2.0"),
+               ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public"
+                " License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later"
+                " version.\n * More. */", "GPL-3.0")]
+    rows = licenses.scan_licenses(texts_frame(spark, [text for text, _ in expected + headers])).collect()
+    found = {row["row"]["doc_id"]: (row["text_license"], row["licenses"]) for row in rows}
+    for i, (_, name) in enumerate(expected):
+        assert found[i][0] == name and name in found[i][1]
+    assert [found[len(expected) + i] for i in range(2)] == [(None, [name]) for _, name in headers]
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(4)
     odds, moves = rng.normal(size=7), rng.normal(size=(2, 2))
