@@ -9,6 +9,7 @@ dropped once these exceed k.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -133,23 +134,84 @@ def linked_groups(keys: np.ndarray, top: int, budget: int, held_links: int = 1_0
     return merged(root, *map(np.concatenate, zip(*held, strict=True))) if held else root
 
 
-def near_links(prints: DataFrame, budget: int, slab: int = 2_000_000) -> DataFrame:
+@dataclass
+class Band:
+    """Bits that are turned to the front: ``width`` from ``begin`` on, then ``inner_width`` of the others."""
+
+    begin: int
+    width: int
+    inner_begin: int = 0
+    inner_width: int = 0
+
+    @property
+    def top(self) -> int:
+        return self.width + self.inner_width
+
+    def turn_others(self, keys: np.ndarray, left: int) -> np.ndarray:
+        others = BITS - self.width
+        mask = np.uint64((1 << others) - 1)
+        low = keys & mask
+        return keys & ~mask | (low << np.uint64(left) | low >> np.uint64(others - left)) & mask
+
+    def turned(self, prints: np.ndarray) -> np.ndarray:
+        keys = prints << np.uint64(self.begin) | prints >> np.uint64(BITS - self.begin) if self.begin else prints
+        return self.turn_others(keys, self.inner_begin) if self.inner_begin else keys
+
+    def back(self, keys: np.ndarray) -> np.ndarray:
+        keys = self.turn_others(keys, BITS - self.width - self.inner_begin) if self.inner_begin else keys
+        return keys << np.uint64(BITS - self.begin) | keys >> np.uint64(self.begin) if self.begin else keys
+
+
+def bands_of(budget: int) -> list[Band]:
+    """The ``budget`` + 1 bands of all bits, then for each of them as many bands of the other bits."""
+    def cut(bits: int) -> list[tuple[int, int]]:
+        edges = np.linspace(0, bits, budget + 2).astype(int).tolist()
+        return [(begin, end - begin) for begin, end in zip(edges, edges[1:], strict=False)]
+
+    outer = cut(BITS)
+    return [Band(*band) for band in outer] + [Band(*band, *inner) for band in outer for inner in cut(BITS - band[1])]
+
+
+def dealt(prints: DataFrame, budget: int, group_rows: int) -> DataFrame:
+    """Each ``fingerprint`` once for every band (``band``, its bits' ``value``, and all bits ``turned``).
+
+    Where more than ``group_rows`` fingerprints share a band's value, they are dealt out by bands of
+    the other bits instead: two of them within ``budget`` bits agree in one of these as well.
+    """
+    bands = bands_of(budget)
+
+    def banded(crowded: dict[int, list[int]]):
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                prints = batch.column(0).to_numpy().view(np.uint64)
+                for outer in range(budget + 1):
+                    value = bands[outer].turned(prints) >> np.uint64(BITS - bands[outer].top)
+                    split = np.isin(value.view(np.int64), np.array(crowded.get(outer, []), dtype=np.int64))
+                    first = (budget + 1) * (outer + 1)
+                    for band in (outer, *(range(first, first + budget + 1) if split.any() else ())):
+                        turned = bands[band].turned(prints[~split if band == outer else split])
+                        value = turned >> np.uint64(BITS - bands[band].top)
+                        yield pa.record_batch({"band": pa.array(np.full(len(turned), band, dtype=np.int32)),
+                                               "value": pa.array(value.view(np.int64)), "turned": pa.array(turned.view(np.int64))})
+
+        return prints.select("fingerprint").mapInArrow(rows, "band int, value long, turned long")
+
+    crowded: dict[int, list[int]] = {}
+    if prints.count() > group_rows:
+        # At most one value in ``group_rows`` fingerprints of each band, so the list is short.
+        for band, value, _ in banded({}).groupBy("band", "value").count().where(F.col("count") > group_rows).collect():
+            crowded.setdefault(band, []).append(value)
+    return banded(crowded)
+
+
+def near_links(prints: DataFrame, budget: int, slab: int = 2_000_000, group_rows: int = 1_000_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``budget`` bits.
 
     Every link between two fingerprints is found; a task reports each linked group of its
-    band as a star, which keeps the groups connected without listing all pairs.
+    band as a star, which keeps the groups connected without listing all pairs. Groups of over
+    ``group_rows`` fingerprints are spread over several tasks (see ``dealt``).
     """
-    edges = np.linspace(0, BITS, budget + 2).astype(int).tolist()
-
-    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each band, its bits turned to the front."""
-        for batch in batches:
-            prints = batch.column(0).to_numpy().view(np.uint64)
-            for band, begin in enumerate(edges[:-1]):
-                turned = prints << np.uint64(begin) | prints >> np.uint64(BITS - begin) if begin else prints
-                value = turned >> np.uint64(BITS - edges[band + 1] + begin)
-                yield pa.record_batch({"band": pa.array(np.full(len(prints), band, dtype=np.int32)),
-                                       "value": pa.array(value.view(np.int64)), "turned": pa.array(turned.view(np.int64))})
+    bands = bands_of(budget)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join whole groups of equal band and value, about ``slab`` fingerprints at a time."""
@@ -167,16 +229,14 @@ def near_links(prints: DataFrame, budget: int, slab: int = 2_000_000) -> DataFra
 
     def links(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         for band in np.unique(rows[:, 0]).tolist():
-            begin, top = edges[band], edges[band + 1] - edges[band]
             keys = np.sort(rows[rows[:, 0] == band, 2].view(np.uint64))
-            root = linked_groups(keys, top, budget)
+            root = linked_groups(keys, bands[band].top, budget)
             linked = np.flatnonzero(root != np.arange(len(keys)))
-            back = keys << np.uint64(BITS - begin) | keys >> np.uint64(begin) if begin else keys
+            back = bands[band].back(keys)
             yield pa.record_batch({"a": pa.array(back[linked].view(np.int64)),
                                    "b": pa.array(back[root[linked]].view(np.int64))})
 
-    return (prints.select("fingerprint").mapInArrow(banded, "band int, value long, turned long")
-            .repartition("band", "value").sortWithinPartitions("band", "value")
+    return (dealt(prints, budget, group_rows).repartition("band", "value").sortWithinPartitions("band", "value")
             .mapInArrow(joined, "a long, b long"))
 
 

@@ -105,6 +105,20 @@ def test_trie_join_finds_every_pair():
         assert simhash.linked_groups(keys, 4, 3, held_links).tolist() == group.tolist()
 
 
+def test_crowded_band_values_are_spread_and_keep_their_links(spark):
+    """Fingerprints with equal leading bits, each with a neighbour four bits away."""
+    rng = np.random.default_rng(9)
+    centre = rng.integers(0, 2 ** 50, 1_000, dtype=np.uint64)
+    far = np.array([sum(1 << int(bit) for bit in rng.choice(50, 4, replace=False)) for _ in centre], dtype=np.uint64)
+    keys = np.unique(np.concatenate([centre, centre ^ far])).view(np.int64)
+    prints = common.stored(spark.createDataFrame([(key,) for key in keys.tolist()], "fingerprint long"), "test")
+    sizes = [row["count"] for row in simhash.dealt(prints, 4, 100).groupBy("band", "value").count().collect()]
+    assert max(sizes) <= 100
+    found = {row["node"]: row["component"] for row in components(simhash.near_links(prints, 4, group_rows=100)).collect()}
+    assert all(found[a] == found[b] for a, b in zip(centre.tolist(), (centre ^ far).tolist(), strict=True))
+    assert len(set(found.values())) == len(centre)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 40)] + [(7, 7)]
     found = {row["node"]: row["component"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
