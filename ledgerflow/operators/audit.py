@@ -37,7 +37,8 @@ def run_audit(settings: DataFrame, outcomes: DataFrame, counts: DataFrame, param
     ``settings`` lists the profile clients; ``outcomes`` has the wide row of the known ones with
     the stage at which they fail, their metrics and alerts; ``counts`` is the new-row count
     per client and entity type; ``refreshed`` lists the clients whose results are recomputed
-    (default: those with new rows, or all when the run is forced).
+    (default: those with new rows, or all when the run is forced). Other clients are skipped,
+    whatever their books hold.
     """
     vouchers = F.when(F.col("entity_type") == "voucher", F.col("n"))
     new = counts.groupBy("client_id").agg(F.sum("n").alias("_total"), F.sum(vouchers).alias("_pulled"))
@@ -49,10 +50,11 @@ def run_audit(settings: DataFrame, outcomes: DataFrame, counts: DataFrame, param
         rows = rows.withColumn("_todo", F.lit(params.force) | (F.col("_total") > 0))
     else:
         rows = rows.join(refreshed.select("client_id").distinct().withColumn("_todo", F.lit(True)), "client_id", "left")
-    rows = rows.withColumn("failed_layer", F.when(~F.col("known"), F.lit(0)).otherwise(F.col("_layer")))
+    todo = F.coalesce(F.col("_todo"), F.lit(False))
+    rows = rows.withColumn("failed_layer", F.when(~F.col("known"), F.lit(0)).when(todo, F.col("_layer")))
     layer = F.col("failed_layer")
     failed = layer.isNotNull()
-    success = ~failed & F.coalesce(F.col("_todo"), F.lit(False))
+    success = ~failed & todo
     zero = F.lit(0).cast("long")
     return rows.select(
         F.lit(params.run_id).alias("run_id"), "client_id",

@@ -45,16 +45,14 @@ def _paise(col: str, p: str) -> str:
       ({col} IS NULL OR {p}_s = '') AS {p}_blank,
       coalesce(regexp_matches(regexp_replace({col}, '[0-9]', '', 'g'), '\\p{{Nd}}'), false) AS {p}_foreign,
       ({p}_c = '') AS {p}_empty,
-      (length({p}_c) - length(replace({p}_c, '.', '')) > 1 OR contains({p}_c, '-')) AS {p}_bad,
+      (length({p}_c) - length(replace({p}_c, '.', '')) > 1) AS {p}_dots,
       CASE WHEN split_part({p}_c, '.', 1) = '' THEN 0::HUGEINT
            ELSE try_cast(split_part({p}_c, '.', 1) AS HUGEINT) END AS {p}_whole,
       try_cast(rpad(left(split_part({p}_c, '.', 2), 2), 2, '0') AS HUGEINT) AS {p}_frac,
-      CASE WHEN {p}_whole * 100 + {p}_frac BETWEEN -9223372036854775807 AND 9223372036854775807
-           THEN ({p}_whole * 100 + {p}_frac)::BIGINT END AS {p}_mag,
-      coalesce(NOT {p}_blank AND ({p}_foreign OR (NOT {p}_empty AND ({p}_bad OR {p}_mag IS NULL))), false)
+      try_cast(CASE WHEN {p}_neg THEN -1 ELSE 1 END * ({p}_whole * 100 + {p}_frac) AS BIGINT) AS {p}_value,
+      coalesce(NOT {p}_blank AND ({p}_foreign OR (NOT {p}_empty AND ({p}_dots OR {p}_value IS NULL))), false)
         AS {p}_rejected,
-      CASE WHEN {p}_blank OR {p}_rejected OR {p}_empty THEN NULL
-           WHEN {p}_neg THEN -{p}_mag ELSE {p}_mag END AS {p}_paise"""
+      CASE WHEN NOT ({p}_blank OR {p}_rejected OR {p}_empty) THEN {p}_value END AS {p}_paise"""
 
 
 def _date(col: str, out: str) -> str:
@@ -940,12 +938,16 @@ FROM party_roles
 _ALL_METRICS = _BASE_METRICS + _INVENTORY_METRICS
 
 RUN_AUDIT = f"""WITH {COMMON},{_ENTITY_IDS},{_METRIC_CTES},{_cooldown_ctes()},
+totals AS (
+  SELECT client_id, sum(n) AS total FROM new_rows GROUP BY client_id
+),
 layers AS (
   SELECT s.client_id,
     CASE WHEN NOT s.known THEN 0
+         WHEN coalesce(tt.total, 0) = 0 THEN 1
          WHEN s.client_id IN (SELECT client_id FROM classified WHERE balance_rejected) THEN 2
-         WHEN s.client_id IN (SELECT v.client_id FROM vrows v WHERE v.a_rejected) THEN 3 END AS failed_layer
-  FROM settings s
+         WHEN s.client_id IN (SELECT v.client_id FROM vrows v WHERE v.a_rejected) THEN 3 ELSE 7 END AS layer
+  FROM settings s LEFT JOIN totals tt ON tt.client_id = s.client_id
 ),
 computed AS (
   SELECT t.client_id,
@@ -953,28 +955,22 @@ computed AS (
       - CASE WHEN list_contains(t.metrics_enabled, 'cash_flow.burn_rate') AND t.pay_months = 0 THEN 1 ELSE 0 END
       AS metrics
   FROM terms t
-),
-totals AS (
-  SELECT client_id, sum(n) AS total FROM new_rows GROUP BY client_id
 )
 SELECT '{RUN_ID}' AS run_id, l.client_id,
-  CASE WHEN l.failed_layer IS NOT NULL THEN 'failed' WHEN tt.total > 0 THEN 'success' ELSE 'skipped' END AS status,
-  CASE WHEN l.failed_layer IS NOT NULL THEN l.failed_layer WHEN tt.total > 0 THEN 7 ELSE 1 END::INTEGER
-    AS layer_reached,
-  CASE WHEN l.failed_layer = 0 THEN 0 ELSE coalesce(nv.n, 0) END::BIGINT AS vouchers_pulled,
-  CASE WHEN l.failed_layer IS NULL AND tt.total > 0 THEN coalesce(c.metrics, 0) ELSE 0 END::BIGINT
-    AS metrics_computed,
-  CASE WHEN l.failed_layer IS NULL AND tt.total > 0 THEN coalesce(a.alert_count, 0) ELSE 0 END::BIGINT
-    AS alerts_raised,
-  CASE l.failed_layer WHEN 0 THEN 'unknown vertical' WHEN 2 THEN 'unreadable ledger balance'
-                      WHEN 3 THEN 'unreadable voucher amount' END AS error_message
+  CASE l.layer WHEN 7 THEN 'success' WHEN 1 THEN 'skipped' ELSE 'failed' END AS status,
+  l.layer::INTEGER AS layer_reached,
+  CASE WHEN l.layer = 0 THEN 0 ELSE coalesce(nv.n, 0) END::BIGINT AS vouchers_pulled,
+  CASE WHEN l.layer = 7 THEN coalesce(c.metrics, 0) ELSE 0 END::BIGINT AS metrics_computed,
+  CASE WHEN l.layer = 7 THEN coalesce(a.alert_count, 0) ELSE 0 END::BIGINT AS alerts_raised,
+  CASE l.layer WHEN 0 THEN 'unknown vertical' WHEN 2 THEN 'unreadable ledger balance'
+               WHEN 3 THEN 'unreadable voucher amount' END AS error_message
 FROM layers l
-LEFT JOIN totals tt ON tt.client_id = l.client_id
 LEFT JOIN new_rows nv ON nv.client_id = l.client_id AND nv.entity_type = 'voucher'
 LEFT JOIN computed c ON c.client_id = l.client_id
 LEFT JOIN alert_counts a ON a.client_id = l.client_id
 """
 
+
 def _key_hash(*pairs: tuple[str, str]) -> str:
     """SHA-256 of the compact JSON object of (key, SQL value) pairs, as the jobs derive ids."""
     body = " || ',' || ".join(f"'\"{k}\":' || to_json({v})" for k, v in pairs)

@@ -165,6 +165,22 @@ def test_overflowing_sums_fail_only_their_client(spark, tmp_path):
     assert [r["client_id"] for r in analytics.receivables_dso(spark, folder).collect()] == ["good"]
 
 
+def test_clients_without_new_rows_are_skipped_whatever_their_books_hold(spark, books, tmp_path):
+    folder = str(tmp_path / "books")
+    shutil.copytree(books, folder, ignore=shutil.ignore_patterns("sync_watermarks.parquet"))
+    marks = [("bad", "voucher", 6, T0), ("bad", "ledger", 3, T0)]
+    spark.createDataFrame(marks, SOURCE_SCHEMAS["sync_watermarks"]).write.parquet(os.path.join(folder, "sync_watermarks.parquet"))
+
+    def outcome(client, **args):
+        rows = {r["client_id"]: r for r in reports.run_audit(spark, folder, now=NOW, **args).collect()}
+        return tuple(rows[client])[2:7] + (rows[client]["error_message"] is None,)
+
+    assert outcome("bad") == ("skipped", 1, 0, 0, 0, True)
+    assert outcome("bad", force=True) == ("failed", 3, 0, 0, 0, False)
+    assert outcome("unknown", force=True) == ("failed", 0, 0, 0, 0, False)
+    assert outcome("good")[:4] == ("success", 7, 4, 15)
+
+
 def test_promised_tables_are_written(spark, books):
     marks = book_jobs.advance_watermarks(spark, books, now=NOW)
     snapshots = analytics.store_metric_snapshots(spark, books, now=NOW)

@@ -38,8 +38,19 @@ AMOUNTS = [
     ("1.2.3", None, True),
     ("Rs. 1,000.00", None, True),
     ("500-", None, True),
-    ("--5", None, True),
-    ("INR -5.50", None, True),
+    ("--5", 500, False),
+    ("INR -5.50", -450, False),
+    ("500.00-", 50000, False),
+    ("-INR -5.50", 450, False),
+    ("5.-", 500, False),
+    ("---5", None, True),
+    ("INR -", None, True),
+    ("5-5", None, True),
+    ("5.5-", None, True),
+    ("-92233720368547758.08", -(2**63), False),
+    ("92233720368547758.07", 2**63 - 1, False),
+    ("92233720368547758.08", None, True),
+    ("INR -92233720368547759.99", -9223372036854775801, False),
     ("१२३", None, True),
     ("99999999999999999999", None, True),
 ]
