@@ -16,9 +16,12 @@ from ledgerflow.llm.bpe import codec, ids_text, read_ranks
 from ledgerflow.llm.common import stored
 from ledgerflow.llm.contamination import contamination
 from ledgerflow.llm.exact_dedup import copies
+from ledgerflow.llm.languages import language_of, language_profiles
 from ledgerflow.llm.licenses import scan_licenses
+from ledgerflow.llm.phrases import collocations
 from ledgerflow.llm.shards import shard_of, write_shards
 from ledgerflow.llm.simhash import near_groups
+from ledgerflow.llm.spellings import letter_runs, spelling_forms
 from ledgerflow.llm.token_counts import token_counter
 from ledgerflow.llm.toxicity import TokenField, fit_toxicity, toxicity
 from ledgerflow.llm.url_rules import judge_urls
@@ -30,6 +33,8 @@ SHINGLE, MAX_BITS = 4, 4
 # Benchmark overlap: words per window, and the share of a document (one in so many words) that condemns it.
 WINDOW, CONTAMINATED_SHARE = 13, 20
 TOKEN_LIMIT = 512
+# Spelling variants: letters and occurrences that a word needs.
+WORD_LETTERS, WORD_COUNT = 5, 3
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
@@ -134,3 +139,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, path).select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                                              F.col("kind").alias("record_type"),
                                              F.col("refers").cast("long").alias("refers_to"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of every longer word of the corpus, and how many words differ from it by one letter."""
+    words = letter_runs(documents(spark, folder)).where((F.length("word") >= WORD_LETTERS) & (F.col("n") >= WORD_COUNT))
+    return spelling_forms(words)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles of the labelled documents that are not held out."""
+    docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text", "lang")
+    predict = language_of(spark, language_profiles(docs.where(~held_out(F.col("doc_id")))))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), predict("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations(spark.read.parquet(table_path(folder, "documents")))
