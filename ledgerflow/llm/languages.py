@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
-            mine = batch.column("text").filter(pa.compute.equal(batch.column("lang"), lang))
+            mine = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
             for part in slices(iter([mine])):
                 triples, n = np.unique(np.concatenate([letter_triples(text) for text in part.to_pylist()]), return_counts=True)
                 total = sums.setdefault(lang, np.zeros(DIMENSIONS, np.int64))
@@ -113,16 +114,17 @@ def language_of(spark: SparkSession, profiles: dict[str, np.ndarray]):
 
     Equally close languages are decided by name.
     """
+    profiles = profiles or {UNKNOWN: np.zeros(DIMENSIONS)}
     names = sorted(profiles)
-    shared = spark.sparkContext.broadcast(np.array([profiles[name] for name in names]).reshape(-1, DIMENSIONS))
+    shared = spark.sparkContext.broadcast(np.array([profiles[name] for name in names]))
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
             vectors = text_vectors(part.to_pylist() or [None])[:len(part)]
             lengths = np.linalg.norm(vectors, axis=1)
-            known = (lengths > 0) & bool(names)
-            closeness = np.zeros((len(part), max(1, len(names))))
+            known = lengths > 0
+            closeness = np.zeros((len(part), len(names)))
             closeness[known] = vectors[known] @ shared.value.T / lengths[known, None]
             best = closeness.argmax(axis=1)
             yield pa.StructArray.from_arrays(
