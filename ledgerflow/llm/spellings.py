@@ -197,7 +197,8 @@ def spelling_forms(words: DataFrame, times: int = 2) -> DataFrame:
     near word (of equals the first), if it occurs at least ``times`` (two or more) as often, ``form_n`` its
     count; ``root`` is the end of the chain of forms, the word itself if it has none; ``n_near`` counts the near words.
     """
-    forward = with_nodes(words.select("word", "n"), "word", "before").withColumnRenamed("place", "number")
+    words = stored(words.select("word", "n"), "words")
+    forward = with_nodes(words, "word", "before").withColumnRenamed("place", "number")
     both = stored(with_nodes(forward.withColumn("reversed", F.reverse("word")), "reversed", "after"), "nodes")
     near = stored(near_words(both), "near")
     formed = near.join(both.select("number", "n"), "number").where(F.col("best.n") >= times * F.col("n"))
