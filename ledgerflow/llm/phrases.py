@@ -15,7 +15,7 @@ each time. Phrases never cross ``.,;:!?`` or a line break.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,13 +25,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import byte_values, stored
+from ledgerflow.llm.common import byte_values, slices, stored
 
 MAX_WORDS = 4
 # Most phrases in one broadcast trie (about a hundred bytes each).
 TRIE_PHRASES = 1_000_000
 # Words whose texts are stored together, and the bytes of distinct words that a task remembers.
-ROW_WORDS, HELD_BYTES = 500_000, 100_000_000
+ROW_WORDS, HELD_BYTES = 500_000, 50_000_000
 
 BREAK = b"\xff"  # no byte of a UTF-8 text
 _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" ")
@@ -46,15 +46,45 @@ def words_and_breaks(text: bytes) -> list[bytes]:
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Language and words of many texts at a time."""
-    for batch in batches:
-        waiting: dict[str, list[bytes]] = {}
+    waiting: dict[str, list[bytes]] = {}
+    held = 0
+    for batch in slices(batches):
         for lang, text in zip(batch.column("lang").to_pylist(), byte_values(batch.column("text"))):
             words = waiting.setdefault(lang, [])
+            held -= len(words)
             words.append(BREAK)
             words += words_and_breaks(text)
-            if len(words) >= ROW_WORDS:
-                yield lang, waiting.pop(lang)
-        yield from waiting.items()
+            held += len(words)
+            if held >= ROW_WORDS:
+                yield from waiting.items()
+                waiting, held = {}, 0
+    yield from waiting.items()
+
+
+def language_key(lang: str) -> int:
+    """What the keys of a language's words differ by from those of other languages."""
+    return xxhash.xxh3_64_intdigest(lang, 1) - 2**63
+
+
+class WordKeys(dict):
+    """64-bit keys of words, 0 for a break; remembered up to a number of bytes."""
+
+    def __init__(self):
+        super().__init__({BREAK: 0})
+        self.held = 0
+
+    def __missing__(self, word: bytes) -> int:
+        if self.held > HELD_BYTES:
+            self.clear()
+            self[BREAK], self.held = 0, 0
+        self.held += 150 + len(word)
+        key = self[word] = xxhash.xxh3_64_intdigest(word) - 2**63
+        return key
+
+    def of(self, lang: str, words: Iterable[bytes]) -> np.ndarray:
+        """The keys of words of a language."""
+        keys = np.fromiter(map(self.__getitem__, words), np.int64)
+        return np.where(keys == 0, 0, keys ^ language_key(lang))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,52 +92,36 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter] = {}
 
     def rows() -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
+        while counts:
+            lang, found = counts.popitem()
             del found[BREAK]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string()),
-                 pa.array([word_key(lang, word) for word in found], pa.int64()), pa.array(found.values(), pa.int64())],
-                ["lang", "word", "key", "n"])
-        counts.clear()
+                 pa.array(found.values(), pa.int64())], ["lang", "word", "n"])
 
     read = 0
     for lang, words in by_language(batches):
         counts.setdefault(lang, Counter()).update(words)
         read += sum(map(len, words))
-        if read + 100 * sum(map(len, counts.values())) > HELD_BYTES:
+        if read + 150 * sum(map(len, counts.values())) > HELD_BYTES:
             yield from rows()
             read = 0
     yield from rows()
 
 
-def word_key(lang: str, word: bytes) -> int:
-    """A nonzero 64-bit key of a word of a language."""
-    return xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang)) - 2**63 or 1
-
-
-class WordKeys(dict):
-    """Keys of the words of one language, remembered up to a number of bytes."""
-
-    def __init__(self, lang: str):
-        super().__init__({BREAK: 0})
-        self.lang, self.held = lang, 0
-
-    def __missing__(self, word: bytes) -> int:
-        if self.held > HELD_BYTES:
-            self.clear()
-            self[BREAK], self.held = 0, 0
-        self.held += 150 + len(word)
-        key = self[word] = word_key(self.lang, word)
-        return key
+def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``lang``, ``word`` and ``n`` with the key of the word."""
+    known = WordKeys()
+    for batch in batches:
+        keys = [known.of(lang, [word])[0] for lang, word in zip(batch.column("lang").to_pylist(), byte_values(batch.column("word")))]
+        yield batch.append_column("key", pa.array(keys, pa.int64()))
 
 
 def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as arrays of word keys, 0 where a phrase must end."""
-    keys: dict[str, WordKeys] = {}
+    known = WordKeys()
     for lang, words in by_language(batches):
-        known = keys.setdefault(lang, WordKeys(lang))
-        codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        yield pa.RecordBatch.from_arrays([pa.array([codes.tobytes()], pa.binary())], ["codes"])
+        yield pa.RecordBatch.from_arrays([pa.array([known.of(lang, words).tobytes()], pa.binary())], ["codes"])
 
 
 FREE, ROOT = -1, -2
@@ -161,16 +175,17 @@ class DoubleArray:
         """Put the children of ``state`` where all their places are free; returns the first free place."""
         at = start
         while True:
-            self._grow(at + 256 + children[-1])
-            tries = np.arange(at, at + 256)
-            fits = np.flatnonzero((self.parent[tries[:, None] + children] == FREE).all(axis=1))
+            self._grow(at + 4096 + children[-1])
+            fits = np.arange(at, at + 4096)
+            for child in range(0, len(children), 16):
+                fits = fits[(self.parent[fits[:, None] + children[child:child + 16]] == FREE).all(axis=1)]
             if len(fits):
                 break
-            at += 256
-        self.parent[tries[fits[0]] + children] = state
-        self.base[state] = tries[fits[0]] - first
-        # Places that many parents could not use are given up, so that the search stays short.
-        return start + 256 if at > start + 1024 else start
+            at += 4096
+        self.parent[fits[0] + children] = state
+        self.base[state] = fits[0] - first
+        # Places that a parent could not use are given up in part, so that the search stays short.
+        return start if at == start else start + 1024
 
     def ends(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text positions at which a phrase begins, and its row; ``symbols`` is -1 for other words."""
@@ -268,9 +283,10 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2_000, covered
     Equal scores rank by ``a``, then by the phrase.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(texts.mapInArrow(count_words, "lang string, word string, key long, n long")
-                   .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "words")
-    frequent = words.where(F.col("n") >= min_count)
+    words = stored(texts.mapInArrow(count_words, "lang string, word string, n long")
+                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    frequent = stored(words.where(F.col("n") >= min_count).mapInArrow(
+        add_keys, "lang string, word string, n long, key long"), "frequent")
     encoded = stored(texts.mapInArrow(encode_texts, "codes binary"), "encoded")
     phrases = stored(spelled(phrase_counts(encoded, frequent, min_count), frequent), "phrases")
     size = F.size("words")
