@@ -1,7 +1,6 @@
 """Phrases whose words keep company: frequent word sequences, scored by how rarely their parts part.
 
-Texts are stored once as arrays of word keys. Then phrases grow word by word. A phrase can only be
-frequent if the phrases without its last and without its first word are, so each round takes the
+Phrases grow word by word. A phrase can only be frequent if the phrases without its last and without its first word are, so each round takes the
 frequent phrases of one length as a double-array trie to every text: numpy advances all text
 positions through it together, one word a level, and counts the states in which they end. Where a
 frequent phrase is followed by another, the longer phrase is noted; those noted often enough are
@@ -30,7 +29,7 @@ from ledgerflow.llm.common import byte_values, slices, stored
 MAX_WORDS = 4
 # Most phrases in one broadcast trie (about a hundred bytes each).
 TRIE_PHRASES = 1_000_000
-# Words whose texts are stored together, and the bytes of distinct words that a task remembers.
+# Words that are looked at together, and the bytes of distinct words that a task remembers.
 ROW_WORDS, HELD_BYTES = 500_000, 50_000_000
 
 BREAK = b"\xff"  # no byte of a UTF-8 text
@@ -117,13 +116,6 @@ def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("key", pa.array(keys, pa.int64()))
 
 
-def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as arrays of word keys, 0 where a phrase must end."""
-    known = WordKeys()
-    for lang, words in by_language(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([known.of(lang, words).tobytes()], pa.binary())], ["codes"])
-
-
 FREE, ROOT = -1, -2
 
 
@@ -203,7 +195,7 @@ class DoubleArray:
 
 
 def count_phrases(shared: Broadcast, only_trie: bool, enough: int):
-    """A function over stored texts: counts of the phrases of a trie, and phrases one word longer.
+    """A function over texts: counts of the phrases of a trie, and phrases one word longer.
 
     The longer ones carry how often they were met, up to ``enough``. If the trie holds all frequent
     phrases of its length, those without a frequent end are left out.
@@ -216,23 +208,23 @@ def count_phrases(shared: Broadcast, only_trie: bool, enough: int):
         trie = shared.value
         length = trie.phrases.shape[1]
         total = np.zeros(len(trie.phrases), np.int64)
-        for batch in batches:
-            for codes in batch.column("codes"):
-                words, text = np.unique(np.frombuffer(codes.as_buffer(), np.int64), return_inverse=True)
-                symbols = np.minimum(np.searchsorted(trie.keys, words), len(trie.keys) - 1)
-                symbols[trie.keys[symbols] != words] = -1
-                at, phrase = trie.ends(symbols[text])
-                total += np.bincount(phrase, minlength=len(total))
-                if length == MAX_WORDS:
-                    continue
-                begins = np.zeros(len(text) + 1, bool)
-                begins[at] = True
-                inside = at + length < len(text)
-                at, phrase = at[inside], phrase[inside]
-                goes_on = begins[at + 1] if only_trie else words[text[at + length]] != 0
-                longer, n = np.unique(phrase[goes_on] * len(words) + text[at[goes_on] + length], return_counts=True)
-                phrase, last = np.divmod(longer, len(words))
-                yield rows(np.column_stack([trie.phrases[phrase], words[last]]), np.minimum(n, enough))
+        known = WordKeys()
+        for lang, found in by_language(batches):
+            words, text = np.unique(known.of(lang, found), return_inverse=True)
+            symbols = np.minimum(np.searchsorted(trie.keys, words), len(trie.keys) - 1)
+            symbols[trie.keys[symbols] != words] = -1
+            at, phrase = trie.ends(symbols[text])
+            total += np.bincount(phrase, minlength=len(total))
+            if length == MAX_WORDS:
+                continue
+            begins = np.zeros(len(text) + 1, bool)
+            begins[at] = True
+            inside = at + length < len(text)
+            at, phrase = at[inside], phrase[inside]
+            goes_on = begins[at + 1] if only_trie else words[text[at + length]] != 0
+            longer, n = np.unique(phrase[goes_on] * len(words) + text[at[goes_on] + length], return_counts=True)
+            phrase, last = np.divmod(longer, len(words))
+            yield rows(np.column_stack([trie.phrases[phrase], words[last]]), np.minimum(n, enough))
         found = np.flatnonzero(total)
         yield rows(trie.phrases[found], total[found])
 
@@ -242,7 +234,7 @@ def count_phrases(shared: Broadcast, only_trie: bool, enough: int):
 def phrase_counts(texts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """Keys and counts of all phrases of one to ``MAX_WORDS`` words that occur ``min_count`` times.
 
-    ``texts`` are stored texts (``encode_texts``), ``words`` the keys of the frequent words.
+    ``texts`` has ``lang`` and ``text``, ``words`` the ``key`` of every frequent word.
     """
     spark = texts.sparkSession
     phrases = words.select(F.col("key").alias("w1"), *(F.lit(0).cast("long").alias(c) for c in WORD_COLUMNS[1:]))
@@ -287,8 +279,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2_000, covered
                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     frequent = stored(words.where(F.col("n") >= min_count).mapInArrow(
         add_keys, "lang string, word string, n long, key long"), "frequent")
-    encoded = stored(texts.mapInArrow(encode_texts, "codes binary"), "encoded")
-    phrases = stored(spelled(phrase_counts(encoded, frequent, min_count), frequent), "phrases")
+    phrases = stored(spelled(phrase_counts(texts, frequent, min_count), frequent), "phrases")
     size = F.size("words")
     candidates = phrases.where(size > 1)
 
