@@ -6,7 +6,7 @@ rows never meet another's and the same operators run over one client or all of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import with_paise
@@ -122,27 +122,37 @@ def mart_ledgers(classified: DataFrame) -> DataFrame:
         F.coalesce("closing_balance_paise", F.lit(0).cast("long")).alias("closing_balance_paise"))
 
 
+# Holds the sum of any number of amounts.
+TOTAL_TYPE = "decimal(38,0)"
+
+
+def exact_sum(amount: Column | str) -> Column:
+    """The sum of whole numbers as a decimal; ``as_paise`` turns it into a long."""
+    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(28,0)"))
+
+
+def as_paise(total: Column) -> Column:
+    """A total as a long, or null where it doesn't fit one."""
+    return total.try_cast("long")
+
+
 def daily_party_totals(voucher_rows: DataFrame) -> DataFrame:
     """Vouchers of known clients summed per client, voucher type, party and date text.
 
     This is the one pass over the voucher rows that every voucher aggregate downstream
     starts from (period terms, aging, party totals, monthly totals, party activity), so the
     book is read and its money text parsed once per plan. A null party counts as ``''``.
-    ``total_paise`` and ``voucher_count`` cover readable amounts only (a blank amount counts
-    as 0); ``rejects`` counts unreadable ones, and one more where the total exceeds a long;
-    ``row_count`` counts all rows. The date text is parsed after grouping, once per group
-    instead of once per row.
+    ``total_paise`` (a decimal, which no sum exceeds) and ``voucher_count`` cover readable amounts
+    only (a blank amount counts as 0); ``rejects`` counts unreadable ones; ``row_count`` counts all
+    rows. The date text is parsed after grouping, once per group instead of once per row.
     """
     rows = with_paise(voucher_rows.where(F.col("known"))
                       .select("client_id", "voucher_type", "party", "date", "amount"),
                       "amount", "amount_paise", "rejected")
-    readable = ~F.col("rejected")
-    total = F.try_sum(F.when(readable, F.coalesce("amount_paise", F.lit(0).cast("long"))))
-    overflow = total.isNull() & (F.count(F.when(readable, F.lit(1))) > 0)
     totals = (rows.groupBy("client_id", "voucher_type", F.coalesce("party", F.lit("")).alias("party"), "date")
-              .agg(F.coalesce(total, F.lit(0).cast("long")).alias("total_paise"),
-                   F.count(F.when(readable, F.lit(1))).alias("voucher_count"),
-                   (F.count(F.when(F.col("rejected"), F.lit(1))) + overflow.cast("long")).alias("rejects"),
+              .agg(F.coalesce(exact_sum("amount_paise"), F.lit(0)).cast(TOTAL_TYPE).alias("total_paise"),
+                   F.count(F.when(~F.col("rejected"), F.lit(1))).alias("voucher_count"),
+                   F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejects"),
                    F.count(F.lit(1)).alias("row_count")))
     return with_book_date(totals, "date", "voucher_date")
 
@@ -194,12 +204,15 @@ def _by_party(daily: DataFrame, voucher_type: str, first: str, last: str) -> Dat
     return (daily.where((F.col("voucher_type") == voucher_type) & (F.col("party") != "")
                         & (F.col("voucher_count") > 0))
             .groupBy("client_id", "party")
-            .agg(F.try_sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count"),
+            .agg(as_paise(exact_sum("total_paise")).alias("total_paise"), F.sum("voucher_count").alias("voucher_count"),
                  F.min("date").alias(first), F.max("date").alias(last)))
 
 
 def sales_by_party(daily: DataFrame) -> DataFrame:
-    """Lifetime sales per client and untrimmed party name; invalid dates count too."""
+    """Lifetime sales per client and untrimmed party name; invalid dates count too.
+
+    A total beyond the range of a long is null.
+    """
     return _by_party(daily, "Sales", "first_sale_date", "last_sale_date")
 
 
@@ -212,4 +225,4 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
     """Totals and counts per client, voucher type and calendar month with rows."""
     return (daily.where(F.col("voucher_date").isNotNull() & (F.col("voucher_count") > 0))
             .groupBy("client_id", "voucher_type", month_text(F.col("voucher_date")).alias("month"))
-            .agg(F.try_sum("total_paise").alias("total_paise"), F.sum("voucher_count").alias("voucher_count")))
+            .agg(as_paise(exact_sum("total_paise")).alias("total_paise"), F.sum("voucher_count").alias("voucher_count")))

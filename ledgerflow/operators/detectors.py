@@ -63,13 +63,13 @@ def detector_rows(metrics: DataFrame) -> dict[str, tuple[Column, list[tuple[str,
     top3 = F.coalesce(conc["top_3_pct"], F.lit(0.0))
     concentration = F.when(conc.isNotNull(), _grade(top3, "concentration_risk", True))
 
-    overdue = aging["b91_180"] + aging["b180_plus"]
-    overdue_pct = overdue.cast("double") * F.lit(100.0) / aging["total"].cast("double")
+    overdue = F.try_add(aging["b91_180"], aging["b180_plus"])
+    overdue_pct = F.try_divide(overdue.cast("double") * F.lit(100.0), aging["total"].cast("double"))
     aging_sev = F.when(aging.isNotNull() & (aging["total"] != 0), _grade(overdue_pct, "aging_deterioration", True))
 
     due = pay_aging["b0_30"]
     cash = burn["cash_on_hand_paise"]
-    coverage = cash.cast("double") / due.cast("double")
+    coverage = F.try_divide(cash.cast("double"), due.cast("double"))
     cliff = F.when(pay_aging.isNotNull() & burn.isNotNull() & (due != 0) & (cash != 0),
                    _grade(coverage, "payable_cliff", False))
 

@@ -31,7 +31,7 @@ def _rule_result(rule: Column) -> Column:
     code, limit = rule["rule_code"], rule["limit_value"]
     trend, nwc, dso = _m("revenue.monthly_trend"), _m("working_capital.net_working_capital"), _m("receivables.dso")
     aging = _m("receivables.aging_buckets")
-    overdue_pct = F.when(aging["total"] != 0, (aging["b91_180"] + aging["b180_plus"]).cast("double")
+    overdue_pct = F.when(aging["total"] != 0, F.try_add(aging["b91_180"], aging["b180_plus"]).cast("double")
                          * F.lit(100.0) / aging["total"].cast("double"))
     passed = (F.when(code == "min_revenue_6m", trend["total_paise"] >= limit)
               .when(code == "positive_nwc", nwc["nwc_paise"] > 0)
@@ -66,7 +66,7 @@ def _amount(product: Column) -> Column:
     basis = product["basis"]
     nwc = _m("working_capital.net_working_capital")["nwc_paise"]
     aging = _m("receivables.aging_buckets")
-    clean = aging["total"] - aging["b91_180"] - aging["b180_plus"]
+    clean = F.try_subtract(F.try_subtract(aging["total"], aging["b91_180"]), aging["b180_plus"])
     raw = (F.when(basis == "nwc", (nwc.cast("decimal(20,0)") * F.lit(Decimal(policy.NWC_MULTIPLIER))).cast("long"))
            .when(basis == "receivables",
                  (clean.cast("decimal(20,0)") * F.lit(Decimal(policy.RECEIVABLES_MULTIPLIER))).cast("long")))

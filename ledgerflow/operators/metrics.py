@@ -10,12 +10,15 @@ row, as for burn rate without payments); a null field inside it means "undefined
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import policy
 from ledgerflow.functions.dates import month_text
 from ledgerflow.functions.numbers import round_even
+from ledgerflow.operators.books import as_paise, exact_sum
 from ledgerflow.params import PERIOD_DAYS, RunParams
 
 # Short column names of the metric structs in the wide row, by metric code.
@@ -39,9 +42,6 @@ METRIC_COLUMNS = {
 
 BUCKETS = ("b0_30", "b31_60", "b61_90", "b91_180", "b180_plus")
 TOP_PARTIES = 10
-# A client whose absolute amounts add up to more than this (in paise) is failed: below it no sum or
-# difference of its amounts exceeds a long, whatever their signs.
-MAX_TURNOVER_PAISE = 9.0e18
 
 
 def _zero() -> Column:
@@ -49,19 +49,9 @@ def _zero() -> Column:
 
 
 def _sum_if(cond: Column, amount: Column | None = None) -> Column:
+    """The sum of the amounts that meet ``cond``; null if it exceeds a long."""
     amount = F.col("total_paise") if amount is None else amount
-    return F.coalesce(F.try_sum(F.when(cond, amount)), _zero())
-
-
-def _too_large(amount: Column) -> Column:
-    return F.coalesce(F.sum(F.abs(amount.cast("double"))) > MAX_TURNOVER_PAISE, F.lit(False))
-
-
-def _zero_if_too_large(terms: DataFrame, rejects: str) -> DataFrame:
-    """Count ``too_large`` as a reject and clear the client's sums, so that later arithmetic holds."""
-    sums = [c for c in terms.columns if c not in ("client_id", rejects, "too_large")]
-    return terms.select("client_id", F.when(F.col("too_large"), 1).otherwise(F.col(rejects)).alias(rejects),
-                        *(F.when(F.col("too_large"), _zero()).otherwise(F.col(c)).alias(c) for c in sums))
+    return as_paise(F.coalesce(exact_sum(F.when(cond, amount)), F.lit(0)))
 
 
 def _bucket_sums(prefix: str, cond: Column, age: Column) -> list[Column]:
@@ -92,8 +82,7 @@ def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
     month_index = (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
     payment_in_period = in_period & (vtype == "Payment")
     amount = F.col("total_paise")
-    return _zero_if_too_large(daily.groupBy("client_id").agg(
-        _too_large(amount).alias("too_large"),
+    return daily.groupBy("client_id").agg(
         (F.sum("rejects") > 0).cast("int").alias("voucher_rejects"),
         _sum_if(in_period & (vtype == "Sales"), amount).alias("sales"),
         _sum_if(in_period & (vtype == "Purchase"), amount).alias("purchases"),
@@ -103,17 +92,16 @@ def voucher_terms(daily: DataFrame, params: RunParams) -> DataFrame:
                    _zero()).alias("payment_month_mask"),
         *_bucket_sums("ra", day.isNotNull() & readable & (vtype == "Sales"), age),
         *_bucket_sums("pa", day.isNotNull() & readable & (vtype == "Purchase"), age),
-    ), "voucher_rejects")
+    )
 
 
 def ledger_terms(classified: DataFrame) -> DataFrame:
     """Per-client balance sums: receivables, payables, cash, stock, current assets and liabilities."""
     cat = F.col("standard_category")
     bal = F.coalesce(F.col("closing_balance_paise"), _zero())
-    size = F.when(bal < 0, F.try_subtract(_zero(), bal)).otherwise(bal)
+    size = F.abs(bal.cast("decimal(19,0)"))
     stock_name = F.lower(F.col("name")).contains("stock") | F.lower(F.col("name")).contains("inventory")
-    return _zero_if_too_large(classified.groupBy("client_id").agg(
-        _too_large(bal).alias("too_large"),
+    return classified.groupBy("client_id").agg(
         F.max(F.col("balance_rejected").cast("int")).alias("ledger_rejects"),
         _sum_if(cat == "sundry_debtors", bal).alias("ar"),
         _sum_if(cat == "sundry_creditors", size).alias("ap"),
@@ -121,7 +109,7 @@ def ledger_terms(classified: DataFrame) -> DataFrame:
         _sum_if((cat == "current_asset") & stock_name, bal).alias("stock"),
         _sum_if(cat.isin("cash", "bank", "sundry_debtors", "current_asset", "loans_advances"), bal).alias("ca"),
         _sum_if(cat.isin("sundry_creditors", "current_liability", "duties_taxes"), size).alias("cl"),
-    ), "ledger_rejects")
+    )
 
 
 def concentration_terms(by_party: DataFrame, prefix: str) -> DataFrame:
@@ -135,7 +123,9 @@ def concentration_terms(by_party: DataFrame, prefix: str) -> DataFrame:
     top = (by_party.select("client_id", "party", "total_paise", "voucher_count",
                            F.row_number().over(rank_window).alias("rank"))
            .where(F.col("rank") <= TOP_PARTIES))
-    totals = by_party.groupBy("client_id").agg(F.try_sum("total_paise").alias("all_paise"))
+    whole = exact_sum("total_paise")
+    totals = by_party.groupBy("client_id").agg(
+        F.when(F.count("total_paise") == F.count(F.lit(1)), as_paise(whole)).alias("all_paise"))
     listed = top.groupBy("client_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "party", "total_paise", "voucher_count"))).alias("ranked"))
     joined = totals.join(listed, "client_id", "left")
@@ -150,7 +140,7 @@ def concentration_terms(by_party: DataFrame, prefix: str) -> DataFrame:
                              lambda acc, p: acc + F.rint(p["percentage"] * F.lit(100.0)).cast("long"))
     top3 = F.when(positive, hundredths.cast("double") / F.lit(100.0))
     return joined.select(
-        "client_id",
+        "client_id", F.lit(True).alias(f"{prefix}_parties"),
         total.alias(f"{prefix}_total"),
         parties.alias(f"{prefix}_top"),
         top3.alias(f"{prefix}_top3"))
@@ -165,15 +155,20 @@ def sales_month_terms(monthly: DataFrame) -> DataFrame:
 
 def wide_inputs(clients: DataFrame, vouchers: DataFrame, ledgers: DataFrame, receivable_parties: DataFrame,
                 payable_parties: DataFrame, months: DataFrame) -> DataFrame:
-    """Known clients left-joined to every per-client term; empty books give zeros."""
+    """Known clients left-joined to every per-client term; empty books give zeros.
+
+    A sum that exceeds a long is null, and so is every figure built on it.
+    """
     wide = (clients.join(vouchers, "client_id", "left")
             .join(ledgers, "client_id", "left")
             .join(receivable_parties, "client_id", "left")
             .join(payable_parties, "client_id", "left")
             .join(months, "client_id", "left"))
-    zero_cols = ["sales", "purchases", "inflows", "outflows", "payment_month_mask", "ar", "ap", "cash", "stock",
-                 "ca", "cl", "rc_total", "pc_total"] + [f"{p}_{b}" for p in ("ra", "pa") for b in BUCKETS]
-    filled = {c: F.coalesce(F.col(c), _zero()) for c in zero_cols}
+    buckets = [f"{p}_{b}" for p in ("ra", "pa") for b in BUCKETS]
+    terms = {"voucher_rejects": ["sales", "purchases", "inflows", "outflows", "payment_month_mask", *buckets],
+             "ledger_rejects": ["ar", "ap", "cash", "stock", "ca", "cl"], "rc_parties": ["rc_total"], "pc_parties": ["pc_total"]}
+    filled = {c: F.when(F.col(present).isNotNull(), F.col(c)).otherwise(_zero())
+              for present, columns in terms.items() for c in columns}
     filled["failed"] = (F.coalesce("voucher_rejects", F.lit(0)) + F.coalesce("ledger_rejects", F.lit(0))) > 0
     filled["failed_layer"] = (F.when(F.coalesce("ledger_rejects", F.lit(0)) > 0, F.lit(2))
                               .when(F.coalesce("voucher_rejects", F.lit(0)) > 0, F.lit(3)))
@@ -191,16 +186,17 @@ def _days_ratio(num: Column, den: Column) -> Column:
 
 def _aging(prefix: str) -> Column:
     cols = [F.col(f"{prefix}_{b}").alias(b) for b in BUCKETS]
-    total = sum((F.col(f"{prefix}_{b}") for b in BUCKETS[1:]), F.col(f"{prefix}_{BUCKETS[0]}"))
+    total = reduce(F.try_add, (F.col(f"{prefix}_{b}") for b in BUCKETS))
     return F.struct(F.lit(None).cast("double").alias("value"), *cols, total.alias("total"))
 
 
 def _concentration(prefix: str) -> Column:
-    positive = F.col(f"{prefix}_total") > 0
+    total = F.col(f"{prefix}_total")
+    positive = total > 0
     top = F.col(f"{prefix}_top")
     empty = F.array().cast("array<struct<party:string,total_paise:bigint,percentage:double,voucher_count:bigint>>")
     return F.struct(
-        F.when(positive, F.col(f"{prefix}_top3")).otherwise(F.lit(0.0)).alias("value"),
+        F.when(positive, F.col(f"{prefix}_top3")).when(total.isNotNull(), F.lit(0.0)).alias("value"),
         F.when(positive, F.col(f"{prefix}_top3")).alias("top_3_pct"),
         F.col(f"{prefix}_total").alias("total_paise"),
         F.when(positive, top).otherwise(empty).alias("top_parties"))
@@ -230,6 +226,7 @@ def metric_structs(params: RunParams) -> dict[str, Column]:
     sales, purchases = F.col("sales"), F.col("purchases")
     ar, ap, cash, stock = F.col("ar"), F.col("ap"), F.col("cash"), F.col("stock")
     ca, cl = F.col("ca"), F.col("cl")
+    net, nwc = F.try_subtract("inflows", "outflows"), F.try_subtract("ca", "cl")
     dso = F.when(sales > 0, _days_ratio(ar, sales))
     dpo = F.when(purchases > 0, _days_ratio(ap, purchases))
     dio_raw = F.when(purchases > 0, _days_ratio(stock, purchases))
@@ -249,10 +246,10 @@ def metric_structs(params: RunParams) -> dict[str, Column]:
         "payables.aging_buckets": _aging("pa"),
         "payables.concentration": _concentration("pc"),
         "cash_flow.net_operating": F.struct(
-            (F.col("inflows") - F.col("outflows")).cast("double").alias("value"),
+            net.cast("double").alias("value"),
             F.col("inflows").alias("inflows_paise"), F.col("outflows").alias("outflows_paise"),
             sales.alias("sales_paise"), purchases.alias("purchases_paise"),
-            (F.col("inflows") - F.col("outflows")).alias("net_cf_paise")),
+            net.alias("net_cf_paise")),
         "cash_flow.burn_rate": F.when(pay_months > 0, F.struct(
             runway.alias("value"), burn.cast("long").alias("monthly_burn_paise"),
             cash.alias("cash_on_hand_paise"), runway.alias("runway_days"))),
@@ -260,8 +257,8 @@ def metric_structs(params: RunParams) -> dict[str, Column]:
             F.when(cl > 0, round_even(_ratio(ca, cl), 4)).alias("value"),
             ca.alias("current_assets_paise"), cl.alias("current_liabilities_paise")),
         "working_capital.net_working_capital": F.struct(
-            (ca - cl).cast("double").alias("value"), ca.alias("current_assets_paise"),
-            cl.alias("current_liabilities_paise"), (ca - cl).alias("nwc_paise")),
+            nwc.cast("double").alias("value"), ca.alias("current_assets_paise"),
+            cl.alias("current_liabilities_paise"), nwc.alias("nwc_paise")),
         "revenue.monthly_trend": F.struct(
             trend_total.cast("double").alias("value"), trend_total.alias("total_paise"),
             trend_months.alias("months")),

@@ -58,7 +58,7 @@ def trend_alerts(history: DataFrame, ends: list[dt.date]) -> DataFrame:
     last, quarter_ago = ends[-1], ends[-4]
     aging = F.col(METRIC_COLUMNS["receivables.aging_buckets"])
     overdue = F.when(aging["total"] != 0,
-                     (aging["b91_180"] + aging["b180_plus"]).cast("double") * 100.0 / aging["total"].cast("double"))
+                     F.try_add(aging["b91_180"], aging["b180_plus"]).cast("double") * 100.0 / aging["total"].cast("double"))
     cycle = F.col(METRIC_COLUMNS["ccc.cash_conversion_cycle"])["value"]
     now = F.col("day") == F.lit(last)
     rows = history.groupBy("client").agg(

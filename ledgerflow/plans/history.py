@@ -70,7 +70,7 @@ class PortfolioHistory(Portfolio):
     @cached_property
     def daily(self) -> DataFrame:
         arrived = B.daily_party_totals(self._by_arrival(self.voucher_rows))
-        return self._at_month_ends(write_new(arrived, new_location(self.spark, "arrival-totals")))
+        return self._at_month_ends(self.work.store(arrived))
 
     @cached_property
     def classified(self) -> DataFrame:

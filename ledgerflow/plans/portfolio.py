@@ -19,7 +19,7 @@ from ledgerflow.operators import metrics as M
 from ledgerflow.operators import settings as S
 from ledgerflow.params import RunParams
 from ledgerflow.session import ensure_checkpoint_dir
-from ledgerflow.sources.tables import Books, new_location, write_new
+from ledgerflow.sources.tables import Books, WorkTables
 from ledgerflow.sources.tenancy import attach_clients, client_tenants
 
 
@@ -27,11 +27,16 @@ class Portfolio:
     def __init__(self, books: Books, params: RunParams | None = None):
         self.books = books
         self.params = params or RunParams()
+        self.work = WorkTables(books.spark, "portfolio")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, params: RunParams | None = None) -> "Portfolio":
         return cls(Books(spark, root), params)
 
+    def release(self) -> None:
+        """Remove the daily totals that this portfolio stored, once none of its results is read any more."""
+        self.work.drop()
+
     @property
     def spark(self) -> SparkSession:
         return self.books.spark
@@ -107,7 +112,7 @@ class Portfolio:
         totals and party activity each read their own columns of it, instead of scanning and
         parsing the vouchers again.
         """
-        return write_new(B.daily_party_totals(self.voucher_rows), new_location(self.spark, "daily-totals"))
+        return self.work.store(B.daily_party_totals(self.voucher_rows))
 
     @cached_property
     def party_activity(self) -> DataFrame:

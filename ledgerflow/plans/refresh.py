@@ -1,4 +1,4 @@
-"""One batch refresh of the whole portfolio, writing every next result table.
+"""One batch refresh of the whole portfolio, replacing the results of the clients that need it.
 
 The flow is the lazy graph of ``Portfolio`` restricted to the clients that need a refresh
 (those with new source rows, or all when forced, optionally intersected with a given
@@ -6,15 +6,14 @@ list). Clients with an unknown vertical or unreadable money text fail on their o
 get a ``failed`` audit row and no results, and their watermarks do not move, so the next
 run retries them, while every other client is refreshed normally.
 
-Writes go to a fresh folder per run: first the per-client metric row (which cuts the
-lineage back to the books and is read by four result tables), then the result tables,
-then the audit, and the watermarks last, so a run that dies midway leaves the previous
-watermarks in place and is simply repeated.
+Results live in client buckets (``sources.results``). A refresh reads and rewrites only the
+buckets of its clients and commits them together, so a run that dies midway changes nothing and is
+simply repeated. The vouchers' daily totals are such a table too: a refresh parses only the
+vouchers above the id that the totals reach, and adds them.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,120 +32,112 @@ from ledgerflow.plans.portfolio import Portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS, STATE_SCHEMAS
 from ledgerflow.session import work_dir
 from ledgerflow.sources import changes
-from ledgerflow.sources.tables import Books, table_path, write_new
+from ledgerflow.sources.results import ResultTables
+from ledgerflow.sources.tables import Books, WorkTables, join_path, path_exists, table_path
+from ledgerflow.sources.tenancy import attach_clients
 
-# Stored result tables a refresh rewrites, in the order they are written.
-RESULT_TABLES = ("metric_snapshots", "alerts", "insights", "loan_recommendations", "classified_ledgers",
-                 "parties", "pipeline_runs", "sync_watermarks")
 
+def _schema(table: str):
+    return STATE_SCHEMAS.get(table) or SOURCE_SCHEMAS[table]
 
-def join_path(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
 
+def read_result(spark: SparkSession, version: str, table: str) -> DataFrame:
+    """A result table as of one refresh, ``version`` being the folder that it wrote."""
+    return ResultTables(spark, version).read(table, _schema(table))
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system the session can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
+def _stored(books: Books, results: ResultTables, table: str, buckets: set[int]) -> DataFrame:
+    """The rows of a stored table in ``buckets``; before the first refresh all that the books carry."""
+    if results.paths:
+        return results.read(table, _schema(table), buckets)
+    if table == "pipeline_runs" and path_exists(books.spark, table_path(books.root, table)):
+        return books.spark.read.schema(PIPELINE_RUNS).parquet(table_path(books.root, table))
+    return books.table(table) if table in SOURCE_SCHEMAS else books.spark.createDataFrame([], _schema(table))
 
-def state_books(spark: SparkSession, root: str, state_dir: str | None) -> Books:
-    """The source books of ``root`` with the stored result tables of ``state_dir`` when given."""
-    books = Books(spark, root)
-    frames = {}
-    if not state_dir:
-        if path_exists(spark, table_path(root, "pipeline_runs")):
-            frames["pipeline_runs"] = spark.read.schema(PIPELINE_RUNS).parquet(table_path(root, "pipeline_runs"))
-        return books.with_tables(**frames)
-    for table in RESULT_TABLES:
-        path = join_path(state_dir, table)
-        schema = STATE_SCHEMAS.get(table) or SOURCE_SCHEMAS.get(table)
-        if path_exists(spark, path):
-            frames[table] = spark.read.schema(schema).parquet(path)
-    return books.with_tables(**frames)
 
+def _voucher_totals(p: Portfolio, totals: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily totals of all vouchers of the portfolio's clients, and how far they reach.
 
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def _stored(books: Books, table: str) -> DataFrame:
-    """A stored table, or an empty one when the books carry none yet."""
-    if table in books._frames:
-        return books._frames[table]
-    if table in SOURCE_SCHEMAS:
-        return books.table(table)
-    return _empty(books.spark, STATE_SCHEMAS[table])
-
-
-def refresh(books: Books, params: RunParams, out_dir: str, clients: DataFrame | None = None) -> dict[str, str]:
-    """Refresh the portfolio of ``books`` and write every next result table under ``out_dir``.
-
-    Returns the path of each written table. ``clients`` limits the run to those clients;
-    ``params.force`` refreshes them even without new rows.
+    Stored ``totals`` are extended by the vouchers above their mark. They don't serve clients
+    whose tenants have changed since.
     """
+    last = p.books.vouchers.agg(F.max("id")).first()[0] or 0
+    tenants = p.bridge.where("known").groupBy("client_id").agg(F.sort_array(F.collect_set("tenant_id")).alias("tenants"))
+    reached = tenants.join(marks, ["client_id", "tenants"], "left").select("client_id", F.col("last_id").alias("_from"))
+    lowest, whole = reached.agg(F.min("_from"), F.count(F.when(F.col("_from").isNull(), 1))).first()
+    ids = F.col("id").between(F.lit(lowest + 1 if lowest is not None and not whole else -2**63), F.lit(last))
+    rows = attach_clients(p.books.vouchers.where(ids), p.bridge.join(reached, "client_id", "left"), p.bridge_rows)
+    new = B.daily_party_totals(rows.where(F.col("_from").isNull() | (F.col("id") > F.col("_from"))))
+    old = totals.join(reached.where(F.col("_from").isNotNull()), "client_id", "left_semi")
+    both = old.unionByName(new).groupBy("client_id", "voucher_type", "party", "date", "voucher_date").agg(
+        B.exact_sum("total_paise").cast(B.TOTAL_TYPE).alias("total_paise"),
+        *(F.sum(n).alias(n) for n in ("voucher_count", "rejects", "row_count")))
+    return both.select(*totals.columns), tenants.select("client_id", F.lit(last).cast("long").alias("last_id"), "tenants")
+
+
+def refresh(books: Books, params: RunParams, version: str, results: ResultTables, clients: DataFrame | None = None,
+            recount: bool = False) -> DataFrame:
+    """Refresh the portfolio of ``books`` from the stored ``results`` and write the new version.
+
+    ``clients`` limits the run to those clients; ``params.force`` refreshes them even without new
+    rows; ``recount`` reads all their vouchers again, for books whose old rows were changed.
+    Returns the run's audit rows.
+    """
+    work = WorkTables(books.spark, "refresh")
+    if results.paths:
+        books = books.with_tables(sync_watermarks=results.read("sync_watermarks", _schema("sync_watermarks")))
     full = Portfolio(books, params)
-    counts = write_new(changes.new_rows(books, full.tenants, full.bridge_rows), join_path(out_dir, "_new_rows"))
-    totals = counts.groupBy("client_id").agg(F.sum("n").alias("total"))
-    todo = totals if params.force else totals.where(F.col("total") > 0)
+    counts = work.store(changes.new_rows(books, full.tenants, full.bridge_rows))
+    todo = counts.groupBy("client_id").agg(F.sum("n").alias("total")).where(F.lit(params.force) | (F.col("total") > 0))
     if clients is not None:
         todo = todo.join(clients.select("client_id").distinct(), "client_id", "left_semi")
-    todo = write_new(todo.select("client_id"), join_path(out_dir, "_clients"))
-    p = full.only(todo)
+    todo = work.store(todo.select("client_id"))
+    buckets = set(range(results.buckets))
+    if results.paths:
+        buckets = {row[0] for row in todo.select(results.bucket()).distinct().collect()}
 
-    paths = {}
-    wide = write_new(p.metrics, join_path(out_dir, "_client_metrics"))
-    alerted = write_new(D.with_alerts(wide.where(~F.col("failed")), books.alerts, params),
-                     join_path(out_dir, "_client_alerts"))
-    # The money text that failed a client; the books are read again only if there is such a client.
-    failed = wide.where("failed").select("client_id")
-    rejects = B.amount_rejects(p.voucher_rows, p.ledger_rows).join(failed, "client_id", "left_semi")
-    paths["amount_rejects"] = join_path(out_dir, "amount_rejects")
-    (_empty(books.spark, rejects.schema) if failed.isEmpty() else rejects).write.parquet(paths["amount_rejects"])
-
-    long_metrics = W.merge_snapshots(_stored(books, "metric_snapshots"),
-                                     _long_metrics(alerted, params), params)
-    paths["metric_snapshots"] = join_path(out_dir, "metric_snapshots")
-    long_metrics.write.mode("errorifexists").parquet(paths["metric_snapshots"])
-
-    next_alerts = D.append_alerts(_stored(books, "alerts"), alerted, params)
-    paths["alerts"] = join_path(out_dir, "alerts")
-    next_alerts.write.mode("errorifexists").parquet(paths["alerts"])
-
-    insights = I.store_insights(_stored(books, "insights"), I.render_insights(alerted, params), params)
-    paths["insights"] = join_path(out_dir, "insights")
-    insights.write.mode("errorifexists").parquet(paths["insights"])
-
-    offers = L.with_offers(alerted, params)
-    recos = L.supersede_recommendations(_stored(books, "loan_recommendations"),
-                                        L.recommendations(offers, params), params)
-    paths["loan_recommendations"] = join_path(out_dir, "loan_recommendations")
-    recos.write.mode("errorifexists").parquet(paths["loan_recommendations"])
+    def stored(table: str) -> DataFrame:
+        return _stored(books, results, table, buckets)
 
+    replaced = {}  # new rows of each table, for all clients of the buckets
+    p = full.only(todo)
+    totals, marks = stored("daily_totals"), stored("voucher_marks")
+    nothing = F.lit(not recount)
+    p.daily, reached = _voucher_totals(p, totals.where(nothing), marks.where(nothing))
+    p.daily = work.store(p.daily)
+    for table, old, new in (("daily_totals", totals, p.daily), ("voucher_marks", marks, reached)):
+        replaced[table] = old.join(todo, "client_id", "left_anti").unionByName(new)
+
+    wide = work.store(p.metrics)
+    alerted = work.store(D.with_alerts(wide.where(~F.col("failed")), stored("alerts"), params))
     healthy = alerted.select("client_id")
+    replaced["metric_snapshots"] = W.merge_snapshots(stored("metric_snapshots"), _long_metrics(alerted, params), params)
+    replaced["alerts"] = D.append_alerts(stored("alerts"), alerted, params)
+    replaced["insights"] = I.store_insights(stored("insights"), I.render_insights(alerted, params), params)
+    replaced["loan_recommendations"] = L.supersede_recommendations(
+        stored("loan_recommendations"), L.recommendations(L.with_offers(alerted, params), params), params)
     classified = p.classified.join(healthy, "client_id", "left_semi").select(*B.CLASSIFIED_COLUMNS)
-    ledgers = W.merge_ledgers(_stored(books, "classified_ledgers"), classified, params)
-    paths["classified_ledgers"] = join_path(out_dir, "classified_ledgers")
-    ledgers.write.mode("errorifexists").parquet(paths["classified_ledgers"])
-
-    parties = W.merge_parties(_stored(books, "parties"),
-                              p.party_roles.join(healthy, "client_id", "left_semi"))
-    paths["parties"] = join_path(out_dir, "parties")
-    parties.write.mode("errorifexists").parquet(paths["parties"])
-
-    healthy_or_failed = alerted.unionByName(wide.where("failed"), allowMissingColumns=True)
-    audit = write_new(A.run_audit(full.resolved, healthy_or_failed, counts, params, refreshed=todo),
-                      join_path(out_dir, "_audit"))
-    runs = _stored(books, "pipeline_runs").unionByName(audit.select(*PIPELINE_RUNS.fieldNames()))
-    paths["pipeline_runs"] = join_path(out_dir, "pipeline_runs")
-    runs.write.mode("errorifexists").parquet(paths["pipeline_runs"])
+    replaced["classified_ledgers"] = W.merge_ledgers(stored("classified_ledgers"), classified, params)
+    replaced["parties"] = W.merge_parties(stored("parties"), p.party_roles.join(healthy, "client_id", "left_semi"))
 
+    outcomes = alerted.unionByName(wide.where("failed"), allowMissingColumns=True)
+    audit = work.store(A.run_audit(full.resolved, outcomes, counts, params, refreshed=todo))
     succeeded = audit.where(F.col("status") == "success").select("client_id")
-    marks = changes.advance_watermarks(_stored(books, "sync_watermarks"), counts, params, succeeded=succeeded)
-    paths["sync_watermarks"] = join_path(out_dir, "sync_watermarks")
-    marks.write.mode("errorifexists").parquet(paths["sync_watermarks"])
-    return paths
+    replaced["sync_watermarks"] = changes.advance_watermarks(
+        stored("sync_watermarks"), counts.where(results.bucket().isin(buckets)), params, succeeded=succeeded)
+    runs = audit.select(*PIPELINE_RUNS.fieldNames())
+
+    # The money text that failed a client; the books are read again only if there is such a client.
+    failed = wide.where("failed").select("client_id")
+    rejects = B.amount_rejects(p.voucher_rows, p.ledger_rows).join(failed, "client_id", "left_semi")
+    (rejects.limit(0) if failed.isEmpty() else rejects).write.parquet(join_path(version, "amount_rejects"))
+    history = runs if results.paths else stored("pipeline_runs").unionByName(runs)
+    for table, rows in replaced.items():
+        results.replace(version, table, rows, buckets)
+    results.append(version, "pipeline_runs", history)
+    results.commit(version)
+    work.drop()
+    return results.read("pipeline_runs", PIPELINE_RUNS).where(F.col("run_id") == params.run_id)
 
 
 def refresh_portfolio(spark: SparkSession, root: str, out_dir: str | None = None, as_of=None, now=None,
@@ -155,12 +146,11 @@ def refresh_portfolio(spark: SparkSession, root: str, out_dir: str | None = None
     """Refresh all results of the given clients (default: every client with new rows) in one run.
 
     Stored results come from ``state_dir`` when given (the ``out_dir`` of an earlier run),
-    else from the book folder. Returns this run's audit rows, read back from the written
-    run table.
+    else from the book folder; ``read_result`` reads those of this run. A forced run also reads all
+    vouchers again. Returns this run's audit rows.
     """
     params = run_params(as_of, now, run_id, force)
-    target = out_dir or work_dir(spark, "refresh", f"{params.run_id}-{uuid.uuid4().hex[:12]}")
+    version = out_dir or work_dir(spark, "refresh", f"{params.run_id}-{uuid.uuid4().hex[:12]}")
     wanted = None if clients is None else client_table(spark, clients)
-    paths = refresh(state_books(spark, root, state_dir), params, target, wanted)
-    runs = spark.read.schema(PIPELINE_RUNS).parquet(paths["pipeline_runs"])
-    return runs.where(F.col("run_id") == params.run_id).select(*A.RUN_COLUMNS)
+    runs = refresh(Books(spark, root), params, version, ResultTables(spark, state_dir), wanted, recount=force)
+    return runs.select(*A.RUN_COLUMNS)

@@ -20,6 +20,8 @@ def _schema(ddl: str) -> T.StructType:
 _TYPES = {
     "string": T.StringType,
     "long": T.LongType,
+    "total": lambda: T.DecimalType(38, 0),
+    "strings": lambda: T.ArrayType(T.StringType()),
     "int": T.IntegerType,
     "double": T.DoubleType,
     "boolean": T.BooleanType,
@@ -95,6 +97,11 @@ STATE_SCHEMAS = {
     "parties": _schema(
         "client_id string, canonical_name string, party_type string, first_seen_date date, last_seen_date date"),
     "pipeline_runs": PIPELINE_RUNS,
+    # Vouchers summed so far, and up to which id and for which tenants.
+    "daily_totals": _schema(
+        "client_id string, voucher_type string, party string, date string, total_paise total,"
+        " voucher_count long, rejects long, row_count long, voucher_date date"),
+    "voucher_marks": _schema("client_id string, last_id long, tenants strings"),
     "alerts": _schema(
         "alert_id string, client_id string, detector_code string, severity string, title string,"
         " description string, evidence_json string, status string, snoozed_until timestamp,"

@@ -24,6 +24,49 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def join_path(base: str, *parts: str) -> str:
+    return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def _file_system(spark: SparkSession, path: str):
+    """A path as the file system of the session knows it, and that file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the session can reach."""
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    hadoop_path, files = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+
+
+class WorkTables:
+    """Tables that one run writes for itself, in a new folder under the session's work folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = new_location(spark, job)
+        self._written = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back."""
+        self._written += 1
+        return write_new(df, join_path(self._folder, str(self._written)))
+
+    def drop(self) -> None:
+        """Remove the tables; what was read from them must be finished."""
+        if self._written:
+            hadoop_path, files = _file_system(self._spark, self._folder)
+            files.delete(hadoop_path, True)
+            self._written = 0
+
+
 def new_location(spark: SparkSession, job: str) -> str:
     """A path for a job's result table that nothing uses yet, under the session's work folder."""
     return work_dir(spark, job, uuid.uuid4().hex)

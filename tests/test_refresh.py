@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from conftest import write_books
 from ledgerflow.plans import analytics, books as book_jobs, reports
-from ledgerflow.plans.refresh import refresh_portfolio
+from ledgerflow.plans.refresh import read_result, refresh_portfolio
 from ledgerflow.schemas import PIPELINE_RUNS, SOURCE_SCHEMAS
 from ledgerflow.streaming.arrival import refresh_on_arrival
 
@@ -65,11 +65,11 @@ def test_bad_clients_fail_alone_and_replay_skips(spark, books, tmp_path):
     assert audit["good"]["metrics_computed"] == 15
     assert (audit["bad"]["status"], audit["bad"]["layer_reached"]) == ("failed", 3)
     assert (audit["unknown"]["status"], audit["unknown"]["layer_reached"]) == ("failed", 0)
-    snapshots = spark.read.parquet(os.path.join(first_dir, "metric_snapshots"))
+    snapshots = read_result(spark, first_dir, "metric_snapshots")
     assert {r[0] for r in snapshots.select("client_id").distinct().collect()} == {"good"}
     rejects = spark.read.parquet(os.path.join(first_dir, "amount_rejects")).collect()
     assert [tuple(r) for r in rejects] == [("bad", "vouchers", 5, "amount", "1.2.3")]
-    marks = spark.read.parquet(os.path.join(first_dir, "sync_watermarks"))
+    marks = read_result(spark, first_dir, "sync_watermarks")
     moved = {(r["client_id"], r["entity_type"]): r["last_synced_id"] for r in marks.collect()}
     assert moved[("good", "voucher")] == 4
     assert moved[("bad", "voucher")] == 0
@@ -80,8 +80,8 @@ def test_bad_clients_fail_alone_and_replay_skips(spark, books, tmp_path):
     assert again["good"]["status"] == "skipped"
     assert again["bad"]["status"] == "failed"
     for table in ("metric_snapshots", "alerts", "insights", "loan_recommendations"):
-        before = spark.read.parquet(os.path.join(first_dir, table))
-        after = spark.read.parquet(os.path.join(second_dir, table))
+        before = read_result(spark, first_dir, table)
+        after = read_result(spark, second_dir, table)
         assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0, table
 
 
@@ -91,8 +91,8 @@ def test_forced_replay_of_same_run_adds_nothing(spark, books, tmp_path):
     refresh_portfolio(spark, books, out_dir=second_dir, now=NOW, run_id="same", force=True,
                       state_dir=first_dir).collect()
     for table in ("metric_snapshots", "alerts", "loan_recommendations"):
-        a = spark.read.parquet(os.path.join(first_dir, table))
-        b = spark.read.parquet(os.path.join(second_dir, table))
+        a = read_result(spark, first_dir, table)
+        b = read_result(spark, second_dir, table)
         assert a.count() == b.count(), table
 
 
@@ -100,14 +100,14 @@ def test_streaming_refreshes_touched_clients_and_restarts_cleanly(spark, books,
     landing = str(tmp_path / "landing")
     schema = SOURCE_SCHEMAS["vouchers"]
     spark.createDataFrame([_voucher(8, "t-good", "Sales", "2026-12-20", "Gamma", "7000")], schema) \
-        .write.parquet(os.path.join(landing, "part1"))
+        .write.parquet(os.path.join(landing, "vouchers", "part1"))
     out = str(tmp_path / "stream")
-    runs = refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW)
+    runs = refresh_on_arrival(spark, books, out_dir=out, landing=landing, now=NOW)
     latest = {r["client_id"]: r for r in runs.where(F.col("run_id") == "arrival-0").collect()}
     assert latest["good"]["status"] == "success"
     assert latest["bad"]["status"] == "skipped"
     assert latest["unknown"]["status"] == "failed"
-    again = refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW)
+    again = refresh_on_arrival(spark, books, out_dir=out, landing=landing, now=NOW)
     assert again.count() == runs.count()
     commits = spark.read.parquet(os.path.join(out, "commits"))
     assert commits.count() == 1
@@ -118,20 +118,20 @@ def test_rows_that_land_later_are_in_the_next_batch(spark, books, tmp_path):
 
     def land(i, amount):
         row = _voucher(i, "t-good", "Sales", "2026-12-20", "Gamma", amount)
-        spark.createDataFrame([row], SOURCE_SCHEMAS["vouchers"]).write.parquet(os.path.join(landing, f"part{i}"))
+        spark.createDataFrame([row], SOURCE_SCHEMAS["vouchers"]).write.parquet(os.path.join(landing, "vouchers", f"part{i}"))
 
     def sales():
         state = max(spark.read.parquet(os.path.join(out, "commits")).collect())["state_dir"]
-        marks = spark.read.parquet(os.path.join(state, "sync_watermarks")).where("client_id = 'good' AND entity_type = 'voucher'")
-        value = (spark.read.parquet(os.path.join(state, "metric_snapshots")).where("metric_code = 'revenue.monthly_trend'")
+        marks = read_result(spark, state, "sync_watermarks").where("client_id = 'good' AND entity_type = 'voucher'")
+        value = (read_result(spark, state, "metric_snapshots").where("metric_code = 'revenue.monthly_trend'")
                  .select("value_numeric").first()[0])
         return value, marks.first()["last_synced_id"]
 
     land(8, "7000")
-    refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW)
+    refresh_on_arrival(spark, books, out_dir=out, landing=landing, now=NOW)
     assert sales() == (15_700_000.0, 8)
     land(9, "700")
-    refresh_on_arrival(spark, books, out_dir=out, landing=os.path.join(landing, "*"), now=NOW,
+    refresh_on_arrival(spark, books, out_dir=out, landing=landing, now=NOW,
                        processing_time="1 second", timeout_s=60)
     assert sales() == (15_770_000.0, 9)
     assert not spark.streams.active
@@ -153,7 +153,63 @@ def test_a_file_added_to_a_partitioned_table_counts_at_once(spark, books, tmp_pa
     assert sales() == 15_090_000
 
 
-def test_overflowing_sums_fail_only_their_client(spark, tmp_path):
+def test_a_new_ledger_alone_refreshes_its_client(spark, books, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "stream")
+    refresh_on_arrival(spark, books, out_dir=out, now=NOW)
+    ledger = (9, "t-good", "co", "l9", "Loan", "Current Liabilities", None, "0", "-13000", T0)
+    spark.createDataFrame([ledger], SOURCE_SCHEMAS["ledgers"]).write.parquet(os.path.join(landing, "ledgers", "new"))
+    runs = refresh_on_arrival(spark, books, out_dir=str(tmp_path / "next"), landing=landing, now=NOW).collect()
+    assert {r["client_id"]: r["status"] for r in runs} == {"good": "success", "bad": "skipped", "unknown": "failed"}
+
+    def ratio(folder):
+        state = max(spark.read.parquet(os.path.join(folder, "commits")).collect())["state_dir"]
+        rows = read_result(spark, state, "metric_snapshots").where("metric_code = 'working_capital.current_ratio'")
+        return [r["value_numeric"] for r in rows.collect()]
+
+    assert ratio(out) == [None] and ratio(str(tmp_path / "next")) == [5.0]
+
+
+def _files(folder, table):
+    return {os.path.join(base, f) for base, _, files in os.walk(os.path.join(folder, table)) for f in files if f.endswith(".parquet")}
+
+
+def test_a_refresh_reads_new_vouchers_and_replaces_only_its_clients(spark, books, tmp_path):
+    folder, first, second = str(tmp_path / "books"), str(tmp_path / "1"), str(tmp_path / "2")
+    shutil.copytree(books, folder)
+    refresh_portfolio(spark, folder, out_dir=first, now=NOW, run_id="r1").collect()
+    before = read_result(spark, first, "metric_snapshots").collect()
+    table = os.path.join(folder, "vouchers.parquet")
+    rows = [_voucher(21, "t-good", "Sales", "2026-12-20", "Beta", "900"), _voucher(22, "t-good", "Sales", "2026-12-05", "Beta", "1")]
+    # An old voucher that was changed in place isn't read again: only vouchers with a new id are.
+    old = spark.read.parquet(table).where("id <> 1").collect()
+    changed = spark.createDataFrame([*old, _voucher(1, "t-good", "Sales", "2026-11-02", "Acme", "7"), *rows], SOURCE_SCHEMAS["vouchers"])
+    folder = str(tmp_path / "later")
+    shutil.copytree(books, folder, ignore=shutil.ignore_patterns("vouchers.parquet"))
+    changed.write.parquet(os.path.join(folder, "vouchers.parquet"))
+    refresh_portfolio(spark, folder, out_dir=second, now=NOW, run_id="r2", state_dir=first, clients=["good"]).collect()
+
+    def sales(version):
+        rows = read_result(spark, version, "daily_totals").where("client_id = 'good' AND voucher_type = 'Sales'")
+        return {(r["party"], r["date"]): int(r["total_paise"]) for r in rows.collect()}
+
+    assert sales(second) == {("Acme", "2026-11-02"): 10_000_000, ("Beta", "2026-12-05"): 5_000_100, ("Beta", "2026-12-20"): 90_000}
+    assert len({os.path.dirname(f) for f in _files(second, "daily_totals")}) == 1
+    assert read_result(spark, first, "metric_snapshots").collect() == before
+    third = str(tmp_path / "3")
+    refresh_portfolio(spark, folder, out_dir=third, now=NOW, run_id="r3", state_dir=second, clients=["good"], force=True).collect()
+    assert sales(third)[("Acme", "2026-11-02")] == 700
+
+
+def test_a_version_without_manifest_does_not_count(spark, books, tmp_path):
+    first = str(tmp_path / "1")
+    refresh_portfolio(spark, books, out_dir=first, now=NOW, run_id="r1").collect()
+    died = str(tmp_path / "2")
+    shutil.copytree(first, died, ignore=shutil.ignore_patterns("manifest"))
+    assert read_result(spark, died, "metric_snapshots").count() == 0
+    assert read_result(spark, first, "metric_snapshots").count() == 15
+
+
+def test_overflowing_sums_fail_no_client(spark, tmp_path):
     folder = _books(spark, str(tmp_path / "books"))
     huge = "90000000000000000"  # paise near the largest long
     rows = [_voucher(30 + i, "t-bad", "Sales", date, "Huge", huge) for i, date in enumerate(["2026-12-01", "2026-12-01", "2026-11-01"])]
@@ -161,8 +217,15 @@ def test_overflowing_sums_fail_only_their_client(spark, tmp_path):
     ledgers = [(40 + i, "t-unknown", "co", f"h{i}", "Cash", "Cash-in-Hand", None, "0", huge, T0) for i in range(3)]
     spark.createDataFrame(ledgers, SOURCE_SCHEMAS["ledgers"]).write.mode("append").parquet(os.path.join(folder, "ledgers.parquet"))
     audit = {r["client_id"]: r["status"] for r in refresh_portfolio(spark, folder, out_dir=str(tmp_path / "run"), now=NOW).collect()}
-    assert audit == {"good": "success", "bad": "failed", "unknown": "failed"}
-    assert [r["client_id"] for r in analytics.receivables_dso(spark, folder).collect()] == ["good"]
+    assert audit == {"good": "success", "unknown": "failed", "bad": "failed"}  # bad for its unreadable text
+    spark.createDataFrame([_voucher(50 + i, "t-good", "Sales", "2026-12-01", "Huge", huge) for i in range(3)]
+                          + [_voucher(60 + i, "t-good", "Sales", "2026-12-02", "Even", sign + huge) for i, sign in enumerate(["", "", "-", "-"])],
+                          SOURCE_SCHEMAS["vouchers"]).write.mode("append").parquet(os.path.join(folder, "vouchers.parquet"))
+    dso = {r["client_id"]: (r["sales_paise"], r["value"]) for r in analytics.receivables_dso(spark, folder).collect()}
+    assert dso == {"good": (None, None)}
+    totals = {r["party"]: r["total_paise"] for r in book_jobs.sales_by_party(spark, folder).where("client_id = 'good'").collect()}
+    assert totals == {"Acme": 10_000_000, "Beta": 5_000_000, "Huge": None, "Even": 0}
+    assert analytics.compute_metrics(spark, folder).where("client_id = 'good'").count() == 15
 
 
 def test_clients_without_new_rows_are_skipped_whatever_their_books_hold(spark, books, tmp_path):
