@@ -8,7 +8,7 @@ log with possible duplicate deliveries; each merge collapses them per target fir
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.params import RunParams
@@ -157,6 +157,31 @@ def apply_alert_updates(alerts: DataFrame, api_requests: DataFrame) -> DataFrame
         F.coalesce("n_resolved_at", "resolved_at").alias("resolved_at")).select(*alerts.columns)
 
 
+def reopen_snoozed(alerts: DataFrame, api_requests: DataFrame, now: Column) -> DataFrame:
+    """The next alerts table at ``now``, in which alerts are open again once their snooze has ended.
+
+    Also says how often (``reopen_count``) and when last (``reopened_at``) an alert was reopened so. Valid
+    requests set an alert's status one after another; a snooze that ends before the next of them
+    reopens it. Everything follows from the requests themselves, so a repeated run gives the same.
+    """
+    asked = api_requests.where(F.col("received_at") <= now)
+    requests = alert_requests(asked, alerts).where(F.col("reason").isNull()).select(
+        F.col("target_id").alias("alert_id"), "received_at", "request_id", "status",
+        F.when(F.col("snoozed_until").isNotNull(), F.greatest("snoozed_until", "received_at")).alias("until"))
+    stored = alerts.select("alert_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("string").alias("request_id"),
+                           "status", F.col("snoozed_until").alias("until"))
+    turn = Window.partitionBy("alert_id").orderBy(F.col("received_at").asc_nulls_first(), "request_id")
+    following = F.lead("received_at").over(turn)
+    ended = (F.col("status") == "snoozed") & (F.col("until") <= now) & (following.isNull() | (following > F.col("until")))
+    steps = stored.unionByName(requests).select("alert_id", following.isNull().alias("last"), "status", "until",
+                                                F.coalesce(ended, F.lit(False)).alias("ended"))
+    outcome = steps.groupBy("alert_id").agg(
+        F.max(F.when(F.col("last"), F.when(F.col("ended"), "open").otherwise(F.col("status")))).alias("_status"),
+        F.count(F.when(F.col("ended"), 1)).alias("reopen_count"), F.max(F.when(F.col("ended"), F.col("until"))).alias("reopened_at"))
+    return (apply_alert_updates(alerts, asked).join(outcome, "alert_id")
+            .withColumn("status", F.col("_status")).drop("_status"))
+
+
 def rejected_alert_requests(api_requests: DataFrame, alerts: DataFrame) -> DataFrame:
     return alert_requests(api_requests, alerts).where(F.col("reason").isNotNull()).select(
         "request_id", "client_id", "kind", "target_id", "body", "received_at", "reason")

@@ -11,10 +11,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import books as B
+from ledgerflow.operators import metrics as M
 from ledgerflow.operators import peers
 from ledgerflow.operators import trends
 from ledgerflow.params import RunParams
@@ -67,16 +68,86 @@ class PortfolioHistory(Portfolio):
         return clients.withColumn("client_id", F.struct(F.col("client_id").alias("client"), F.col("_end").alias("day"))
                                   ).drop("_end")
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """Daily totals of the vouchers that arrived in each month."""
+        return self.work.store(B.daily_party_totals(self._by_arrival(self.voucher_rows)))
+
     @cached_property
     def daily(self) -> DataFrame:
-        arrived = B.daily_party_totals(self._by_arrival(self.voucher_rows))
-        return self._at_month_ends(self.work.store(arrived))
+        return self._at_month_ends(self.arrivals)
 
     @cached_property
     def classified(self) -> DataFrame:
         return self._at_month_ends(self._by_arrival(super().classified))
 
 
+class PortfolioVersions(PortfolioHistory):
+    """The portfolio at each of several month ends, as it was known at that and every later one.
+
+    Its ``client_id`` also holds the month end ``seen`` at which the books were looked at. Balances, parties
+    and months depend on that alone. The sums over a period are made once for each month end and month of
+    arrival, and then added up over the arrivals.
+    """
+
+    def _seen_later(self, rows: DataFrame) -> DataFrame:
+        """Rows known at one month end, for that and every earlier reporting day."""
+        days = F.filter(self.ends, lambda end: end <= F.col("client_id.day"))
+        return rows.withColumn("_day", F.explode(days)).withColumn("client_id", F.struct(
+            "client_id.client", F.col("_day").alias("day"), F.col("client_id.day").alias("seen"))).drop("_day")
+
+    @cached_property
+    def known_clients(self) -> DataFrame:
+        return self._seen_later(super().known_clients)
+
+    def _voucher_terms(self) -> DataFrame:
+        sums = ["total_paise", "voucher_count", "rejects"]
+        days = (self.arrivals.groupBy("client_id", "voucher_type", "voucher_date")
+                .agg(*(F.sum(c).cast(self.arrivals.schema[c].dataType).alias(c) for c in sums)))
+        first_seen = F.get(F.filter(self.ends, lambda end: end >= F.col("client_id.day")), 0)
+        days = days.withColumn("_seen", first_seen).where("_seen IS NOT NULL").withColumn("_day", F.explode(self.ends))
+        terms = M.voucher_terms(days.withColumn("client_id", F.struct(
+            "client_id.client", F.col("_day").alias("day"), F.greatest("_seen", "_day").alias("seen"))), self.params)
+        so_far = Window.partitionBy("client_id.client", "client_id.day").orderBy("client_id.seen")
+        combined = {"voucher_rejects": F.max("voucher_rejects").over(so_far),
+                    "payment_month_mask": F.bit_or("payment_month_mask").over(so_far)}
+        for name in set(terms.columns) - {"client_id", *combined}:
+            too_large = F.max(F.col("voucher_rejects").isNotNull() & F.col(name).isNull()).over(so_far)
+            combined[name] = F.when(~too_large, B.as_paise(F.sum(F.col(name).cast("decimal(28,0)")).over(so_far)))
+        return self.known_clients.select("client_id").join(terms, "client_id", "left").select(
+            "client_id", *(column.alias(name) for name, column in combined.items()))
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        return M.wide_inputs(self.known_clients, self._voucher_terms(), *map(self._seen_later, (
+            M.ledger_terms(self.classified), M.concentration_terms(self.sales_by_party, "rc"),
+            M.concentration_terms(self.purchases_by_party, "pc"), M.sales_month_terms(self.monthly_summary))))
+
+
+def metric_versions(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2026-12") -> DataFrame:
+    """What each month end's metrics were known to be at that and every later month end.
+
+    One row for each stretch of month ends with the same value; a failed client's metrics are unknown.
+    """
+    ends = month_ends(first, last)
+    metrics = PortfolioVersions(Books(spark, root), ends).healthy_metrics
+    values = [F.when(F.col(column).isNotNull(), F.struct(F.lit(code).alias("metric_code"),
+                                                         F.col(column)["value"].cast("double").alias("value_numeric")))
+              for code, column in M.METRIC_COLUMNS.items()]
+    known = metrics.select("client_id.*", F.inline(F.array_compact(F.array(*values))))
+    figure = Window.partitionBy("client", "metric_code", "day").orderBy("seen")
+    same = F.lag("value_numeric").over(figure).eqNullSafe(F.col("value_numeric")) & (
+        F.last_day(F.add_months(F.lag("seen").over(figure), 1)) == F.col("seen"))
+    numbered = known.withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int")).withColumn(
+        "revision", F.sum("_new").over(figure).cast("int"))
+    after = F.last_day(F.add_months(F.max("seen"), 1))
+    return (numbered.groupBy("client", "metric_code", "day", "revision")
+            .agg(F.min("seen").alias("known_from"), F.when(F.max("seen") < F.lit(ends[-1]), after).alias("known_to"),
+                 F.first("value_numeric").alias("value_numeric"))
+            .select(F.col("client").alias("client_id"), "metric_code", F.col("day").alias("period_end"), "revision",
+                    "known_from", "known_to", "value_numeric"))
+
+
 def backfill_metrics(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2026-12",
                      clients=None) -> DataFrame:
     """Every client's metrics at each month end, from the rows received by then.
