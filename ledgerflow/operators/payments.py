@@ -132,7 +132,7 @@ def reconcile_parties(voucher_rows: DataFrame, ledger_rows: DataFrame, classify)
     sign = F.create_map(*(F.lit(x) for pair in _MOVES.items() for x in pair))
     moves = (parsed_vouchers(uploads.where(F.col("voucher_type").isin(*_MOVES)))
              .groupBy(*keys[:2], name.alias("party")).agg(
-                 F.sum(F.coalesce("amount_paise", F.lit(0)).cast("decimal(28,0)") * F.element_at(sign, "voucher_type")).alias("moved"),
+                 F.sum(F.coalesce("amount_paise", F.lit(0)).cast("decimal(28,0)") * sign[F.col("voucher_type")]).alias("moved"),
                  F.count(F.lit(1)).alias("voucher_count")))
     partner = F.col("standard_category").isin("sundry_debtors", "sundry_creditors")
     newest = ledger_rows.groupBy(*keys[:2], "company_guid", "ledger_guid").agg(F.max_by(F.struct(*ledger_rows.columns), "id").alias("row"))
