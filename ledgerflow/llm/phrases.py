@@ -35,7 +35,6 @@ ROW_WORDS, HELD_BYTES = 500_000, 50_000_000
 BREAK = b"\xff"  # no byte of a UTF-8 text
 _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" ")
 WORD_COLUMNS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
-PHRASE_SCHEMA = ", ".join(f"{c} long" for c in [*WORD_COLUMNS, "n"])
 
 
 def words_and_breaks(text: bytes) -> list[bytes]:
@@ -194,6 +193,11 @@ class DoubleArray:
         return at, self.phrase_of[states]
 
 
+def phrase_columns(trie: DoubleArray) -> list[str]:
+    """Columns for the words of the trie's phrases and of those one word longer."""
+    return WORD_COLUMNS[:trie.phrases.shape[1] + 1]
+
+
 def count_phrases(shared: Broadcast, only_trie: bool, enough: int):
     """A function over texts: counts of the phrases of a trie, and phrases one word longer.
 
@@ -201,8 +205,9 @@ def count_phrases(shared: Broadcast, only_trie: bool, enough: int):
     phrases of its length, those without a frequent end are left out.
     """
     def rows(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [*phrases.T, *[np.zeros(len(n), np.int64)] * (MAX_WORDS - phrases.shape[1]), n]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*WORD_COLUMNS, "n"])
+        names = phrase_columns(shared.value)
+        columns = [*phrases.T, *[np.zeros(len(n), np.int64)] * (len(names) - phrases.shape[1]), n]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*names, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
@@ -241,13 +246,16 @@ def phrase_counts(texts: DataFrame, words: DataFrame, min_count: int) -> DataFra
     counted = []
     for length in range(1, MAX_WORDS + 1):
         blocks = -(-phrases.count() // TRIE_PHRASES)
-        found, shared = spark.createDataFrame([], PHRASE_SCHEMA), []
+        keys = WORD_COLUMNS[:length + 1]
+        schema = ", ".join(f"{c} long" for c in [*keys, "n"])
+        found, shared = spark.createDataFrame([], schema), []
         for block in range(blocks):
             mine = phrases.where(F.pmod(F.xxhash64(*WORD_COLUMNS), F.lit(blocks)) == block)
             columns = mine.select(*WORD_COLUMNS[:length]).toArrow().columns
             shared.append(spark.sparkContext.broadcast(DoubleArray(np.column_stack([c.to_numpy() for c in columns]))))
-            found = found.union(texts.mapInArrow(count_phrases(shared[-1], blocks == 1, min_count), PHRASE_SCHEMA))
-        summed = stored(found.groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
+            found = found.union(texts.mapInArrow(count_phrases(shared[-1], blocks == 1, min_count), schema))
+        summed = stored(found.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select(
+            *keys, *(F.lit(0).cast("long").alias(c) for c in WORD_COLUMNS[length + 1:]), "n"), "phrases")
         for trie in shared:
             trie.destroy()
         longer = F.col(WORD_COLUMNS[length]) != 0 if length < MAX_WORDS else F.lit(False)
