@@ -29,12 +29,14 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import slices, without_cycle_search
+from ledgerflow.llm.common import CACHED_LENGTH, slices, without_cycle_search
 
 # The split pattern published with the rank files: contractions (here grouped), letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 60
+# Bytes of a piece between two looks at the number of states held.
+CHECKED_BYTES = 4_096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,14 +98,16 @@ class MergeTransducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > self.state_limit:
-            self.clear()
         ids: list[int] = []
         state = self.start
-        for byte in piece:
-            state, emitted = state.get(byte) or self.advance(state, byte)
-            if emitted:
-                ids += emitted
+        for at in range(0, len(piece), CHECKED_BYTES):
+            if len(self.states) > self.state_limit:
+                self.clear()
+                state = self.state(state.paths)
+            for byte in piece[at:at + CHECKED_BYTES]:
+                state, emitted = state.get(byte) or self.advance(state, byte)
+                if emitted:
+                    ids += emitted
         return ids + list(state.paths[-2])
 
     def advance(self, state: State, byte: int) -> tuple[State, tuple]:
@@ -198,7 +202,8 @@ class EncodedPieces(dict):
         ids = self.older.get(piece)
         if ids is None:
             ids = array("i", self.transducer.encode(piece.encode())).tobytes()
-        self[piece] = ids
+        if len(piece) <= CACHED_LENGTH:
+            self[piece] = ids
         return ids
 
 

@@ -5,12 +5,20 @@ from __future__ import annotations
 import gc
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
+from ledgerflow.sources.tables import WorkTables
+
+# Longer pieces of text are worked out anew each time, so that the caches of pieces, limited by
+# their number, are limited in bytes too.
+CACHED_LENGTH = 64
+TEMPORARY: ContextVar[WorkTables | None] = ContextVar("temporary", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -24,11 +32,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     The result survives the loss of executors, its lineage is one scan, and values that
     depend on the row order of one execution (row numbers) are fixed from here on.
     """
+    temporary = TEMPORARY.get()
+    if temporary:
+        return temporary.store(df)
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``stored`` inside when leaving; results made from them must be written by then."""
+    tables = WorkTables(spark, "temporary")
+    before = TEMPORARY.set(tables)
+    try:
+        yield
+    finally:
+        TEMPORARY.reset(before)
+        tables.drop()
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` packed into one column ``row`` beside a unique ``row_id``, stored.
 

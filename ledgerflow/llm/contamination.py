@@ -10,22 +10,27 @@ than its occurrences.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import byte_values, slices
+from ledgerflow.llm.common import byte_values, numbered, slices, stored
 
 # Words are runs of digits, letters and non-ASCII characters; A-Z count as a-z.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32
                    for b in range(256))
 SAMPLE_EVERY = 8
 SHARD_ROWS = 4_000
+SPANS = "array<struct<first: int, end: int>>"
+FOUND = f"struct<n_words: long, n_hit: long, items: array<string>, spans: {SPANS}>"
+# What an item counts for in a block beside its text.
+ITEM_BYTES = 64
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -183,40 +188,18 @@ def occurrences(words: np.ndarray, ends: np.ndarray, windows: Windows) -> tuple[
     return hit, items
 
 
-def contamination(benchmark: DataFrame, width: int = 13, block_rows: int = 100_000):
-    """A column function from text to the benchmark passages it holds.
+def window_search(spark: SparkSession, items: list[tuple[str | None, str]], width: int):
+    """A column function from text to the passages of ``items`` (id, text) that it holds, as ``FOUND``."""
+    shared = spark.sparkContext.broadcast([(item, text.encode()) for item, text in items])
 
-    The result is ``struct<n_words, n_hit, items, spans>``: the document's words, those inside an
-    occurrence of a window, the sorted ids (as text) of the items with occurring windows, and the
-    merged runs of hit words to remove, as word numbers ``[first, end)``. ``benchmark`` has
-    ``item_id`` and ``text``; it is broadcast in blocks of ``block_rows`` items, and a task holds
-    one block at a time. Null texts have no words. A passage of an item without id marks words
-    but no item.
-    """
-    context = benchmark.sparkSession.sparkContext
-    rows = (((None if row[0] is None else str(row[0])), (row[1] or "").encode())
-            for row in benchmark.select("item_id", "text").toLocalIterator())
-    blocks = [context.broadcast(block) for block in iter(lambda: list(itertools.islice(rows, block_rows)), [])]
-    kind = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<first: int, end: int>>>"
-
-    @F.arrow_udf(kind)
+    @F.arrow_udf(FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = [benchmark_windows(blocks[0].value, width)] if len(blocks) == 1 else []
+        windows = benchmark_windows(shared.value, width)
         for batch in slices(batches, SHARD_ROWS):
-            texts = byte_values(batch)
-            hit, items, counts = None, {}, np.zeros(0, dtype=np.int64)
-            for windows in held or (benchmark_windows(block.value, width) for block in blocks):
-                symbols = [np.fromiter(map(windows.symbols.get, words, itertools.repeat(0)), np.int32, len(words))
-                           for words in map(words_of, texts)]
-                counts = np.array([len(s) for s in symbols], dtype=np.int64)
-                found, owners = occurrences(np.concatenate(symbols), np.cumsum(counts), windows)
-                hit = found if hit is None else hit | found
-                for doc, names in owners.items():
-                    items.setdefault(doc, set()).update(names)
-            if hit is None:
-                counts = np.array([len(words_of(text)) for text in texts], dtype=np.int64)
-                hit = np.zeros(counts.sum(), dtype=bool)
-            yield result(counts, hit, items)
+            symbols = [np.fromiter(map(windows.symbols.get, words, itertools.repeat(0)), np.int32, len(words))
+                       for words in map(words_of, byte_values(batch))]
+            counts = np.array([len(s) for s in symbols], dtype=np.int64)
+            yield result(counts, *occurrences(np.concatenate([np.zeros(0, np.int32), *symbols]), np.cumsum(counts), windows))
 
     def result(counts: np.ndarray, hit: np.ndarray, items: dict[int, set]) -> pa.Array:
         ends = np.cumsum(counts)
@@ -234,3 +217,55 @@ def contamination(benchmark: DataFrame, width: int = 13, block_rows: int = 100_0
             names=["n_words", "n_hit", "items", "spans"])
 
     return search
+
+
+def merged_spans(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """The runs of words that overlapping or touching spans cover, in order."""
+    runs: list[dict[str, int]] = []
+    for span in sorted(spans, key=lambda span: span["first"]):
+        if runs and span["first"] <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+        else:
+            runs.append({"first": span["first"], "end": span["end"]})
+    return runs
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
+    """The benchmark passages that each document holds: ``row`` (the input row whole) and ``found``.
+
+    ``found`` is ``struct<n_words, n_hit, items, spans>``: the document's words, those inside an
+    occurrence of a window, the sorted ids (as text) of the items with occurring windows, and the
+    merged runs of hit words to remove, as word numbers ``[first, end)``. ``docs`` has ``text``,
+    ``benchmark`` has ``item_id`` and ``text``. Null texts have no words. A passage of an item
+    without id marks words but no item.
+
+    A benchmark of up to ``block_bytes`` is broadcast, and the documents are read once. A larger
+    one is dealt into blocks of about that size; one block after another is broadcast and searched
+    for in all documents, and the findings are merged. Only a single item above that size makes
+    a larger block.
+    """
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text <> ''")
+    size = items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0
+    blocks = size // block_bytes + 1
+    if blocks == 1:
+        search = window_search(spark, [tuple(row) for row in items.collect()], width)
+        return docs.select(F.struct("*").alias("row"), search("text").alias("found"))
+
+    dealt = stored(items.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
+                   .sortWithinPartitions("block"), "benchmark-blocks")
+    searched = numbered(docs)
+    parts = []
+    for block in range(blocks):
+        rows = dealt.where(F.col("block") == block).select("item_id", "text").collect()
+        search = window_search(spark, [tuple(row) for row in rows], width)
+        parts.append(stored(searched.select("row_id", search("row.text").alias("found")), "searched"))
+    merge = F.udf(merged_spans, SPANS, useArrow=True)
+    found = (functools.reduce(DataFrame.unionAll, parts).groupBy("row_id")
+             .agg(F.max("found.n_words").alias("n_words"),
+                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items"),
+                  F.flatten(F.collect_list("found.spans")).alias("spans"))
+             .withColumn("spans", F.when(F.size("spans") > 1, merge("spans")).otherwise(F.col("spans"))))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return (searched.join(found, "row_id")
+            .select("row", F.struct("n_words", n_hit.alias("n_hit"), "items", "spans").alias("found")))

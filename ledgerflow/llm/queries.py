@@ -91,10 +91,9 @@ def is_contaminated(found: Column) -> Column:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat benchmark passages, and the items they come from."""
-    search = contamination(spark.read.parquet(table_path(folder, "benchmark")), WINDOW)
     found = F.col("found")
-    return (documents(spark, folder).select("doc_id", search("text").alias("found"))
-            .select("doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
+    return (contamination(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")), WINDOW)
+            .select("row.doc_id", found["n_words"].alias("n_words"), found["n_hit"].alias("n_hit"),
                     F.size(found["items"]).cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", found["items"]), 256).alias("items_sha256"),
                     is_contaminated(found).alias("contaminated")))

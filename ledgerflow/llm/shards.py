@@ -16,6 +16,8 @@ from ledgerflow.llm.common import scratch_path
 
 # Where buckets begin is broadcast up to this many (24 bytes each), and joined by a shuffle beyond.
 MAX_BROADCAST_BUCKETS = 1_000_000
+# More shuffle partitions than this cost more to track than they save in memory.
+MAX_TASKS = 50_000
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -33,7 +35,9 @@ def write_shards(records: DataFrame, key: str, size: Column, shards: int = 8, se
     ``bucket_bytes`` there are; only a single record above that size makes a larger bucket.
     Buckets are drawn by row number, so that no key, null key or repeated row fills one of them.
     The files go to ``path``, by default a new folder on shared storage; an empty input gives
-    empty shards.
+    empty shards. A bucket has a task of its own, up to ``MAX_TASKS`` of them. Rows are numbered
+    as they are read, so ``records`` should come from stored files: a lost task then numbers
+    them again alike.
     """
     spark = records.sparkSession
     path = path or scratch_path(spark, "shards")
@@ -43,7 +47,7 @@ def write_shards(records: DataFrame, key: str, size: Column, shards: int = 8, se
                                 F.monotonically_increasing_id().alias("number"))
                  .withColumn("bucket", F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(buckets))))
     # Sorting by row number first makes a repeated task shuffle the same list again.
-    shuffled = (scattered.groupBy("shard", "bucket")
+    shuffled = (scattered.repartition(min(shards * buckets, MAX_TASKS), "shard", "bucket").groupBy("shard", "bucket")
                 .agg(F.shuffle(F.array_sort(F.collect_list(F.struct("number", "row"))), F.lit(seed)).alias("records"))
                 .select("shard", "bucket", F.posexplode("records").alias("place", "record"))
                 .select("shard", "bucket", "place", F.col("record.row").alias("row")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.bpe import SPLIT_PATTERN
-from ledgerflow.llm.common import slices, without_cycle_search
+from ledgerflow.llm.common import CACHED_LENGTH, slices, without_cycle_search
 
 
 def byte_letters() -> dict[int, str]:
@@ -72,7 +72,9 @@ class MergedCounts(dict):
         if len(self) >= self.limit:
             self.clear()
             self.update(dict.fromkeys(self.whole, 1))
-        count = self[piece] = len(self.merge(piece.encode().decode("latin-1").translate(self.letters)))
+        count = len(self.merge(piece.encode().decode("latin-1").translate(self.letters)))
+        if len(piece) <= CACHED_LENGTH:
+            self[piece] = count
         return count
 
 

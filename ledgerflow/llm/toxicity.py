@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import slices, stored, without_cycle_search
+from ledgerflow.llm.common import CACHED_LENGTH, slices, stored, without_cycle_search
 
 SIGNS = ".,;:!?\"'()[]{}<>|*_-"
 
@@ -143,7 +143,9 @@ class TokenOdds(dict):
         if len(self) >= self.limit:
             self.clear()
         weights = self.field.weights
-        odds = self[token] = self.field.bias + sum(weights.get(feature, 0.0) for feature in features(token))
+        odds = self.field.bias + sum(weights.get(feature, 0.0) for feature in features(token))
+        if len(token) <= CACHED_LENGTH:
+            self[token] = odds
         return odds
 
 
@@ -183,12 +185,13 @@ def calibrate(field: TokenField, texts: list[str], toxic: np.ndarray) -> TokenFi
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_texts: int = 1_000,
-                 max_features: int = 20_000) -> TokenField:
+                 max_features: int = 20_000, max_text_bytes: int = 100_000) -> TokenField:
     """Fit the field to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_labels`` labelled ids, chosen by their hash, decide which features mark
     toxicity (at most ``max_features``); a feature needs five toxic texts and a hundredth of them,
-    equal texts counted once. The texts of ``max_texts`` of these ids train the field.
+    equal texts counted once. The texts of ``max_texts`` of these ids, none longer than
+    ``max_text_bytes``, train the field.
     Ids without a label or text are ignored; an id that is labelled twice is toxic if one
     label says so. Without any toxic example every score is near the base rate.
     """
@@ -220,7 +223,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, m
                                       F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c"))
               .where((F.col("t") >= max(5, sizes.get(1, 0) // 100)) & (in_toxic > 20 * in_clean))
               .orderBy(F.desc("t"), "feature").limit(max_features).collect())
-    rows = (sample.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_texts)
+    rows = (sample.where(F.octet_length("text") <= max_text_bytes).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_texts)
             .select("text", "toxic").collect())
     texts, toxic = [row["text"] for row in rows], np.array([row["toxic"] for row in rows])
     return calibrate(train_field(texts, toxic, {row["feature"]: 0.0 for row in marked}), texts, toxic)

@@ -113,21 +113,25 @@ def overlap_by_hand(text, items, width):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_rows", [100_000, 2])
-def test_contamination_equals_brute_force(spark, block_rows):
+@pytest.mark.parametrize("block_bytes", [4 << 20, 200])
+def test_contamination_equals_brute_force(spark, block_bytes):
     draw = random.Random(8)
     items = [(i, " ".join(draw.choice("abcd") for _ in range(n))) for i, n in enumerate([0, 1, 3, 6, 9, 9])] + [(6, None), (7, "É Q-r")]
     texts = [None, "", "zz", "é q r", "a"] + [" ".join(draw.choice("ABcdxy") for _ in range(draw.randint(1, 80))) for _ in range(80)]
     texts += texts[-2:]
-    search = contamination.contamination(spark.createDataFrame(items, "item_id long, text string"), 4, block_rows)
-    for row in texts_frame(spark, texts).select("doc_id", search("text").alias("r")).select("doc_id", "r.*").collect():
+    found = contamination.contamination(texts_frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"),
+                                        4, block_bytes).select("row.doc_id", "found.*").collect()
+    assert sorted(row["doc_id"] for row in found) == list(range(len(texts)))
+    for row in found:
         assert (row["n_words"], row["n_hit"], row["items"]) == overlap_by_hand(texts[row["doc_id"]], items, 4)
         assert sum(span["end"] - span["first"] for span in row["spans"]) == row["n_hit"]
+        assert all(a["end"] < b["first"] for a, b in zip(row["spans"], row["spans"][1:], strict=False))
 
 
 def test_contamination_without_benchmark(spark):
-    search = contamination.contamination(spark.createDataFrame([], "item_id long, text string"))
-    assert texts_frame(spark, ["a b"]).select(search("text").alias("r")).select("r.n_words", "r.n_hit").first() == (2, 0)
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    found = contamination.contamination(texts_frame(spark, ["a b"]), nothing)
+    assert found.select("found.n_words", "found.n_hit").first() == (2, 0)
 
 
 def test_licenses_in_other_spelling_and_layout(spark):
