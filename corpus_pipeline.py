@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
 from ledgerflow.llm.bpe import codec, read_ranks
-from ledgerflow.llm.common import stored
+from ledgerflow.llm.common import temporary_tables
 from ledgerflow.llm.contamination import contamination
 from ledgerflow.llm.exact_dedup import without_copies
 from ledgerflow.llm.simhash import without_near_copies
 from ledgerflow.llm.toxicity import toxicity
-from ledgerflow.sources.tables import table_path
+from ledgerflow.sources.tables import WorkTables, table_path
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    search = contamination(spark.read.parquet(table_path(sf_dir, "benchmark")), queries.WINDOW)
-    return docs.where(~queries.is_contaminated(search("text")))
+    found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), queries.WINDOW)
+    return found.where(~queries.is_contaminated(F.col("found"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Apply all stages to the documents of ``sf_dir``; of the tables written on the way only the result remains."""
+    docs, before = spark.read.parquet(table_path(sf_dir, "documents")), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+        kept = WorkTables(spark, "corpus")
+        with temporary_tables(spark):
+            docs = kept.store(stage(spark, docs, sf_dir))
+        if before:
+            before.drop()
+        before = kept
     return docs
