@@ -46,11 +46,16 @@ def write_shards(records: DataFrame, key: str, size: Column, shards: int = 8, se
     scattered = (records.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard"),
                                 F.monotonically_increasing_id().alias("number"))
                  .withColumn("bucket", F.pmod(F.xxhash64("number", F.lit(seed)), F.lit(buckets))))
+    # Buckets are dealt to tasks by number; hashing would give some tasks several and others none.
+    dealt = (scattered.select("number", "row", (F.col("shard") * F.lit(buckets) + F.col("bucket")).alias("part"))
+             .withColumn("task", (F.col("part") % MAX_TASKS).cast("int"))
+             .repartitionById(min(shards * buckets, MAX_TASKS), "task"))
     # Sorting by row number first makes a repeated task shuffle the same list again.
-    shuffled = (scattered.repartition(min(shards * buckets, MAX_TASKS), "shard", "bucket").groupBy("shard", "bucket")
+    shuffled = (dealt.groupBy("task", "part")
                 .agg(F.shuffle(F.array_sort(F.collect_list(F.struct("number", "row"))), F.lit(seed)).alias("records"))
-                .select("shard", "bucket", F.posexplode("records").alias("place", "record"))
-                .select("shard", "bucket", "place", F.col("record.row").alias("row")))
+                .select("part", F.posexplode("records").alias("place", "record"))
+                .select(F.floor(F.col("part") / F.lit(buckets)).cast("int").alias("shard"),
+                        (F.col("part") % F.lit(buckets)).alias("bucket"), "place", F.col("record.row").alias("row")))
     shuffled.write.partitionBy("shard").parquet(path)
     written = spark.read.schema(shuffled.schema).parquet(path)
     starts = (written.groupBy("shard", "bucket").count()
