@@ -25,14 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import CACHED_LENGTH, slices, without_cycle_search
-
-# The split pattern published with the rank files: contractions (here grouped), letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from ledgerflow.llm.splitting import SPLIT_PATTERN, Split, library_split
 
 NEVER = 1 << 60
 # Bytes of a piece between two looks at the number of states held.
@@ -207,12 +204,12 @@ class EncodedPieces(dict):
         return ids
 
 
-def encode_texts(batches: Iterator[pa.Array], kept: dict, pattern: str) -> Iterator[pa.Array]:
+def encode_texts(batches: Iterator[pa.Array], kept: dict, how: Split) -> Iterator[pa.Array]:
     """Token ids of text batches. ``kept`` holds the ``ranks``, and from the first call on the states built so far."""
     if "pieces" not in kept:
         gc.collect()  # states of an earlier job refer to each other and would stay
         kept["pieces"] = EncodedPieces(MergeTransducer(kept["ranks"]))
-    pieces, split = kept["pieces"], regex.compile(pattern).findall
+    pieces, split = kept["pieces"], how.pieces()
     for batch in slices(without_cycle_search(batches)):
         ids = [b"".join(map(pieces.__getitem__, split(text))) if text else b"" for text in batch.to_pylist()]
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
@@ -226,11 +223,11 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_P
     empty text has no tokens. The vocabulary (about a megabyte) is broadcast; a worker keeps
     its copy between tasks, and with it the transducer's states.
     """
-    shared = spark.sparkContext.broadcast({"ranks": ranks})
+    shared, how = spark.sparkContext.broadcast({"ranks": ranks}), library_split(pattern)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from encode_texts(batches, shared.value, pattern)
+        yield from encode_texts(batches, shared.value, how)
 
     return encode
 
@@ -270,7 +267,7 @@ def codec(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
 
     As ``encoder`` and ``decoder`` one after the other, without sending the ids between workers.
     """
-    shared = spark.sparkContext.broadcast({"ranks": ranks})
+    shared, how = spark.sparkContext.broadcast({"ranks": ranks}), library_split(pattern)
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -278,7 +275,7 @@ def codec(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PAT
         by_id = [b""] * (max(kept["ranks"].values()) + 1)
         for token, rank in kept["ranks"].items():
             by_id[rank] = token
-        for ids in encode_texts(batches, kept, pattern):
+        for ids in encode_texts(batches, kept, how):
             texts = decode_ids(ids, by_id)
             yield pa.StructArray.from_arrays([ids, texts], names=["ids", "decoded"])
 

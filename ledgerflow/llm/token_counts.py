@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.bpe import SPLIT_PATTERN
 from ledgerflow.llm.common import CACHED_LENGTH, slices, without_cycle_search
+from ledgerflow.llm.splitting import library_split
 
 
 def byte_letters() -> dict[int, str]:
@@ -84,14 +84,14 @@ def token_counter(spark: SparkSession, tokenizer_json: str):
     ``tokenizer_json`` is the content of a tokenizer file. Special strings inside a text count
     as one token each; nothing is added at its ends. A null or empty text has no tokens.
     """
-    specials = special_strings(json.loads(tokenizer_json))
+    specials, how = special_strings(json.loads(tokenizer_json)), library_split()
     shared = spark.sparkContext.broadcast((tokenizer_json, whole_tokens(Tokenizer.from_str(tokenizer_json))))
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text_of_file, whole = shared.value
         counts = MergedCounts(Tokenizer.from_str(text_of_file), whole)
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = how.pieces()
         special = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
 
         def tokens(text: str) -> int:

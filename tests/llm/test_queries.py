@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import bpe, queries
+from ledgerflow.llm.splitting import SPLIT_PATTERN
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import list_folder
 
@@ -86,7 +87,7 @@ def test_exact_copies(spark, corpus):
 
 def test_bpe_round_trip(spark, corpus):
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken", None))
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = by_id(queries.bpe_round_trip(spark, corpus))
     for doc_id, text, *_ in DOCUMENTS:
         ids = library.encode_ordinary(text or "")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import bpe, contamination, licenses, token_counts, toxicity, url_rules
+from ledgerflow.llm.splitting import SPLIT_PATTERN
 
 # Texts made up for the tests: nothing, white space, mixed scripts, special strings, long runs.
 ODD_TEXTS = [None, "", " ", "\n\n \t", "it's 42  times", "漢字と😀 é́", "a<|endoftext|>b<|endoftext|>", "x" * 50_000,
-             " " * 3_000 + "end", "the the the", "the the the", "\u0085   ÀÉ"]
+             " " * 3_000 + "end", "the the the", "the the the", "\u0085   ÀÉ",
+             # Letters and digits of recent Unicode versions, which tokenizer libraries may not know yet.
+             "a\U00010ee7b \u1c8ac 1\U00011de32 \u088f\u0301x", " \ua7cex é\U0001246f\U00012475 9"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -37,7 +40,7 @@ def texts_frame(spark, texts):
 
 def test_bpe_encodes_as_the_library_and_decodes_back(spark):
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ODD_TEXTS + random_texts(500)
     encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
     rows = (texts_frame(spark, texts).select("doc_id", encode("text").alias("ids"))
