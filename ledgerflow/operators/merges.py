@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.params import RunParams
-from ledgerflow.plans import snapshot_ids
 
 LEDGER_MERGE_COLUMNS = ["client_id", "ledger_id", "ledger_guid", "name", "source_parent", "source_type_name",
                         "standard_category", "is_bank_account", "is_cash_account", "opening_balance_paise",
@@ -217,23 +216,43 @@ SNAPSHOT_COLUMNS = ["id", "client_id", "metric_code", "period_start", "period_en
                     "unit", "computed_at", "pipeline_run_id", "version"]
 
 
-def merge_snapshots(stored: DataFrame, incoming: DataFrame, params: RunParams) -> DataFrame:
+# Lanes in which new snapshots are numbered side by side, so that no task sees all of them.
+ID_LANES = 4_096
+
+
+def with_new_ids(rows: DataFrame, keys: list[str], last_id: int, name: str) -> DataFrame:
+    """``rows`` with a column of ids above ``last_id`` that no two of them share.
+
+    Clients are dealt to lanes; a lane numbers its rows in key order and uses every ``ID_LANES``-th id.
+    The same rows get the same ids again, however they are partitioned.
+    """
+    lane = F.pmod(F.xxhash64("client_id"), F.lit(ID_LANES))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long")
+    return rows.withColumn(name, F.lit(last_id).cast("long") + (turn - 1) * ID_LANES + lane + 1)
+
+
+def largest_id(snapshots: DataFrame) -> int:
+    """The largest id of the stored snapshots, 0 if there is none."""
+    return snapshots.agg(F.max("id")).first()[0] or 0
+
+
+def merge_snapshots(stored: DataFrame, incoming: DataFrame, params: RunParams, last_id: int) -> DataFrame:
     """The next metric_snapshots table after upserting the run's metrics.
 
     Keyed on client, code, period end and version. A match takes the new value, detail,
-    unit, start, time and run id and keeps its id; a new key gets an id derived from the
-    key, so a replay produces the same table.
+    unit, start, time and run id and keeps its id; a new key gets an unused id above ``last_id``,
+    the largest that any stored snapshot has. A replay produces the same table.
     """
     keys = ["client_id", "metric_code", "period_end", "version"]
     now = F.lit(params.now_utc)
-    new = incoming.select(*keys, *[F.col(c).alias(f"n_{c}") for c in
-                                   ("period_start", "value_numeric", "value_json", "unit")],
-                          F.lit(True).alias("_new"))
+    new = with_new_ids(incoming, keys, last_id, "n_id").select(
+        *keys, *[F.col(c).alias(f"n_{c}") for c in ("period_start", "value_numeric", "value_json", "unit")],
+        "n_id", F.lit(True).alias("_new"))
     old = stored.select(*SNAPSHOT_COLUMNS).withColumn("_old", F.lit(True))
     both = old.join(new, keys, "full_outer")
     hit, was = F.col("_new").isNotNull(), F.col("_old").isNotNull()
     return both.select(
-        F.when(was, F.col("id")).otherwise(snapshot_ids.derived_id()).alias("id"),
+        F.when(was, F.col("id")).otherwise(F.col("n_id")).alias("id"),
         "client_id", "metric_code",
         F.when(hit, F.col("n_period_start")).otherwise(F.col("period_start")).alias("period_start"),
         "period_end",
@@ -243,4 +262,3 @@ def merge_snapshots(stored: DataFrame, incoming: DataFrame, params: RunParams) -
         F.when(hit, now).otherwise(F.col("computed_at")).alias("computed_at"),
         F.when(hit, F.lit(params.run_id)).otherwise(F.col("pipeline_run_id")).alias("pipeline_run_id"),
         "version")
-

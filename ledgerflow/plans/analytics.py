@@ -112,7 +112,8 @@ def store_metric_snapshots(spark: SparkSession, root: str, as_of=None, now=None,
     default under the session's work folder, and the written table is returned.
     """
     p = portfolio(spark, root, as_of=as_of, now=now, run_id=run_id)
-    snapshots = W.merge_snapshots(p.books.metric_snapshots, p.compute_metrics, p.params)
+    snapshots = W.merge_snapshots(p.books.metric_snapshots, p.compute_metrics, p.params,
+                                  W.largest_id(p.books.metric_snapshots))
     return write_new(snapshots, out_dir or new_location(spark, "metric-snapshots")).select(*SNAPSHOT_OUTPUT)
 
 

@@ -46,8 +46,8 @@ def read_result(spark: SparkSession, version: str, table: str) -> DataFrame:
     return ResultTables(spark, version).read(table, _schema(table))
 
 
-def _stored(books: Books, results: ResultTables, table: str, buckets: set[int]) -> DataFrame:
-    """The rows of a stored table in ``buckets``; before the first refresh all that the books carry."""
+def _stored(books: Books, results: ResultTables, table: str, buckets: set[int] | None) -> DataFrame:
+    """The rows of a stored table, in all or some ``buckets``; before the first refresh all that the books carry."""
     if results.paths:
         return results.read(table, _schema(table), buckets)
     if table == "pipeline_runs" and path_exists(books.spark, table_path(books.root, table)):
@@ -111,7 +111,8 @@ def refresh(books: Books, params: RunParams, version: str, results: ResultTables
     wide = work.store(p.metrics)
     alerted = work.store(D.with_alerts(wide.where(~F.col("failed")), stored("alerts"), params))
     healthy = alerted.select("client_id")
-    replaced["metric_snapshots"] = W.merge_snapshots(stored("metric_snapshots"), _long_metrics(alerted, params), params)
+    last_id = W.largest_id(_stored(books, results, "metric_snapshots", None))
+    replaced["metric_snapshots"] = W.merge_snapshots(stored("metric_snapshots"), _long_metrics(alerted, params), params, last_id)
     replaced["alerts"] = D.append_alerts(stored("alerts"), alerted, params)
     replaced["insights"] = I.store_insights(stored("insights"), I.render_insights(alerted, params), params)
     replaced["loan_recommendations"] = L.supersede_recommendations(

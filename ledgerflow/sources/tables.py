@@ -5,10 +5,20 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.schemas import SOURCE_SCHEMAS
+from ledgerflow.schemas import ENTITY_TABLES, SOURCE_SCHEMAS
 from ledgerflow.session import work_dir
+from ledgerflow.sources.tenancy import client_tenants
+
+# The folders of books laid out by tenant. Stored copies depend on the number.
+TENANT_BUCKET = "tenant_bucket"
+TENANT_BUCKETS = 256
+
+
+def tenant_bucket(tenant: Column | str = "tenant_id") -> Column:
+    return F.pmod(F.xxhash64(tenant), F.lit(TENANT_BUCKETS)).cast("int")
 
 
 def table_path(root: str, name: str) -> str:
@@ -79,32 +89,51 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
 
 
 class Books:
-    """The tables of one book folder, each read lazily and at most once per instance."""
+    """The tables of one book folder, each read lazily and at most once per instance.
+
+    Of books laid out by tenant (``sources.layout``), only the folders in ``buckets`` are read when given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 buckets: set[int] | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._buckets = buckets
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
 
-    def table(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def table(self, name: str) -> DataFrame:
+        rows = self._read(name)
+        if TENANT_BUCKET not in rows.columns:
+            return rows
+        if self._buckets is not None:
+            rows = rows.where(F.col(TENANT_BUCKET).isin(sorted(self._buckets)))
+        return rows.drop(TENANT_BUCKET)
+
     def of_clients(self, clients: DataFrame) -> "Books":
-        """The same books with the profiles and upload sessions of ``clients`` alone."""
+        """The same books with the profiles and upload sessions of ``clients`` alone.
+
+        Of books laid out by tenant, only the folders that hold these clients' tenants are read.
+        """
         keep = clients.select("client_id").distinct()
-        return self.with_tables(
+        chosen = self.with_tables(
             client_profiles=self.table("client_profiles").join(keep, "client_id", "left_semi"),
             sync_records=self.table("sync_records").join(keep, "client_id", "left_semi"))
+        if any(TENANT_BUCKET in self._read(table).columns for _, table in ENTITY_TABLES):
+            tenants = client_tenants(chosen.client_profiles, chosen.sync_records)
+            # At most TENANT_BUCKETS numbers, whatever the number of clients.
+            chosen._buckets = {row[0] for row in tenants.select(tenant_bucket()).distinct().collect()}
+        return chosen
 
     def with_tables(self, **frames: DataFrame) -> "Books":
         """A copy whose named tables are replaced, for incremental and replayed runs."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Books(self.spark, self.root, merged)
+        return Books(self.spark, self.root, self._frames | frames, self._buckets)
