@@ -82,46 +82,99 @@ class PortfolioHistory(Portfolio):
         return self._at_month_ends(self._by_arrival(super().classified))
 
 
+@dataclass(frozen=True)
+class OwnDay(RunParams):
+    """Run parameters under which every row is computed as of its column ``day``."""
+
+    @property
+    def last_day(self) -> Column:
+        return F.col("day")
+
+
 class PortfolioVersions(PortfolioHistory):
     """The portfolio at each of several month ends, as it was known at that and every later one.
 
-    Its ``client_id`` also holds the month end ``seen`` at which the books were looked at. Balances, parties
-    and months depend on that alone. The sums over a period are made once for each month end and month of
-    arrival, and then added up over the arrivals.
+    Its wide rows are keyed by ``client_id``, the reporting ``day`` and the month end ``seen`` at which the
+    books were looked at. Balances, parties and months depend on the client and ``seen`` alone. The sums over a
+    period are made once for each month end and month of arrival, and then added up over the arrivals.
+
+    Rows are dealt to tasks by client (or client and party) before they are repeated for month ends, and stay
+    there: what is shuffled grows with the books and not with the number of month ends squared.
     """
 
-    def _seen_later(self, rows: DataFrame) -> DataFrame:
-        """Rows known at one month end, for that and every earlier reporting day."""
-        days = F.filter(self.ends, lambda end: end <= F.col("client_id.day"))
-        return rows.withColumn("_day", F.explode(days)).withColumn("client_id", F.struct(
-            "client_id.client", F.col("_day").alias("day"), F.col("client_id.day").alias("seen"))).drop("_day")
+    def _known_later(self, rows: DataFrame) -> DataFrame:
+        """Rows by client and day of arrival (``seen``), for every month end ``day`` that knows them."""
+        return rows.withColumn("day", F.explode(F.filter(self.ends, lambda end: end >= F.col("seen"))))
+
+    @staticmethod
+    def _keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("client_id", F.struct(F.col("client_id").alias("client"), "day")).drop("day")
 
     @cached_property
-    def known_clients(self) -> DataFrame:
-        return self._seen_later(super().known_clients)
+    def arrived(self) -> DataFrame:
+        """The stored totals with the client and the end of the month of arrival in columns of their own."""
+        return self.arrivals.withColumns({"seen": F.col("client_id.day"), "client_id": F.col("client_id.client")})
 
-    def _voucher_terms(self) -> DataFrame:
+    @cached_property
+    def arrived_days(self) -> DataFrame:
+        """Totals of all parties together; a client's rows, bounded by the calendar, are in one task.
+
+        Every known client has an empty total at each month end, so that none is missing later.
+        """
         sums = ["total_paise", "voucher_count", "rejects"]
-        days = (self.arrivals.groupBy("client_id", "voucher_type", "voucher_date")
-                .agg(*(F.sum(c).cast(self.arrivals.schema[c].dataType).alias(c) for c in sums)))
-        first_seen = F.get(F.filter(self.ends, lambda end: end >= F.col("client_id.day")), 0)
-        days = days.withColumn("_seen", first_seen).where("_seen IS NOT NULL").withColumn("_day", F.explode(self.ends))
-        terms = M.voucher_terms(days.withColumn("client_id", F.struct(
-            "client_id.client", F.col("_day").alias("day"), F.greatest("_seen", "_day").alias("seen"))), self.params)
-        so_far = Window.partitionBy("client_id.client", "client_id.day").orderBy("client_id.seen")
+        totals = (self.arrived.groupBy("client_id", "seen", "voucher_type", "voucher_date")
+                  .agg(*(F.sum(c).cast(self.arrivals.schema[c].dataType).alias(c) for c in sums)))
+        empty = (self.resolved.where("known").select("client_id", F.explode(self.ends).alias("seen"))
+                 .select("*", *(F.lit(0).cast(totals.schema[c].dataType).alias(c) for c in sums)))
+        return totals.unionByName(empty, allowMissingColumns=True).repartition("client_id")
+
+    @cached_property
+    def arrived_parties(self) -> DataFrame:
+        return self._known_later(self.arrived.where(F.col("voucher_type").isin("Sales", "Purchase")).select(
+            "client_id", "seen", "voucher_type", "party", "date", "total_paise", "voucher_count"
+        ).repartition("client_id", "party"))
+
+    @cached_property
+    def sales_by_party(self) -> DataFrame:
+        return self._keyed(B.sales_by_party(self.arrived_parties, ("day",)))
+
+    @cached_property
+    def purchases_by_party(self) -> DataFrame:
+        return self._keyed(B.purchases_by_party(self.arrived_parties, ("day",)))
+
+    @cached_property
+    def monthly_summary(self) -> DataFrame:
+        return self._keyed(B.monthly_summary(self._known_later(self.arrived_days), ("day",)))
+
+    def _voucher_terms(self) -> DataFrame:
+        """The sums over vouchers of every client, ``day`` and ``seen``."""
+        key = ["client_id", "day", "seen"]
+        first_seen = F.get(F.filter(self.ends, lambda end: end >= F.col("seen")), 0)
+        days = (self.arrived_days.withColumn("seen", first_seen).where("seen IS NOT NULL")
+                .withColumn("day", F.explode(self.ends)).withColumn("seen", F.greatest("seen", "day")))
+        terms = M.voucher_terms(days, OwnDay(), ("day", "seen"))
+        so_far = Window.partitionBy("client_id", "day").orderBy("seen")
         combined = {"voucher_rejects": F.max("voucher_rejects").over(so_far),
                     "payment_month_mask": F.bit_or("payment_month_mask").over(so_far)}
-        for name in set(terms.columns) - {"client_id", *combined}:
+        for name in set(terms.columns) - {*key, *combined}:
             too_large = F.max(F.col("voucher_rejects").isNotNull() & F.col(name).isNull()).over(so_far)
             combined[name] = F.when(~too_large, B.as_paise(F.sum(F.col(name).cast("decimal(28,0)")).over(so_far)))
-        return self.known_clients.select("client_id").join(terms, "client_id", "left").select(
-            "client_id", *(column.alias(name) for name, column in combined.items()))
+        return terms.select(*key, *(column.alias(name) for name, column in combined.items()))
 
     @cached_property
     def wide(self) -> DataFrame:
-        return M.wide_inputs(self.known_clients, self._voucher_terms(), *map(self._seen_later, (
-            M.ledger_terms(self.classified), M.concentration_terms(self.sales_by_party, "rc"),
-            M.concentration_terms(self.purchases_by_party, "pc"), M.sales_month_terms(self.monthly_summary))))
+        seen = M.with_terms(self.known_clients, M.ledger_terms(self.classified), M.concentration_terms(self.sales_by_party, "rc"),
+                            M.concentration_terms(self.purchases_by_party, "pc"), M.sales_month_terms(self.monthly_summary))
+        entry = F.struct("client_id.day", F.struct(*(c for c in seen.columns if c != "client_id")))
+        by_client = (seen.select("client_id.client", entry.alias("entry")).repartition("client")
+                     .groupBy(F.col("client").alias("client_id")).agg(F.map_from_entries(F.collect_list("entry")).alias("terms")))
+        # Joined by client alone, the rows stay where they are.
+        wide = self._voucher_terms().join(by_client, "client_id").withColumn("terms", F.col("terms")[F.col("seen")])
+        return M.with_zeros(wide.select("*", "terms.*").drop("terms"))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return M.with_metrics(self.wide, OwnDay())
 
 
 def metric_versions(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2026-12") -> DataFrame:
@@ -134,17 +187,17 @@ def metric_versions(spark: SparkSession, root: str, first: str = "2024-01", last
     values = [F.when(F.col(column).isNotNull(), F.struct(F.lit(code).alias("metric_code"),
                                                          F.col(column)["value"].cast("double").alias("value_numeric")))
               for code, column in M.METRIC_COLUMNS.items()]
-    known = metrics.select("client_id.*", F.inline(F.array_compact(F.array(*values))))
-    figure = Window.partitionBy("client", "metric_code", "day").orderBy("seen")
+    known = metrics.select("client_id", "day", "seen", F.inline(F.array_compact(F.array(*values))))
+    figure = Window.partitionBy("client_id", "metric_code", "day").orderBy("seen")
     same = F.lag("value_numeric").over(figure).eqNullSafe(F.col("value_numeric")) & (
         F.last_day(F.add_months(F.lag("seen").over(figure), 1)) == F.col("seen"))
     numbered = known.withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int")).withColumn(
         "revision", F.sum("_new").over(figure).cast("int"))
     after = F.last_day(F.add_months(F.max("seen"), 1))
-    return (numbered.groupBy("client", "metric_code", "day", "revision")
+    return (numbered.groupBy("client_id", "metric_code", "day", "revision")
             .agg(F.min("seen").alias("known_from"), F.when(F.max("seen") < F.lit(ends[-1]), after).alias("known_to"),
                  F.first("value_numeric").alias("value_numeric"))
-            .select(F.col("client").alias("client_id"), "metric_code", F.col("day").alias("period_end"), "revision",
+            .select("client_id", "metric_code", F.col("day").alias("period_end"), "revision",
                     "known_from", "known_to", "value_numeric"))
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ledgerflow.operators import books as B
-from ledgerflow.plans import analytics, books, lending, reports
+from ledgerflow.plans import analytics, books, history, lending, reports
 from ledgerflow.plans.context import portfolio
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -51,3 +51,9 @@ def test_history_filter_reaches_the_scan(spark, folder):
 def test_top_parties_are_limited_per_client_before_the_exchange(spark, folder):
     plan = _plan(analytics.receivables_concentration(spark, folder))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_metric_versions_stay_where_they_are_computed(spark, folder):
+    plan = _plan(history.metric_versions(spark, folder, "2026-11", "2026-12"))
+    after_metrics, found, _ = plan.partition("Generate inline")
+    assert found and "Exchange" not in after_metrics
