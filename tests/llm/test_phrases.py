@@ -58,6 +58,18 @@ def test_phrases_equal_plain_counting(spark, rows, monkeypatch, trie_phrases):
     assert {tuple(row) for row in found.collect()} == plain(rows, 12, 25)
 
 
+def test_texts_are_read_once_for_each_length_but_the_first(spark, rows, monkeypatch):
+    lengths, build = [], DoubleArray.__init__
+
+    def recorded(trie, wanted):
+        lengths.append(wanted.shape[1])
+        build(trie, wanted)
+
+    monkeypatch.setattr(DoubleArray, "__init__", recorded)
+    collocations(spark.createDataFrame(rows, SCHEMA), min_count=12)
+    assert lengths == [1, 2, 3]
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
