@@ -19,6 +19,9 @@ from ledgerflow.llm.simhash import without_near_copies
 from ledgerflow.llm.toxicity import toxicity
 from ledgerflow.sources.tables import WorkTables, table_path
 
+# Encoder states that a worker holds: the executors' memory is in use from the stages before.
+STATE_LIMIT = 110_000
+
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
@@ -45,7 +48,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken", None))
-    return (docs.select("doc_id", "text", codec(spark, ranks)("text").alias("both"))
+    return (docs.select("doc_id", "text", codec(spark, ranks, state_limit=STATE_LIMIT)("text").alias("both"))
             .select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"), F.col("both.ids").alias("token_ids"),
                     (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back")))
 

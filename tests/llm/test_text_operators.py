@@ -61,6 +61,20 @@ def test_bpe_gives_the_same_tokens_when_few_states_fit():
         assert small.encode(text.encode()) == large.encode(text.encode())
 
 
+def test_bpe_keeps_the_common_states_when_too_many_are_held():
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    large = bpe.MergeTransducer(ranks)
+    texts = [text.encode() for text in random_texts(200)]
+    ids = list(map(large.encode, texts))
+    small = bpe.MergeTransducer(ranks, state_limit=len(large.states) - 1)
+    assert list(map(small.encode, texts)) == ids
+    small.encode(b"x" * 10_000 + texts[0])
+    held = len(small.states)
+    small.thin_out()
+    assert 1 < len(small.states) < held
+    assert list(map(small.encode, texts)) == ids
+
+
 def test_decoding_waits_for_split_characters():
     tokens = {0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"x"}
     assert list(bpe.decode_stream(tokens, [2, 0, 1, 0], step=2)) == ["x", "é", "�"]
