@@ -184,21 +184,30 @@ def metric_versions(spark: SparkSession, root: str, first: str = "2024-01", last
     """
     ends = month_ends(first, last)
     metrics = PortfolioVersions(Books(spark, root), ends).healthy_metrics
-    values = [F.when(F.col(column).isNotNull(), F.struct(F.lit(code).alias("metric_code"),
-                                                         F.col(column)["value"].cast("double").alias("value_numeric")))
-              for code, column in M.METRIC_COLUMNS.items()]
-    known = metrics.select("client_id", "day", "seen", F.inline(F.array_compact(F.array(*values))))
-    figure = Window.partitionBy("client_id", "metric_code", "day").orderBy("seen")
-    same = F.lag("value_numeric").over(figure).eqNullSafe(F.col("value_numeric")) & (
-        F.last_day(F.add_months(F.lag("seen").over(figure), 1)) == F.col("seen"))
-    numbered = known.withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int")).withColumn(
-        "revision", F.sum("_new").over(figure).cast("int"))
-    after = F.last_day(F.add_months(F.max("seen"), 1))
-    return (numbered.groupBy("client_id", "metric_code", "day", "revision")
-            .agg(F.min("seen").alias("known_from"), F.when(F.max("seen") < F.lit(ends[-1]), after).alias("known_to"),
-                 F.first("value_numeric").alias("value_numeric"))
-            .select("client_id", "metric_code", F.col("day").alias("period_end"), "revision",
-                    "known_from", "known_to", "value_numeric"))
+    # Versions are found while the metrics of a month end are still one row, and only then written one by one:
+    # sorting every figure by itself would hold many times as much in a task.
+    figures = metrics.select("client_id", "day", "seen", *(
+        F.when(F.col(column).isNotNull(), F.struct(F.col(column)["value"].cast("double").alias("value"))).alias(column)
+        for column in M.METRIC_COLUMNS.values()))
+    in_turn = Window.partitionBy("client_id", "day").orderBy("seen")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_month = F.last_day(F.add_months(F.lag("seen").over(in_turn), 1)) == F.col("seen")
+    marked = figures.withColumns({f"{column}_new": ~F.coalesce(
+        next_month & F.lag(column).over(in_turn).eqNullSafe(F.col(column)), F.lit(False)) for column in M.METRIC_COLUMNS.values()})
+    steps, versions = {}, []
+    for code, column in M.METRIC_COLUMNS.items():
+        first_known = F.col(column).isNotNull() & F.col(f"{column}_new")
+        steps |= {f"{column}_revision": F.count(F.when(first_known, 1)).over(so_far).cast("int"),
+                  f"{column}_first": F.last(F.when(first_known, F.struct("seen", f"{column}.value")), True).over(so_far),
+                  f"{column}_ends": F.lead(f"{column}_new", 1, True).over(in_turn)}
+        versions.append(F.when(F.col(column).isNotNull() & F.col(f"{column}_ends"), F.struct(
+            F.lit(code).alias("metric_code"), F.col(f"{column}_revision").alias("revision"),
+            F.col(f"{column}_first.seen").alias("known_from"), F.col(f"{column}_first.value").alias("value_numeric"))))
+    known_to = F.when(F.col("seen") < F.lit(ends[-1]), F.last_day(F.add_months("seen", 1)))
+    return (marked.withColumns(steps)
+            .select("client_id", F.col("day").alias("period_end"), known_to.alias("known_to"),
+                    F.inline(F.array_compact(F.array(*versions))))
+            .select("client_id", "metric_code", "period_end", "revision", "known_from", "known_to", "value_numeric"))
 
 
 def backfill_metrics(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2026-12",

@@ -231,3 +231,25 @@ def test_detectors_at_each_severity(spark, tmp_path):
         assert got == {"warning": "warning", "critical": "critical"}, job.__name__
     runway = {r["client_id"]: r["runway_days"] for r in analytics.liquidity_shortfall(spark, root, as_of="2026-12-31").collect()}
     assert runway == {"warning": pytest.approx(20.0), "critical": pytest.approx(10.0)}
+
+
+def test_metric_versions_follow_late_and_unreadable_vouchers(spark, tmp_path):
+    """A late sale changes January's figure, a late payment gives it a burn rate, an unreadable amount ends both."""
+    def voucher(i, kind, amount, month, client="c1"):
+        received = month and dt.datetime(2026, month, 20)
+        return i, client, "co", f"v{i}", kind, "N", "2026-01-10", None if i == 2 else "P", "", amount, None, received, "1"
+
+    # Made-up amounts; "1.2.3" is unreadable on purpose.
+    vouchers = [voucher(1, "Sales", "100", 1), voucher(2, "Sales", "50", 3), voucher(3, "Payment", "30", 4),
+                voucher(4, "Sales", "1.2.3", 6), voucher(5, "Sales", "70", None), voucher(6, "Sales", None, 2)]
+    root = write_books(spark, str(tmp_path / "b"), vouchers=vouchers, client_profiles=[_profile("c1"), _profile("c2")])
+    ends = history.month_ends("2026-01", "2026-07")
+    got = defaultdict(list)
+    for r in history.metric_versions(spark, root, "2026-01", "2026-07").collect():
+        if r["period_end"] == ends[0]:
+            got[r["client_id"], r["metric_code"]].append(tuple(r)[3:])
+    assert sorted(got["c1", "revenue.monthly_trend"]) == [(1, ends[0], ends[2], 10000.0), (2, ends[2], ends[5], 15000.0)]
+    assert got["c1", "cash_flow.burn_rate"] == [(1, ends[3], ends[5], 0.0)]
+    assert got["c1", "receivables.aging_buckets"] == [(1, ends[0], ends[5], None)]
+    assert got["c2", "revenue.monthly_trend"] == [(1, ends[0], None, 0.0)]
+    assert ("c2", "cash_flow.burn_rate") not in got

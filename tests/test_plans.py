@@ -57,3 +57,9 @@ def test_metric_versions_stay_where_they_are_computed(spark, folder):
     plan = _plan(history.metric_versions(spark, folder, "2026-11", "2026-12"))
     after_metrics, found, _ = plan.partition("Generate inline")
     assert found and "Exchange" not in after_metrics
+
+
+def test_metric_versions_sort_no_single_figures(spark, folder):
+    plan = _plan(history.metric_versions(spark, folder, "2026-11", "2026-12"))
+    after_versions, found, _ = plan.partition("Generate inline")
+    assert found and "Sort" not in after_versions and "Aggregate" not in after_versions
