backfill_metrics: deal voucher totals to tasks before repeating them

Symptom: backfill_metrics shuffled about five times as many bytes as the books it reads.
Evidence: Over the sf0.1 books (0.008 GB), voucher totals were repeated for each of up to 36 month ends and only then shuffled, so party, month and period sums moved 27 of 40 MB.
Fix: Shuffle the stored totals once by client and party, or summed over parties by client, and repeat them for month ends within the task. The number of tasks is the session's, so that repeated rows don't pile up in few tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1776 -> 1642 s, shuffle 8.42 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 537 -> 494 MB; at 6 GB of input CPU 10202 -> 6793 s, shuffle 56.71 -> 23.73 GB, spill 14.22 -> 0.00 GB, read 12.93 -> 12.93 GB, longest task 166 -> 31 s, peak JVM execution memory of a task 1476 -> 638 MB; with hot keys, at 1 GB of input CPU 1982 -> 1676 s, shuffle 8.65 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 537 -> 493 MB.

@@ -33,6 +33,15 @@ class OwnMonthEnd(RunParams):
         return F.col("client_id.day")
 
 
+@dataclass(frozen=True)
+class OwnDay(RunParams):
+    """Run parameters under which every row is computed as of its column ``day``."""
+
+    @property
+    def last_day(self) -> Column:
+        return F.col("day")
+
+
 def month_ends(first: str, last: str) -> list[dt.date]:
     """Last days of the months from ``first`` to ``last`` (``YYYY-MM``)."""
     (y0, m0), (y1, m1) = (map(int, text.split("-")[:2]) for text in (first, last))
@@ -40,11 +49,16 @@ def month_ends(first: str, last: str) -> list[dt.date]:
     return [dt.date(y, m + 1, calendar.monthrange(y, m + 1)[1]) for y, m in months]
 
 
+# What a day's vouchers are summed to.
+SUMS = ("total_paise", "voucher_count", "rejects")
+
+
 class PortfolioHistory(Portfolio):
     """The portfolio at each of several month ends.
 
     Its ``client_id`` is a struct of ``client`` and ``day``. Vouchers are summed per month of
-    arrival before they are repeated for the month ends that see them.
+    arrival and dealt to tasks by client (or client and party) before they are repeated for the
+    month ends that see them, so what is shuffled doesn't grow with the number of month ends.
     """
 
     def __init__(self, books: Books, ends: list[dt.date]):
@@ -81,29 +95,15 @@ class PortfolioHistory(Portfolio):
     def classified(self) -> DataFrame:
         return self._at_month_ends(self._by_arrival(super().classified))
 
+    def _dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows with the same keys in one task, before they are repeated for month ends.
 
-@dataclass(frozen=True)
-class OwnDay(RunParams):
-    """Run parameters under which every row is computed as of its column ``day``."""
-
-    @property
-    def last_day(self) -> Column:
-        return F.col("day")
-
-
-class PortfolioVersions(PortfolioHistory):
-    """The portfolio at each of several month ends, as it was known at that and every later one.
-
-    Its wide rows are keyed by ``client_id``, the reporting ``day`` and the month end ``seen`` at which the
-    books were looked at. Balances, parties and months depend on the client and ``seen`` alone. The sums over a
-    period are made once for each month end and month of arrival, and then added up over the arrivals.
-
-    Rows are dealt to tasks by client (or client and party) before they are repeated for month ends, and stay
-    there: what is shuffled grows with the books and not with the number of month ends squared.
-    """
+        The number of tasks is given, as fewer would be made for rows that are still few.
+        """
+        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
     def _known_later(self, rows: DataFrame) -> DataFrame:
-        """Rows by client and day of arrival (``seen``), for every month end ``day`` that knows them."""
+        """Rows by client and month of arrival (``seen``), for every month end ``day`` that knows them."""
         return rows.withColumn("day", F.explode(F.filter(self.ends, lambda end: end >= F.col("seen"))))
 
     @staticmethod
@@ -116,23 +116,20 @@ class PortfolioVersions(PortfolioHistory):
         return self.arrivals.withColumns({"seen": F.col("client_id.day"), "client_id": F.col("client_id.client")})
 
     @cached_property
-    def arrived_days(self) -> DataFrame:
-        """Totals of all parties together; a client's rows, bounded by the calendar, are in one task.
+    def day_totals(self) -> DataFrame:
+        """Totals of all parties together."""
+        return (self.arrived.groupBy("client_id", "seen", "voucher_type", "voucher_date")
+                .agg(*(F.sum(c).cast(self.arrivals.schema[c].dataType).alias(c) for c in SUMS)))
 
-        Every known client has an empty total at each month end, so that none is missing later.
-        """
-        sums = ["total_paise", "voucher_count", "rejects"]
-        totals = (self.arrived.groupBy("client_id", "seen", "voucher_type", "voucher_date")
-                  .agg(*(F.sum(c).cast(self.arrivals.schema[c].dataType).alias(c) for c in sums)))
-        empty = (self.resolved.where("known").select("client_id", F.explode(self.ends).alias("seen"))
-                 .select("*", *(F.lit(0).cast(totals.schema[c].dataType).alias(c) for c in sums)))
-        return totals.unionByName(empty, allowMissingColumns=True).repartition("client_id")
+    @cached_property
+    def arrived_days(self) -> DataFrame:
+        """A client's totals of all parties together, bounded by the calendar, are in one task."""
+        return self._dealt(self.day_totals, "client_id")
 
     @cached_property
     def arrived_parties(self) -> DataFrame:
-        return self._known_later(self.arrived.where(F.col("voucher_type").isin("Sales", "Purchase")).select(
-            "client_id", "seen", "voucher_type", "party", "date", "total_paise", "voucher_count"
-        ).repartition("client_id", "party"))
+        return self._known_later(self._dealt(self.arrived.where(F.col("voucher_type").isin("Sales", "Purchase")).select(
+            "client_id", "seen", "voucher_type", "party", "date", "total_paise", "voucher_count"), "client_id", "party"))
 
     @cached_property
     def sales_by_party(self) -> DataFrame:
@@ -146,6 +143,37 @@ class PortfolioVersions(PortfolioHistory):
     def monthly_summary(self) -> DataFrame:
         return self._keyed(B.monthly_summary(self._known_later(self.arrived_days), ("day",)))
 
+    @cached_property
+    def wide(self) -> DataFrame:
+        return M.wide_inputs(
+            self.known_clients,
+            self._keyed(M.voucher_terms(self._known_later(self.arrived_days), OwnDay(), ("day",))),
+            M.ledger_terms(self.classified),
+            M.concentration_terms(self.sales_by_party, "rc"),
+            M.concentration_terms(self.purchases_by_party, "pc"),
+            M.sales_month_terms(self.monthly_summary),
+        )
+
+
+class PortfolioVersions(PortfolioHistory):
+    """The portfolio at each of several month ends, as it was known at that and every later one.
+
+    Its wide rows are keyed by ``client_id``, the reporting ``day`` and the month end ``seen`` at which the
+    books were looked at. Balances, parties and months depend on the client and ``seen`` alone. The sums over a
+    period are made once for each month end and month of arrival, and then added up over the arrivals.
+
+    Rows are dealt to tasks by client (or client and party) before they are repeated for month ends, and stay
+    there: what is shuffled grows with the books and not with the number of month ends squared.
+    """
+
+    @cached_property
+    def arrived_days(self) -> DataFrame:
+        """Every known client has an empty total at each month end, so that none is missing later."""
+        totals = self.day_totals
+        empty = (self.resolved.where("known").select("client_id", F.explode(self.ends).alias("seen"))
+                 .select("*", *(F.lit(0).cast(totals.schema[c].dataType).alias(c) for c in SUMS)))
+        return self._dealt(totals.unionByName(empty, allowMissingColumns=True), "client_id")
+
     def _voucher_terms(self) -> DataFrame:
         """The sums over vouchers of every client, ``day`` and ``seen``."""
         key = ["client_id", "day", "seen"]

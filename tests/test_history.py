@@ -253,3 +253,19 @@ def test_metric_versions_follow_late_and_unreadable_vouchers(spark, tmp_path):
     assert got["c1", "receivables.aging_buckets"] == [(1, ends[0], ends[5], None)]
     assert got["c2", "revenue.monthly_trend"] == [(1, ends[0], None, 0.0)]
     assert ("c2", "cash_flow.burn_rate") not in got
+
+
+def test_backfill_keeps_odd_vouchers(spark, tmp_path):
+    """Vouchers without party, amount or readable date, and the same voucher twice, count as in the metrics of one day."""
+    # Made-up vouchers; type, date, party and amount are odd on purpose.
+    odd = [("Sales", "2026-01-10", None, "100"), ("Sales", "2026-01-10", "P", "100"), ("Sales", "2026-01-10", "P", "100"),
+           ("Sales", "no date", "P", "40"), ("Purchase", "2026-02-03", " Q ", None), ("Purchase", "2026-02-03", "Q", "-20"),
+           ("Payment", "2026-02-04", "", "30"), ("Other", "2026-02-05", "P", "5")]
+    vouchers = [(i, "c1", "co", f"v{i}", kind, "N", date, party, "", amount, None, dt.datetime(2026, 1 + i % 2, 28), "1")
+                for i, (kind, date, party, amount) in enumerate(odd)]
+    root = write_books(spark, str(tmp_path / "b"), vouchers=vouchers, client_profiles=[_profile("c1"), _profile("c2")])
+    columns = ["client_id", "metric_code", "period_start", "period_end", "value_numeric", "value_json", "unit"]
+    day = dt.date(2026, 2, 28)
+    expected = Portfolio(Books(spark, root), RunParams(as_of=day)).compute_metrics.select(*columns).collect()
+    got = history.backfill_metrics(spark, root, "2026-01", "2026-02").where(F.col("period_end") == day).select(*columns).collect()
+    assert got and sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)

@@ -10,6 +10,8 @@ import pytest
 from ledgerflow.operators import books as B
 from ledgerflow.plans import analytics, books, history, lending, reports
 from ledgerflow.plans.context import portfolio
+from ledgerflow.plans.history import PortfolioHistory
+from ledgerflow.sources.tables import Books
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -63,3 +65,11 @@ def test_metric_versions_sort_no_single_figures(spark, folder):
     plan = _plan(history.metric_versions(spark, folder, "2026-11", "2026-12"))
     after_versions, found, _ = plan.partition("Generate inline")
     assert found and "Sort" not in after_versions and "Aggregate" not in after_versions
+
+
+def test_month_ends_repeat_vouchers_only_after_they_are_dealt(spark, folder):
+    """No voucher total is repeated for the month ends below the exchange that groups it."""
+    wide = PortfolioHistory(Books(spark, folder), history.month_ends("2026-11", "2026-12"))
+    for rows in (wide.sales_by_party, wide.purchases_by_party, wide.monthly_summary):
+        repeated, found, dealt = _plan(rows).partition("Generate explode")
+        assert found and "Exchange" not in repeated and "Exchange" in dealt
