expected_collections: read and parse the vouchers once for all its steps

Symptom: expected_collections used more than twice the CPU that its work needs.
Evidence: Over ten-fold books (0.09 GB), the three slowest stages each scanned all vouchers and parsed their money text again, for unpaid invoices, receipts and payment habits, at 37, 15 and 15 JVM CPU seconds; the next stage took 6.
Fix: Store the sales and receipts of healthy clients once, with the six columns in use, and let all three read them.
Effect: at 1 GB of input CPU 1658 -> 788 s, shuffle 1.36 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.54 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 749 -> 285 MB; at 6 GB of input CPU 8802 -> 2608 s, shuffle 8.17 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.19 GB, longest task 85 -> 21 s, peak JVM execution memory of a task 1940 -> 840 MB; with hot keys, at 1 GB of input CPU 1754 -> 770 s, shuffle 1.40 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.52 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 765 -> 370 MB.

@@ -49,7 +49,9 @@ def _healthy_vouchers(p: Portfolio) -> DataFrame:
 def expected_collections(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """When each unpaid invoice will probably be paid, from how long its customer usually takes."""
     p = portfolio(spark, root, as_of=as_of)
-    mart = _healthy_vouchers(p)
+    # Stored, since invoices, receipts and habits are each found from these rows, whose money text would be parsed every time.
+    mart = p.work.store(_healthy_vouchers(p).where(F.col("voucher_type").isin("Sales", "Receipt")).select(
+        "client_id", "id", "voucher_type", "party", "voucher_date", "amount_paise"))
     return receivables.expected_collections(receivables.open_receivables(mart, p.params),
                                             receivables.payment_habits(mart, p.params), p.params)
 

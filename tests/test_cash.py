@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from conftest import write_books
 from ledgerflow.plans import analytics, books, cash, history
 from ledgerflow.plans.context import run_params
 from ledgerflow.plans.portfolio import Portfolio
@@ -203,6 +204,25 @@ def test_shared_customer_risk_solves_its_equations(spark, folder):
     _close(found, {c: [risk[i], (share @ own)[i], shared[i].sum()] for c, i in clients.items()})
 
 
+def test_expected_collections_of_odd_vouchers(spark, tmp_path):
+    """Vouchers without party, amount or readable date don't count, repeated ones do, and a failed client has no rows."""
+    # Made-up vouchers; type, date, party and amount are odd on purpose.
+    rows = [("c1", "Sales", "2026-01-01", " P ", "100"), ("c1", "Sales", "2026-01-01", "P", "100"), ("c1", "Receipt", "2026-01-11", "P", "150"),
+            ("c1", "Sales", "2026-01-01", None, "7"), ("c1", "Sales", "no date", "P", "7"), ("c1", "Sales", "2026-01-02", "P", None),
+            ("c1", "Purchase", "2026-01-02", "P", "7"), ("c1", "Sales", "2026-09-29", "Q", "1"), ("c2", "Sales", "2026-01-01", "P", "5"),
+            ("c3", "Sales", "2026-01-01", "P", "5"), ("c3", "Sales", "2026-01-01", "P", "1.2.3")]
+    now = dt.datetime(2026, 1, 1)
+    vouchers = [(i, client, "co", f"v{i}", kind, "N", date, party, "", amount, None, now, "1")
+                for i, (client, kind, date, party, amount) in enumerate(rows)]
+    profiles = [(client, "trading", "manual", None, "INR", 4, now, now) for client in ("c1", "c2", "c3")]
+    root = write_books(spark, str(tmp_path / "b"), vouchers=vouchers, client_profiles=profiles)
+    tomorrow = AS_OF + dt.timedelta(days=1)
+    assert sorted(map(tuple, cash.expected_collections(spark, root, as_of=AS_OF).collect())) == [
+        ("c1", 1, "P", dt.date(2026, 1, 1), 5000, 10.0, tomorrow),
+        ("c1", 7, "Q", dt.date(2026, 9, 29), 100, 10.0, dt.date(2026, 10, 9)),
+        ("c2", 8, "P", dt.date(2026, 1, 1), 500, None, None)]
+
+
 def test_metric_versions_are_the_metrics_of_what_was_received(spark, folder):
     versions = history.metric_versions(spark, folder, "2026-06", "2026-12").collect()
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ledgerflow.operators import books as B
-from ledgerflow.plans import analytics, books, history, lending, reports
+from ledgerflow.plans import analytics, books, cash, history, lending, reports
 from ledgerflow.plans.context import portfolio
 from ledgerflow.plans.history import PortfolioHistory
 from ledgerflow.sources.tables import Books
@@ -73,3 +73,9 @@ def test_month_ends_repeat_vouchers_only_after_they_are_dealt(spark, folder):
     for rows in (wide.sales_by_party, wide.purchases_by_party, wide.monthly_summary):
         repeated, found, dealt = _plan(rows).partition("Generate explode")
         assert found and "Exchange" not in repeated and "Exchange" in dealt
+
+
+def test_expected_collections_parse_the_vouchers_once(spark, folder):
+    """Its last steps read stored amounts, no book table."""
+    scans = [line for line in _plan(cash.expected_collections(spark, folder)).splitlines() if "FileScan parquet" in line]
+    assert scans and not any("tenant_id" in line for line in scans)
